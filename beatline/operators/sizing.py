@@ -1,0 +1,29 @@
+"""Size checks for tables that are broadcast or gathered into one row.
+
+A dimension is only broadcast after its row count has been measured against a
+limit, so a table that grows with the data is never shipped to every task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default bound for dimension tables gathered into one row or broadcast.
+DIMENSION_ROW_LIMIT = 100_000
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows; reads at most limit + 1 rows."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def require_bounded(df: DataFrame, limit: int, what: str) -> DataFrame:
+    if not row_count_at_most(df, limit):
+        raise ValueError(f"{what} has more than {limit} rows; refusing to gather it")
+    return df
+
+
+def bounded_broadcast(df: DataFrame, limit: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` if it has at most ``limit`` rows, else leave the join to the planner."""
+    return F.broadcast(df) if row_count_at_most(df, limit) else df
