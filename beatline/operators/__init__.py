@@ -1,7 +1,7 @@
 """Reusable DataFrame operators."""
 
 from beatline.operators.joins import JOIN_STRATEGIES, hinted, hinted_join
-from beatline.operators.nearest import nearest_sites, site_distances
+from beatline.operators.nearest import keep_key_minima, nearest_per_place, nearest_sites, site_distances
 from beatline.operators.ranking import bottom_k, top_k, top_k_per_group
 from beatline.operators.sizing import bounded_broadcast, require_bounded
 from beatline.operators.series import trailing_sum
@@ -12,6 +12,8 @@ __all__ = [
     "bounded_broadcast",
     "hinted",
     "hinted_join",
+    "keep_key_minima",
+    "nearest_per_place",
     "nearest_sites",
     "require_bounded",
     "site_distances",

@@ -1,18 +1,20 @@
 """Nearest-site search: for each point (or each key), the site(s) at least distance.
 
-Two exact plans:
-
-* **Gathered sites** (default when the site table is small, checked by row
-  count): the sites are gathered into one array row and broadcast. Each point
-  computes its distance to every site with ``transform`` and keeps the minima
-  with ``filter`` - no shuffle of points at all for per-row search, and one
-  shuffle of (key, minimum) pairs for keyed search.
-* **Pairs** (when a join strategy is forced, or the site table is large):
-  a keyless join of points and sites, then the minimum per key and a join back.
-  With no key, the key is the whole point row, so identical rows share one
-  minimum and each keeps its own copy of the result.
-
-Ties are kept: every site at exactly the minimum distance yields a row.
+The nearest site depends only on a point's coordinates, so the search runs on
+distinct places, not rows:
+
+1. distinct (lat, lon) places of the points (map-side de-duplicated);
+2. every place paired with every site (a broadcast nested-loop join when the
+   site table is small, checked by row count; otherwise the planner's choice
+   or the forced strategy), distance computed in generated code;
+3. the least distance per place (partial + final aggregate) and the sites at
+   exactly that distance (ties all kept);
+4. rows joined back to their place's nearest sites on exact (lat, lon) - an
+   equi-join the planner broadcasts when the place table is small and splits
+   on skewed (busy) places otherwise.
+
+With ``key``, the least distance is then taken over all rows sharing the key,
+and only the (row, site) pairs at that distance survive.
 Sites with a NULL coordinate are never nearest.
 """
 
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from beatline.functions import haversine_km
 from beatline.operators.joins import hinted
-from beatline.operators.sizing import DIMENSION_ROW_LIMIT, row_count_at_most
+from beatline.operators.sizing import DIMENSION_ROW_LIMIT, bounded_broadcast
 
 
 def _site_frame(sites: DataFrame, site_lat: str, site_lon: str, site_cols: Mapping[str, str]) -> DataFrame:
@@ -38,8 +40,13 @@ def _site_frame(sites: DataFrame, site_lat: str, site_lon: str, site_cols: Mappi
 def site_distances(points: DataFrame, sites: DataFrame, *, site_lat: str, site_lon: str,
                    site_cols: Mapping[str, str], lat: str = "lat", lon: str = "lon",
                    distance_col: str = "distance_km", strategy: str | None = None) -> DataFrame:
-    """Every point paired with every site, with the distance between them."""
-    s = hinted(_site_frame(sites, site_lat, site_lon, site_cols), strategy)
+    """Every point paired with every site, with the distance between them.
+
+    Without a strategy the site table is broadcast if its row count is within
+    the dimension bound; a forced strategy is passed to the planner as a hint.
+    """
+    s = _site_frame(sites, site_lat, site_lon, site_cols)
+    s = bounded_broadcast(s, DIMENSION_ROW_LIMIT) if strategy is None else hinted(s, strategy)
     return (points.crossJoin(s)
                   .withColumn(distance_col, haversine_km(lat, lon, "__s_lat", "__s_lon"))
                   .drop("__s_lat", "__s_lon"))
@@ -53,24 +60,35 @@ def _null_safe_on(left: DataFrame, right: DataFrame, left_cols: Sequence[str], r
     return cond
 
 
-def _keep_key_minima(df: DataFrame, key: Sequence[str], value: str, min_col: str) -> DataFrame:
+def keep_key_minima(df: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Rows whose ``value`` equals the least non-NULL ``value`` of their key (NULL keys grouped).
 
     The minimum is a partial + final hash aggregate; the join back is an
     equi-join the planner can broadcast or split on skewed keys.
     """
     renamed = [f"__key{i}" for i in range(len(key))]
-    mins = (df.groupBy(*key).agg(F.min(value).alias(min_col))
-              .where(F.col(min_col).isNotNull())
-              .select(*[F.col(k).alias(r) for k, r in zip(key, renamed)], min_col))
+    mins = (df.groupBy(*key).agg(F.min(value).alias("__min"))
+              .where(F.col("__min").isNotNull())
+              .select(*[F.col(k).alias(r) for k, r in zip(key, renamed)], "__min"))
     joined = df.join(mins, _null_safe_on(df, mins, key, renamed), "inner").drop(*renamed)
-    return joined.where(F.col(value) == F.col(min_col))
+    return joined.where(F.col(value) == F.col("__min")).drop("__min")
+
+
+def nearest_per_place(places: DataFrame, sites: DataFrame, *, site_lat: str, site_lon: str,
+                      site_cols: Mapping[str, str], lat: str = "lat", lon: str = "lon",
+                      distance_col: str = "distance_km", strategy: str | None = None) -> DataFrame:
+    """For distinct, located places: every site at the place's least distance."""
+    located_sites = sites.where(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull())
+    pairs = site_distances(places, located_sites, site_lat=site_lat, site_lon=site_lon,
+                           site_cols=site_cols, lat=lat, lon=lon, distance_col=distance_col,
+                           strategy=strategy)
+    return keep_key_minima(pairs, [lat, lon], distance_col)
 
 
 def nearest_sites(points: DataFrame, sites: DataFrame, *, site_lat: str, site_lon: str,
                   site_cols: Mapping[str, str], key: Sequence[str] | None = None,
                   lat: str = "lat", lon: str = "lon", distance_col: str = "distance_km",
-                  strategy: str | None = None, site_limit: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+                  strategy: str | None = None) -> DataFrame:
     """Points joined to their nearest site(s).
 
     ``key=None`` decides per point row; with ``key`` the least distance is taken
@@ -79,37 +97,12 @@ def nearest_sites(points: DataFrame, sites: DataFrame, *, site_lat: str, site_lo
     Output: the point columns, ``site_cols`` and ``distance_col``.
     """
     point_cols = list(points.columns)
-    located_sites = sites.where(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull())
-    if strategy is None and row_count_at_most(located_sites, site_limit):
-        return _nearest_gathered(points, located_sites, site_lat=site_lat, site_lon=site_lon,
-                                 site_cols=site_cols, key=key, lat=lat, lon=lon,
-                                 distance_col=distance_col, point_cols=point_cols)
-    pairs = site_distances(points, located_sites, site_lat=site_lat, site_lon=site_lon,
-                           site_cols=site_cols, lat=lat, lon=lon, distance_col=distance_col,
-                           strategy=strategy)
-    group = list(key) if key is not None else point_cols
-    kept = _keep_key_minima(pairs, group, distance_col, "__min")
-    return kept.select(*point_cols, *site_cols.keys(), distance_col)
-
-
-def _nearest_gathered(points: DataFrame, sites: DataFrame, *, site_lat: str, site_lon: str,
-                      site_cols: Mapping[str, str], key: Sequence[str] | None, lat: str, lon: str,
-                      distance_col: str, point_cols: list[str]) -> DataFrame:
-    payload = [F.col(src).alias(dst) for dst, src in site_cols.items()]
-    gathered = sites.agg(F.collect_list(F.struct(
-        F.col(site_lat).alias("lat"), F.col(site_lon).alias("lon"), *payload)).alias("__sites"))
-    with_sites = points.crossJoin(F.broadcast(gathered))
-    plat, plon = F.col(lat), F.col(lon)
-    scored = (with_sites
-              .withColumn("__cand", F.transform("__sites", lambda s: F.struct(
-                  haversine_km(plat, plon, s["lat"], s["lon"]).alias("d"), s.alias("s"))))
-              .drop("__sites")
-              .withColumn("__best", F.array_min(F.transform("__cand", lambda c: c["d"]))))
+    places = (points.select(lat, lon)
+                    .where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+                    .distinct())
+    hits = nearest_per_place(places, sites, site_lat=site_lat, site_lon=site_lon, site_cols=site_cols,
+                             lat=lat, lon=lon, distance_col=distance_col, strategy=strategy)
+    rows = points.join(hits, [lat, lon], "inner").select(*point_cols, *site_cols.keys(), distance_col)
     if key is not None:
-        scored = _keep_key_minima(scored, list(key), "__best", "__min")
-    hits = scored.withColumn("__hit", F.explode(F.filter("__cand", lambda c: c["d"] == F.col("__best"))))
-    return hits.select(
-        *point_cols,
-        *[F.col("__hit.s")[dst].alias(dst) for dst in site_cols.keys()],
-        F.col("__hit.d").alias(distance_col),
-    )
+        rows = keep_key_minima(rows, list(key), distance_col)
+    return rows

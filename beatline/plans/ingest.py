@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from beatline.plans._inputs import all_incidents, table
 from beatline.plans.places import clean_geocode_lookup
+from beatline.sources.lines import drop_header_lines, parse_lines
 from beatline.sources.readers import typed_incidents
 from beatline.workspace import fresh_dir
 
@@ -55,6 +56,11 @@ def write_geocode_lookup(geocodes: DataFrame, path: str) -> None:
     clean_geocode_lookup(geocodes).write.mode("errorifexists").parquet(path)
 
 
+def parse_incident_lines(lines: DataFrame) -> DataFrame:
+    """One row of 28 text fields per data line of raw exports, header lines dropped."""
+    return parse_lines(drop_header_lines(lines), keep=("line_id",))
+
+
 # ---- job entry points -----------------------------------------------------
 
 def ingest_incidents_job(spark, base_dir):
@@ -76,3 +82,7 @@ def clean_geocode_lookup_written_job(spark, base_dir):
     path = fresh_dir(spark, "geocode_lookup")
     write_geocode_lookup(table(spark, base_dir, "geocodes"), path)
     return spark.read.parquet(path)
+
+
+def parse_incident_lines_job(spark, base_dir):
+    return parse_incident_lines(table(spark, base_dir, "incident_lines"))

@@ -8,7 +8,7 @@ it meets the geocode lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatline.functions import is_located, zip5
@@ -95,6 +95,36 @@ def approx_distinct_places_by_area(incidents: DataFrame, relative_sd: float = 0.
                       F.greatest(F.col("__est"), F.lit(1)).cast("long").alias("place_estimate"))
 
 
+def near_repeat_share_by_year(incidents: DataFrame, days: int = 7) -> DataFrame:
+    """Share of events followed, within ``days`` days at the same place, by another report.
+
+    An event is a distinct (dr_no, place, occurrence day). It is a near repeat
+    when some event with a different dr_no sits at exactly the same place on
+    the same day or up to ``days`` days before.
+
+    No pairs are formed: events are windowed per (place, time bucket of
+    ``days + 1`` days), and every event is also copied into the next bucket so
+    that each window sees the whole trailing range. Inside a window, "another
+    report number in the trailing range" is simply min(dr_no) != max(dr_no)
+    over a range frame. A busy place is thereby split across many buckets.
+    """
+    width = days + 1
+    events = (incidents.where(is_located("lat", "lon"))
+              .select("dr_no", "lat", "lon", F.unix_date(occurred_on()).alias("day"))
+              .where(F.col("day").isNotNull())
+              .distinct()
+              .withColumn("bucket", F.floor(F.col("day") / width)))
+    own = events.withColumn("own", F.lit(True))
+    carried = events.withColumn("bucket", F.col("bucket") + 1).withColumn("own", F.lit(False))
+    w = (Window.partitionBy("lat", "lon", "bucket").orderBy("day").rangeBetween(-days, 0))
+    flagged = (own.unionByName(carried)
+               .withColumn("near", F.min("dr_no").over(w) != F.max("dr_no").over(w))
+               .where(F.col("own")))
+    out = flagged.groupBy(F.year(F.date_from_unix_date("day")).alias("year")).agg(
+        F.count(F.lit(1)).alias("event_count"), F.count_if("near").alias("near_repeat_count"))
+    return out.withColumn("near_repeat_share", F.col("near_repeat_count") / F.col("event_count"))
+
+
 # ---- job entry points -----------------------------------------------------
 
 def reverse_geocode_incidents_job(spark, base_dir):
@@ -127,3 +157,7 @@ def incident_density_grid_job(spark, base_dir):
 
 def approx_distinct_places_by_area_job(spark, base_dir):
     return approx_distinct_places_by_area(all_incidents(spark, base_dir))
+
+
+def near_repeat_share_by_year_job(spark, base_dir):
+    return near_repeat_share_by_year(all_incidents(spark, base_dir))

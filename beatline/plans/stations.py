@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatline.functions import haversine_km, is_firearm, is_located
-from beatline.operators import bounded_broadcast, hinted, nearest_sites, require_bounded
-from beatline.operators.sizing import DIMENSION_ROW_LIMIT
+from beatline.operators import bounded_broadcast, hinted, nearest_sites
 from beatline.plans._inputs import all_incidents, occurred_on, table
 
 STATION_COLS = {"station_area": "area", "division": "division"}
@@ -130,20 +129,20 @@ def _per_row_nearest_flags(incidents: DataFrame, stations: DataFrame) -> DataFra
 def nearest_vs_assigned_mismatch(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Per handling area: located rows whose own station is not among their nearest.
 
-    No row ids are needed: the row's own station is among its nearest exactly
-    when its own distance equals the row's least distance over all stations.
+    No row ids are needed: a row matches when one of its nearest stations is
+    its own area's station, so per area the matched rows are the per-row
+    nearest hits whose station area equals the row's area.
     """
+    rows = located(incidents).select("area", "lat", "lon")
     st = _stations(stations)
-    own = with_assigned_station(located(incidents).select("area", "lat", "lon"), stations)
-    bounded = require_bounded(st.where(F.col("station_lat").isNotNull() & F.col("station_lon").isNotNull()),
-                              DIMENSION_ROW_LIMIT, "stations")
-    gathered = F.broadcast(bounded.agg(F.collect_list(F.struct("station_lat", "station_lon")).alias("__s")))
-    scored = own.crossJoin(gathered).withColumn(
-        "__best", F.array_min(F.transform("__s", lambda s: haversine_km(
-            F.col("lat"), F.col("lon"), s["station_lat"], s["station_lon"]))))
-    mismatch = F.col("distance_km") > F.col("__best")
-    out = scored.groupBy("area").agg(F.count(F.lit(1)).alias("located_count"),
-                                     F.count_if(mismatch).alias("mismatch_count"))
+    handled = rows.join(bounded_broadcast(st.select("station_area")), rows["area"] == F.col("station_area"))
+    located_counts = handled.groupBy("area").agg(F.count(F.lit(1)).alias("located_count"))
+    matched = (with_nearest_station(rows, stations, per_key=False)
+               .where(F.col("station_area") == F.col("area"))
+               .groupBy("area").agg(F.count(F.lit(1)).alias("__matched")))
+    out = located_counts.join(matched, "area", "left").select(
+        "area", "located_count",
+        (F.col("located_count") - F.coalesce("__matched", F.lit(0))).alias("mismatch_count"))
     return out.withColumn("mismatch_share", F.col("mismatch_count") / F.col("located_count"))
 
 
@@ -151,16 +150,18 @@ def station_load_comparison(incidents: DataFrame, stations: DataFrame) -> DataFr
     """Per division: rows handled by assignment versus rows for which its station is nearest."""
     rows = located(incidents).select("area", "lat", "lon")
     st = _stations(stations)
-    assigned = (rows.join(bounded_broadcast(st), rows["area"] == st["station_area"])
-                    .groupBy("station_area", "division").agg(F.count(F.lit(1)).alias("assigned_count")))
+    assigned = (rows.groupBy("area").agg(F.count(F.lit(1)).alias("n"))
+                    .join(bounded_broadcast(st.select("station_area", "division")),
+                          F.col("area") == F.col("station_area"))
+                    .groupBy("division").agg(F.sum("n").alias("assigned_count")))
     nearest = (with_nearest_station(rows, stations, per_key=False)
-               .groupBy("station_area", "division").agg(F.count(F.lit(1)).alias("nearest_count")))
-    out = (st.select("station_area", "division")
-             .join(assigned, ["station_area", "division"], "left")
-             .join(nearest, ["station_area", "division"], "left"))
-    out = out.groupBy("division").agg(
-        F.coalesce(F.sum("assigned_count"), F.lit(0)).cast("long").alias("assigned_count"),
-        F.coalesce(F.sum("nearest_count"), F.lit(0)).cast("long").alias("nearest_count"))
+               .groupBy("division").agg(F.count(F.lit(1)).alias("nearest_count")))
+    out = (st.select("division").distinct()
+             .join(assigned, "division", "left")
+             .join(nearest, "division", "left")
+             .select("division",
+                     F.coalesce("assigned_count", F.lit(0)).cast("long").alias("assigned_count"),
+                     F.coalesce("nearest_count", F.lit(0)).cast("long").alias("nearest_count")))
     return out.withColumn("difference", F.col("nearest_count") - F.col("assigned_count"))
 
 
