@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.operators import top_k_per_group, trailing_sum
+from beatline.plans._duckdb import ALL_INCIDENTS, date_sql
 from beatline.plans._inputs import (
     all_incidents, newer_incidents, occurred_on, older_incidents, reported_on, time_hhmm,
 )
@@ -195,3 +196,61 @@ def late_reports_by_area_job(spark, base_dir):
 
 def approx_median_report_delay_by_area_job(spark, base_dir):
     return approx_median_report_delay_by_area(all_incidents(spark, base_dir))
+
+
+# ---- reference SQL (DuckDB, over the tables as views) ---------------------
+
+MONTHLY_INCIDENT_COUNTS_SQL = f"""
+SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, count(*) AS incident_count
+FROM (SELECT {date_sql('date_occ')} AS d FROM {ALL_INCIDENTS})
+GROUP BY 1, 2
+"""
+
+TOP_MONTHS_SQL = f"""
+SELECT year, month, incident_count, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY incident_count DESC, month ASC) AS rank
+  FROM ({MONTHLY_INCIDENT_COUNTS_SQL}))
+WHERE rank <= 3
+"""
+
+TOP_MONTHS_NON_NULL_IDS_SQL = f"""
+SELECT year, month, incident_count, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY incident_count DESC, month ASC) AS rank
+  FROM (SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, count(dr_no) AS incident_count
+        FROM (SELECT dr_no, {date_sql('date_occ')} AS d FROM {ALL_INCIDENTS}) GROUP BY 1, 2))
+WHERE rank <= 3
+"""
+
+AREA_MONTH_COUNTS_SQL = f"""
+SELECT area, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, count(*) AS incident_count
+FROM (SELECT area, {date_sql('date_occ')} AS d FROM {ALL_INCIDENTS})
+GROUP BY 1, 2, 3
+"""
+
+REPORT_DELAY_BY_YEAR_SQL = f"""
+SELECT CAST(year(o) AS INTEGER) AS year, count(*) AS incident_count,
+       avg(CASE WHEN r - o = 0 THEN 1.0 ELSE 0.0 END) AS same_day_share,
+       avg(r - o) AS mean_delay_days, CAST(max(r - o) AS INTEGER) AS max_delay_days,
+       count(*) FILTER (WHERE r - o > 365) AS over_year_count
+FROM (SELECT {date_sql('date_occ')} AS o, {date_sql('date_rptd')} AS r FROM {ALL_INCIDENTS})
+WHERE o IS NOT NULL AND r IS NOT NULL
+GROUP BY 1
+"""
+
+YEARLY_CHANGE_BY_AREA_SQL = f"""
+WITH c AS (SELECT area, CAST(year(d) AS INTEGER) AS year, count(*) AS incident_count
+           FROM (SELECT area, {date_sql('date_occ')} AS d FROM {ALL_INCIDENTS})
+           WHERE area IS NOT NULL AND d IS NOT NULL GROUP BY 1, 2)
+SELECT c.area, c.year, c.incident_count, p.incident_count AS prev_count,
+       c.incident_count - p.incident_count AS change,
+       (c.incident_count - p.incident_count) / p.incident_count AS change_share
+FROM c LEFT JOIN c AS p ON p.area = c.area AND p.year = c.year - 1
+"""
+
+DAILY_COUNTS_MOVING_AVERAGE_SQL = f"""
+WITH d AS (SELECT d AS day, count(*) AS day_count
+           FROM (SELECT {date_sql('date_occ')} AS d FROM {ALL_INCIDENTS}) WHERE d IS NOT NULL GROUP BY 1)
+SELECT a.day, a.day_count, sum(b.day_count) AS trailing_7, sum(b.day_count) / 7.0 AS trailing_avg
+FROM d AS a JOIN d AS b ON b.day BETWEEN a.day - 6 AND a.day
+GROUP BY a.day, a.day_count
+"""

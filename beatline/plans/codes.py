@@ -9,6 +9,7 @@ from beatline.functions import (
     age_band, descent_label, is_firearm, is_known_descent, parse_int, weapon_category,
 )
 from beatline.operators import top_k, top_k_per_group
+from beatline.plans._duckdb import ALL_INCIDENTS, DESCENT_SQL, date_sql
 from beatline.plans._inputs import all_incidents, occurred_on
 
 ARREST_STATUSES = ("AA", "JA")
@@ -179,3 +180,61 @@ def firearm_share_by_area_year_job(spark, base_dir):
 
 def arrest_rate_by_area_year_job(spark, base_dir):
     return arrest_rate_by_area_year(all_incidents(spark, base_dir))
+
+
+# ---- reference SQL (DuckDB, over the tables as views) ---------------------
+
+MOCODE_FREQUENCIES_SQL = f"""
+WITH c AS (SELECT row_number() OVER () AS rid, unnest(regexp_split_to_array(mocodes, ' +')) AS mocode
+           FROM {ALL_INCIDENTS} WHERE mocodes IS NOT NULL)
+SELECT mocode, count(*) AS code_count, count(DISTINCT rid) AS incident_count FROM c WHERE mocode <> '' GROUP BY 1
+"""
+
+TOP_ADDRESSES_SQL = f"""
+SELECT address, incident_count, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT address, count(*) AS incident_count,
+         row_number() OVER (ORDER BY count(*) DESC, address) AS rank
+  FROM (SELECT upper(regexp_replace(regexp_replace(location, '^\\s+|\\s+$', '', 'g'), ' +', ' ', 'g')) AS address
+        FROM {ALL_INCIDENTS})
+  WHERE address IS NOT NULL AND address <> '' GROUP BY 1)
+WHERE rank <= 20
+"""
+
+FIREARM_SHARE_BY_AREA_YEAR_SQL = f"""
+SELECT area, year, count(*) AS incident_count, count(*) FILTER (WHERE starts_with(weapon_used_cd, '1')) AS firearm_count,
+       count(*) FILTER (WHERE starts_with(weapon_used_cd, '1')) / count(*) AS firearm_share
+FROM (SELECT *, CAST(year({date_sql('date_occ')}) AS INTEGER) AS year FROM {ALL_INCIDENTS})
+WHERE area IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2
+"""
+
+ARREST_RATE_BY_AREA_YEAR_SQL = f"""
+SELECT area, year, count(*) AS incident_count, count(*) FILTER (WHERE status IN ('AA', 'JA')) AS arrest_count,
+       count(*) FILTER (WHERE status IN ('AA', 'JA')) / count(*) AS arrest_share
+FROM (SELECT *, CAST(year({date_sql('date_occ')}) AS INTEGER) AS year FROM {ALL_INCIDENTS})
+WHERE area IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2
+"""
+
+DESCENT_BY_YEAR_SQL = f"""
+SELECT CAST(year({date_sql('date_occ')}) AS INTEGER) AS year, {DESCENT_SQL} AS descent, count(*) AS victim_count
+FROM {ALL_INCIDENTS}
+WHERE vict_descent IS NOT NULL AND vict_descent NOT IN ('', 'X') AND {date_sql('date_occ')} IS NOT NULL
+GROUP BY 1, 2
+"""
+
+CRIME_CODE_SLOTS_SQL = f"""
+WITH s AS (SELECT crm_cd_1 AS code, 1 AS first FROM {ALL_INCIDENTS} UNION ALL
+           SELECT crm_cd_2, 0 FROM {ALL_INCIDENTS} UNION ALL
+           SELECT crm_cd_3, 0 FROM {ALL_INCIDENTS} UNION ALL
+           SELECT crm_cd_4, 0 FROM {ALL_INCIDENTS})
+SELECT code, count(*) AS total_count, CAST(sum(first) AS BIGINT) AS slot1_count,
+       count(*) - CAST(sum(first) AS BIGINT) AS secondary_count
+FROM s WHERE code IS NOT NULL GROUP BY 1
+"""
+
+TOP_PREMISES_PER_AREA_SQL = f"""
+SELECT area, premise, incident_count, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT area, premis_desc AS premise, count(*) AS incident_count,
+         row_number() OVER (PARTITION BY area ORDER BY count(*) DESC, premis_desc) AS rank
+  FROM {ALL_INCIDENTS} WHERE area IS NOT NULL AND premis_desc IS NOT NULL GROUP BY 1, 2)
+WHERE rank <= 5
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from beatline.functions import parse_int, part_of_day
 from beatline.functions.labels import DAY_PARTS, DEFAULT_DAY_PART
+from beatline.plans._duckdb import ALL_INCIDENTS, int_sql, part_sql
 from beatline.plans._inputs import all_incidents, occurred_on, table, time_hhmm
 from beatline.sources.lines import drop_header_lines, parse_lines
 
@@ -101,3 +102,24 @@ def part_of_day_by_year_pivot_job(spark, base_dir):
 
 def counts_rollup_area_year_part_job(spark, base_dir):
     return counts_rollup_area_year_part(all_incidents(spark, base_dir))
+
+
+# ---- reference SQL (DuckDB, over the tables as views) ---------------------
+
+STREET_DAY_PARTS_SQL = f"""
+SELECT part_of_day, count(*) AS incident_count FROM (
+  SELECT {part_sql(int_sql('time_occ'))} AS part_of_day FROM {ALL_INCIDENTS} WHERE premis_desc = 'STREET')
+WHERE part_of_day IS NOT NULL GROUP BY 1
+"""
+
+DAY_PARTS_BY_PREMISE_SQL = f"""
+SELECT premise, part_of_day, count(*) AS incident_count FROM (
+  SELECT premis_desc AS premise, {part_sql(int_sql('time_occ'))} AS part_of_day FROM {ALL_INCIDENTS})
+WHERE part_of_day IS NOT NULL GROUP BY 1, 2
+"""
+
+CRIME_PART_BY_PART_OF_DAY_SQL = f"""
+SELECT part_of_day, crime_part, count(*) AS incident_count FROM (
+  SELECT part_1_2 AS crime_part, {part_sql(int_sql('time_occ'))} AS part_of_day FROM {ALL_INCIDENTS})
+WHERE part_of_day IS NOT NULL GROUP BY 1, 2
+"""

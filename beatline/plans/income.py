@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from beatline.functions import descent_label, is_firearm, is_known_descent, parse_money, zip5
 from beatline.operators import hinted, top_k
+from beatline.plans._duckdb import ALL_INCIDENTS, DESCENT_SQL, date_sql, money_sql
 from beatline.plans._inputs import all_incidents, occurred_on, older_incidents, table
 
 CITY = "Los Angeles"
@@ -160,3 +161,50 @@ def income_quintile_descent_mix_job(spark, base_dir):
 
 def firearm_by_income_quintile_job(spark, base_dir):
     return firearm_by_income_quintile(all_incidents(spark, base_dir), *_geo(spark, base_dir))
+
+
+# ---- reference SQL (DuckDB, over the tables as views) ---------------------
+
+def _income_rows_sql() -> str:
+    return (f"(SELECT zip, community, {money_sql('income_raw')} AS income FROM incomes "
+            f"WHERE contains(community, 'Los Angeles'))")
+
+
+def _descent_tier_sql(highest: bool) -> str:
+    order = "income DESC NULLS LAST" if highest else "income ASC NULLS FIRST"
+    return f"""
+WITH z AS (SELECT zip FROM {_income_rows_sql()} ORDER BY {order}, zip, community LIMIT 3),
+     g AS (SELECT lat, lon, substr(zip_raw, 1, 5) AS zip FROM geocodes),
+     v AS (SELECT lat, lon, vict_descent FROM incidents_2010s
+           WHERE vict_descent IS NOT NULL AND vict_descent NOT IN ('', 'X')
+             AND year({date_sql('date_occ')}) = 2015)
+SELECT {DESCENT_SQL} AS descent, count(*) AS incident_count
+FROM v JOIN g ON v.lat = g.lat AND v.lon = g.lon JOIN z ON g.zip = z.zip
+GROUP BY 1
+"""
+
+
+DESCENT_HIGH_INCOME_SQL = _descent_tier_sql(True)
+DESCENT_LOW_INCOME_SQL = _descent_tier_sql(False)
+
+ZIP_INCOME_EXTREMES_SQL = f"""
+SELECT 'highest' AS tier, CAST(row_number() OVER (ORDER BY income DESC NULLS LAST, zip, community) AS INTEGER) AS rank,
+       zip, community, income FROM {_income_rows_sql()} QUALIFY rank <= 3
+UNION ALL
+SELECT 'lowest' AS tier, CAST(row_number() OVER (ORDER BY income ASC NULLS FIRST, zip, community) AS INTEGER) AS rank,
+       zip, community, income FROM {_income_rows_sql()} QUALIFY rank <= 3
+"""
+
+PARSE_INCOMES_SQL = f"""
+SELECT zip, community, {money_sql('income_raw')} AS income, contains(community, 'Los Angeles') AS in_city FROM incomes
+"""
+
+INCOME_QUINTILE_DESCENT_MIX_SQL = f"""
+WITH q AS (SELECT zip, CAST(ntile(5) OVER (ORDER BY income, zip, community) AS INTEGER) AS quintile
+           FROM {_income_rows_sql()} WHERE income IS NOT NULL),
+     g AS (SELECT lat, lon, substr(zip_raw, 1, 5) AS zip FROM geocodes)
+SELECT quintile, {DESCENT_SQL} AS descent, count(*) AS victim_count
+FROM {ALL_INCIDENTS} v JOIN g ON v.lat = g.lat AND v.lon = g.lon JOIN q ON g.zip = q.zip
+WHERE vict_descent IS NOT NULL AND vict_descent NOT IN ('', 'X')
+GROUP BY 1, 2
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatline.functions import is_located, zip5
+from beatline.plans._duckdb import ALL_INCIDENTS, LOCATED, date_sql
 from beatline.plans._inputs import all_incidents, occurred_on, table
 
 
@@ -161,3 +162,52 @@ def approx_distinct_places_by_area_job(spark, base_dir):
 
 def near_repeat_share_by_year_job(spark, base_dir):
     return near_repeat_share_by_year(all_incidents(spark, base_dir))
+
+
+# ---- reference SQL (DuckDB, over the tables as views) ---------------------
+
+REVERSE_GEOCODE_INCIDENTS_SQL = f"""
+SELECT i.dr_no AS incident_id, i.lat, i.lon, substr(g.zip_raw, 1, 5) AS zip
+FROM {ALL_INCIDENTS} i JOIN geocodes g ON i.lat = g.lat AND i.lon = g.lon
+"""
+
+INCIDENTS_PER_ZIP_SQL = f"""
+SELECT substr(g.zip_raw, 1, 5) AS zip, count(*) AS incident_count, count(DISTINCT (i.lat, i.lon)) AS place_count
+FROM {ALL_INCIDENTS} i JOIN geocodes g ON i.lat = g.lat AND i.lon = g.lon
+WHERE g.zip_raw IS NOT NULL GROUP BY 1
+"""
+
+HOT_LOCATIONS_SQL = f"""
+SELECT lat, lon, count(*) AS incident_count, count(DISTINCT dr_no) AS report_numbers,
+       min({date_sql('date_occ')}) AS first_occurred, max({date_sql('date_occ')}) AS last_occurred
+FROM {ALL_INCIDENTS} WHERE {LOCATED} GROUP BY 1, 2 HAVING count(*) >= 100
+"""
+
+GEOCODE_MATCH_RATE_SQL = f"""
+SELECT year, count(*) AS located, count(*) FILTER (WHERE hit) AS matched,
+       count(*) FILTER (WHERE hit) / count(*) AS match_share
+FROM (SELECT CAST(year({date_sql('date_occ')}) AS INTEGER) AS year,
+             EXISTS (SELECT 1 FROM geocodes g WHERE g.lat = i.lat AND g.lon = i.lon) AS hit
+      FROM {ALL_INCIDENTS} i WHERE {LOCATED})
+GROUP BY 1
+"""
+
+CLEAN_GEOCODE_LOOKUP_SQL = """
+SELECT lat, lon, substr(zip_raw, 1, 5) AS zip, count(*) AS rows FROM geocodes WHERE zip_raw IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+NEAR_REPEAT_SHARE_BY_YEAR_SQL = f"""
+WITH e AS (SELECT DISTINCT dr_no, lat, lon, {date_sql('date_occ')} AS day FROM {ALL_INCIDENTS}
+           WHERE {LOCATED} AND {date_sql('date_occ')} IS NOT NULL),
+     f AS (SELECT e.*, EXISTS (SELECT 1 FROM e AS o WHERE o.lat = e.lat AND o.lon = e.lon AND o.dr_no <> e.dr_no
+                               AND o.day BETWEEN e.day - 7 AND e.day) AS near FROM e)
+SELECT CAST(year(day) AS INTEGER) AS year, count(*) AS event_count, count(*) FILTER (WHERE near) AS near_repeat_count,
+       count(*) FILTER (WHERE near) / count(*) AS near_repeat_share
+FROM f GROUP BY 1
+"""
+
+INCIDENT_DENSITY_GRID_SQL = f"""
+SELECT CAST(year({date_sql('date_occ')}) AS INTEGER) AS year, CAST(floor(lat * 100) AS INTEGER) AS cell_y,
+       CAST(floor(lon * 100) AS INTEGER) AS cell_x, count(*) AS incident_count
+FROM {ALL_INCIDENTS} WHERE {LOCATED} GROUP BY 1, 2, 3
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatline.functions import parse_date, parse_int
+from beatline.plans._duckdb import ALL_INCIDENTS
 from beatline.plans._inputs import all_incidents, newer_incidents, older_incidents, table
 from beatline.sources.layouts import EXPORT_COLUMNS
 from beatline.sources.lines import count_fields
@@ -177,3 +178,20 @@ def upsert_recent_export_job(spark, base_dir):
 
 def export_file_checks_job(spark, base_dir):
     return export_file_checks(table(spark, base_dir, "incident_lines"))
+
+
+# ---- reference SQL (DuckDB, over the tables as views) ---------------------
+
+INCIDENT_ROW_COUNT_SQL = "SELECT (SELECT count(*) FROM incidents_2010s) + (SELECT count(*) FROM incidents_2020s) AS row_count"
+
+DROP_REPEATED_ROWS_SQL = f"SELECT DISTINCT * FROM {ALL_INCIDENTS}"
+
+UPSERT_RECENT_EXPORT_SQL = """
+SELECT * FROM incidents_2020s
+UNION ALL
+SELECT * FROM incidents_2010s o WHERE NOT EXISTS (SELECT 1 FROM incidents_2020s n WHERE n.dr_no = o.dr_no)
+"""
+
+AREA_NAME_VARIANTS_SQL = f"""
+SELECT area, area_name, lower(trim(area_name)) AS name_key, count(*) AS row_count FROM {ALL_INCIDENTS} GROUP BY 1, 2
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from beatline.functions import haversine_km, is_firearm, is_located
 from beatline.operators import bounded_broadcast, hinted, nearest_sites
+from beatline.plans._duckdb import ALL_INCIDENTS, LOCATED, date_sql, haversine_sql
 from beatline.plans._inputs import all_incidents, occurred_on, table
 
 STATION_COLS = {"station_area": "area", "division": "division"}
@@ -230,3 +231,41 @@ def station_load_comparison_job(spark, base_dir):
 
 def areas_without_station_job(spark, base_dir):
     return areas_without_station(*_inputs(spark, base_dir))
+
+
+# ---- reference SQL (DuckDB, over the tables as views) ---------------------
+
+_FIREARM_ROWS = (f"(SELECT dr_no, area, lat, lon, CAST(year({date_sql('date_occ')}) AS INTEGER) AS year "
+                 f"FROM {ALL_INCIDENTS} WHERE starts_with(weapon_used_cd, '1') AND {LOCATED})")
+
+_ASSIGNED_PAIRS = (f"(SELECT r.*, s.division, {haversine_sql('r.lat', 'r.lon', 's.y', 's.x')} AS d "
+                   f"FROM {_FIREARM_ROWS} r JOIN stations s ON r.area = s.area)")
+
+_NEAREST_PAIRS = f"""(
+  WITH p AS (SELECT r.*, s.division, {haversine_sql('r.lat', 'r.lon', 's.y', 's.x')} AS d
+             FROM {_FIREARM_ROWS} r CROSS JOIN stations s),
+       m AS (SELECT dr_no, min(d) AS md FROM p GROUP BY dr_no)
+  SELECT p.* FROM p JOIN m ON p.dr_no IS NOT DISTINCT FROM m.dr_no AND p.d = m.md)"""
+
+
+def _distance_sql(pairs: str, by: str) -> str:
+    return f"SELECT {by}, round(avg(d), 3) AS avg_distance_km, count(dr_no) AS incident_count FROM {pairs} GROUP BY 1"
+
+
+ASSIGNED_DISTANCE_BY_YEAR_SQL = _distance_sql(_ASSIGNED_PAIRS, "year")
+ASSIGNED_DISTANCE_BY_DIVISION_SQL = _distance_sql(_ASSIGNED_PAIRS, "division")
+NEAREST_DISTANCE_BY_YEAR_SQL = _distance_sql(_NEAREST_PAIRS, "year")
+NEAREST_DISTANCE_BY_DIVISION_SQL = _distance_sql(_NEAREST_PAIRS, "division")
+
+NEAREST_STATION_PER_ROW_COUNT_BY_DIVISION_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS rid, lat, lon FROM {ALL_INCIDENTS} WHERE {LOCATED}),
+     p AS (SELECT rid, s.division, {haversine_sql('r.lat', 'r.lon', 's.y', 's.x')} AS d FROM r CROSS JOIN stations s),
+     m AS (SELECT rid, min(d) AS md FROM p GROUP BY rid)
+SELECT division, count(*) AS nearest_count FROM p JOIN m USING (rid) WHERE p.d = m.md GROUP BY 1
+"""
+
+AREAS_WITHOUT_STATION_SQL = f"""
+SELECT area, count(*) AS incident_count, count(*) FILTER (WHERE starts_with(weapon_used_cd, '1')) AS firearm_count
+FROM {ALL_INCIDENTS} WHERE area IS NULL OR area NOT IN (SELECT area FROM stations WHERE area IS NOT NULL)
+GROUP BY 1
+"""
