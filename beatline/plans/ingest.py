@@ -30,6 +30,13 @@ def write_typed_incidents(exports: DataFrame, path: str) -> tuple[int, str]:
     return written.count(), written.schema.simpleString()
 
 
+def ingest_report(spark: SparkSession, path: str) -> DataFrame:
+    """Row count and schema of a written typed incident table, as one row."""
+    written = spark.read.parquet(path)
+    return written.agg(F.count(F.lit(1)).alias("row_count")).withColumn(
+        "schema", F.lit(written.schema.simpleString()))
+
+
 def with_occurrence_year(exports: DataFrame) -> DataFrame:
     typed = ingest_incidents(exports)
     return typed.withColumn("year", F.year("occurred_on"))
@@ -64,7 +71,10 @@ def parse_incident_lines(lines: DataFrame) -> DataFrame:
 # ---- job entry points -----------------------------------------------------
 
 def ingest_incidents_job(spark, base_dir):
-    return ingest_incidents(all_incidents(spark, base_dir))
+    """Writes the typed incident table under the shared checkpoint folder and returns it read back."""
+    path = fresh_dir(spark, "typed_incidents")
+    write_typed_incidents(all_incidents(spark, base_dir), path)
+    return spark.read.parquet(path)
 
 
 def incident_row_count_job(spark, base_dir):

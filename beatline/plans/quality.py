@@ -12,6 +12,7 @@ from beatline.plans._inputs import all_incidents, newer_incidents, older_inciden
 from beatline.sources.layouts import EXPORT_COLUMNS
 from beatline.sources.lines import count_fields
 from beatline.sources.readers import NEWER_EXPORT, OLDER_EXPORT
+from beatline.workspace import fresh_dir
 
 EXPORT_WIDTH = len(EXPORT_COLUMNS)
 VALID_AREAS = (1, 21)
@@ -130,6 +131,11 @@ def upsert_by_key(target: DataFrame, updates: DataFrame, key: str = "dr_no") ->
     return updates.unionByName(kept.select(*updates.columns))
 
 
+def write_upsert(target: DataFrame, updates: DataFrame, path: str, key: str = "dr_no") -> None:
+    """Write the merge of ``updates`` into ``target`` as a new table at ``path``."""
+    upsert_by_key(target, updates, key).write.mode("errorifexists").parquet(path)
+
+
 def export_file_checks(lines: DataFrame, width: int = EXPORT_WIDTH) -> DataFrame:
     """Per export file: header, data, short and long lines, and the last line number."""
     headers = (lines.where(F.col("line_no") == 1)
@@ -169,11 +175,18 @@ def report_number_conflicts_job(spark, base_dir):
 
 
 def quarantine_invalid_incidents_job(spark, base_dir):
-    return quarantine_invalid_incidents(_exports(spark, base_dir))
+    """Writes the clean and quarantine tables under the shared checkpoint folder; returns the quarantine."""
+    out = fresh_dir(spark, "quarantine")
+    write_quarantine(_exports(spark, base_dir), f"{out}/clean", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine").select(
+        F.col("dr_no").alias("incident_id"), "source", "reasons")
 
 
 def upsert_recent_export_job(spark, base_dir):
-    return upsert_by_key(older_incidents(spark, base_dir), newer_incidents(spark, base_dir))
+    """Writes the merged incident table under the shared checkpoint folder and returns it read back."""
+    path = fresh_dir(spark, "merged_incidents")
+    write_upsert(older_incidents(spark, base_dir), newer_incidents(spark, base_dir), path)
+    return spark.read.parquet(path)
 
 
 def export_file_checks_job(spark, base_dir):

@@ -92,11 +92,13 @@ def distance_by_strategy_job(spark, base_dir):
 
 
 def descent_strategy_profile_job(spark, base_dir):
+    """Physical plan and wall time of the income reports under each join strategy."""
     inc, geo, incomes = (older_incidents(spark, base_dir), table(spark, base_dir, "geocodes"),
                          table(spark, base_dir, "incomes"))
     return profile_strategies(lambda s: descent_by_strategy(inc, geo, incomes, strategies=(s,)))
 
 
 def distance_strategy_profile_job(spark, base_dir):
+    """Physical plan and wall time of the station reports under each join strategy."""
     inc, st = all_incidents(spark, base_dir), table(spark, base_dir, "stations")
     return profile_strategies(lambda s: distance_by_strategy(inc, st, strategies=(s,)))

@@ -210,3 +210,11 @@ def test_trailing_windows_against_pandas(spark, base):
     for (area, y, m), (_, t12) in got.items():
         idx = y * 12 + m - 1
         assert t12 == sum(monthly.get((area, idx - k), 0) for k in range(12))
+
+
+def test_upsert_is_idempotent(spark, base):
+    older, newer = table(spark, base, "incidents_2010s"), table(spark, base, "incidents_2020s")
+    once = quality.upsert_by_key(older, newer)
+    twice = quality.upsert_by_key(once, newer)
+    assert once.count() == twice.count()
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
