@@ -106,3 +106,23 @@ def test_no_python_evaluation_in_plans(spark, data_root):
     base = f"{data_root}/sf0.001"
     plan = physical_plan(with_nearest_station(all_incidents(spark, base), table(spark, base, "stations")))
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_descent_reports_agree_across_strategies(spark, data_root):
+    from beatline.plans._inputs import older_incidents, table
+    from beatline.plans.strategies import descent_by_strategy
+    base = f"{data_root}/sf0.01"
+    rows = descent_by_strategy(older_incidents(spark, base), table(spark, base, "geocodes"),
+                               table(spark, base, "incomes")).collect()
+    per = {}
+    for r in rows:
+        per.setdefault(r.strategy, set()).add((r.tier, r.descent, r.incident_count))
+    assert len(per) == 4 and len({frozenset(v) for v in per.values()}) == 1
+
+
+def test_lines_report_equals_report_over_parsed_lines(spark, data_root):
+    from beatline.plans.dayparts import day_parts, day_parts_from_lines
+    from beatline.plans.ingest import parse_incident_lines
+    lines = spark.read.parquet(f"{data_root}/sf0.01/incident_lines.parquet")
+    parsed = parse_incident_lines(lines)
+    assert sorted(map(tuple, day_parts_from_lines(lines).collect())) == sorted(map(tuple, day_parts(parsed).collect()))
