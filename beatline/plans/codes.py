@@ -41,10 +41,9 @@ def mocode_pairs(incidents: DataFrame, min_rows: int = 50) -> DataFrame:
     """
     codes = F.array_sort(F.array_distinct(_mocode_list()))
     rows = incidents.select(codes.alias("c")).where(F.size("c") >= 2)
-    pairs = rows.select(F.explode(F.flatten(F.transform(
-        "c", lambda a, i: F.transform(F.slice("c", i + 2, F.size("c")), lambda b: F.struct(
-            a.alias("code_a"), b.alias("code_b")))))).alias("p"))
-    out = pairs.groupBy("p.code_a", "p.code_b").agg(F.count(F.lit(1)).alias("pair_count"))
+    firsts = rows.select("c", F.posexplode("c").alias("i", "code_a"))
+    pairs = firsts.select("code_a", F.explode(F.slice("c", F.col("i") + 2, F.size("c"))).alias("code_b"))
+    out = pairs.groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("pair_count"))
     return out.where(F.col("pair_count") >= min_rows)
 
 
