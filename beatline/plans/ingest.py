@@ -42,14 +42,18 @@ def with_occurrence_year(exports: DataFrame) -> DataFrame:
     return typed.withColumn("year", F.year("occurred_on"))
 
 
-def write_incidents_by_year(exports: DataFrame, path: str) -> None:
+def write_incidents_by_year(exports: DataFrame, path: str, tasks: int | None = None) -> None:
     """Write the typed incidents partitioned by occurrence year.
 
-    Rows are clustered by year before writing, so each task writes few files
-    per year; NULL years land in Spark's default NULL partition.
+    Rows are range-partitioned on (year, occurrence day) before writing: each
+    task holds one contiguous slice of the calendar, so it writes into one or
+    two year folders, and a year with very many rows is split over many tasks
+    instead of landing in one. NULL years land in Spark's default NULL folder.
     """
     rows = with_occurrence_year(exports)
-    rows.repartition("year").write.mode("errorifexists").partitionBy("year").parquet(path)
+    keys = [F.col("year").asc_nulls_first(), F.col("occurred_on").asc_nulls_first()]
+    ranged = rows.repartitionByRange(tasks, *keys) if tasks else rows.repartitionByRange(*keys)
+    ranged.write.mode("errorifexists").partitionBy("year").parquet(path)
 
 
 def read_incidents_by_year(spark: SparkSession, path: str) -> DataFrame:
