@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.operators import top_k_per_group, trailing_sum
-from beatline.plans._duckdb import ALL_INCIDENTS, date_sql
+from beatline.plans._duckdb import ALL_INCIDENTS, date_sql, int_sql
 from beatline.plans._inputs import (
     all_incidents, newer_incidents, occurred_on, older_incidents, reported_on, time_hhmm,
 )
@@ -254,3 +254,36 @@ SELECT a.day, a.day_count, sum(b.day_count) AS trailing_7, sum(b.day_count) / 7.
 FROM d AS a JOIN d AS b ON b.day BETWEEN a.day - 6 AND a.day
 GROUP BY a.day, a.day_count
 """
+
+TOP_MONTHS_PER_AREA_SQL = f"""
+SELECT area, year, month, incident_count, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT area, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, count(*) AS incident_count,
+         row_number() OVER (PARTITION BY area, year(d) ORDER BY count(*) DESC, month(d)) AS rank
+  FROM (SELECT area, {date_sql('date_occ')} AS d FROM {ALL_INCIDENTS})
+  WHERE area IS NOT NULL AND d IS NOT NULL GROUP BY area, year(d), month(d))
+WHERE rank <= 3
+"""
+
+ROLLING_12_MONTH_BY_AREA_SQL = f"""
+WITH m AS (SELECT area, year(d) * 12 + month(d) - 1 AS mi, count(*) AS month_count
+           FROM (SELECT area, {date_sql('date_occ')} AS d FROM {ALL_INCIDENTS})
+           WHERE area IS NOT NULL AND d IS NOT NULL GROUP BY 1, 2)
+SELECT a.area, CAST(floor(a.mi / 12) AS INTEGER) AS year, CAST(a.mi % 12 + 1 AS INTEGER) AS month, a.month_count,
+       CAST(sum(b.month_count) AS BIGINT) AS trailing_12, sum(b.month_count) / 12.0 AS trailing_avg
+FROM m a JOIN m b ON a.area = b.area AND b.mi BETWEEN a.mi - 11 AND a.mi
+GROUP BY a.area, a.mi, a.month_count
+"""
+
+HOUR_WEEKDAY_COUNTS_SQL = f"""
+SELECT CAST(isodow(d) AS INTEGER) AS weekday, CAST(t // 100 AS INTEGER) AS hour, count(*) AS incident_count
+FROM (SELECT {date_sql('date_occ')} AS d, {int_sql('time_occ')} AS t FROM {ALL_INCIDENTS})
+WHERE d IS NOT NULL AND t BETWEEN 0 AND 2359 AND t % 100 < 60
+GROUP BY 1, 2
+"""
+
+LATE_REPORTS_BY_AREA_SQL = f"""
+SELECT area, CAST(year(r) AS INTEGER) AS report_year, count(*) AS late_count, CAST(max(r - o) AS INTEGER) AS max_delay_days
+FROM (SELECT area, {date_sql('date_occ')} AS o, {date_sql('date_rptd')} AS r FROM {ALL_INCIDENTS})
+WHERE o IS NOT NULL AND r IS NOT NULL AND r - o > 365
+GROUP BY 1, 2
+"""

@@ -9,7 +9,7 @@ from beatline.functions import (
     age_band, descent_label, is_firearm, is_known_descent, parse_int, weapon_category,
 )
 from beatline.operators import top_k, top_k_per_group
-from beatline.plans._duckdb import ALL_INCIDENTS, DESCENT_SQL, date_sql
+from beatline.plans._duckdb import ALL_INCIDENTS, DESCENT_SQL, date_sql, int_sql
 from beatline.plans._inputs import all_incidents, occurred_on
 
 ARREST_STATUSES = ("AA", "JA")
@@ -237,3 +237,46 @@ SELECT area, premise, incident_count, CAST(rank AS INTEGER) AS rank FROM (
   FROM {ALL_INCIDENTS} WHERE area IS NOT NULL AND premis_desc IS NOT NULL GROUP BY 1, 2)
 WHERE rank <= 5
 """
+
+TOP_CRIMES_PER_AREA_SQL = f"""
+WITH d AS (SELECT crm_cd, crm_cd_desc, count(*) AS n FROM {ALL_INCIDENTS}
+           WHERE crm_cd IS NOT NULL AND crm_cd_desc IS NOT NULL GROUP BY 1, 2),
+     best AS (SELECT crm_cd, crm_cd_desc AS description FROM (
+                SELECT *, row_number() OVER (PARTITION BY crm_cd ORDER BY n DESC, crm_cd_desc) AS k FROM d) WHERE k = 1),
+     c AS (SELECT area, crm_cd, count(*) AS incident_count,
+                  row_number() OVER (PARTITION BY area ORDER BY count(*) DESC, crm_cd) AS rank
+           FROM {ALL_INCIDENTS} WHERE area IS NOT NULL AND crm_cd IS NOT NULL GROUP BY 1, 2)
+SELECT c.area, c.crm_cd, best.description, c.incident_count, CAST(c.rank AS INTEGER) AS rank
+FROM c LEFT JOIN best USING (crm_cd) WHERE c.rank <= 3
+"""
+
+VICTIM_SEX_BY_CRIME_SQL = f"""
+SELECT crm_cd, vict_sex AS sex, count(*) AS victim_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY crm_cd) AS share_of_code
+FROM {ALL_INCIDENTS} WHERE crm_cd IS NOT NULL GROUP BY 1, 2
+"""
+
+VICTIM_AGE_BANDS_BY_DESCENT_SQL = f"""
+SELECT {DESCENT_SQL} AS descent,
+       CASE WHEN age <= 17 THEN '1-17' WHEN age <= 24 THEN '18-24' WHEN age <= 34 THEN '25-34'
+            WHEN age <= 44 THEN '35-44' WHEN age <= 54 THEN '45-54' WHEN age <= 64 THEN '55-64' ELSE '65+' END AS age_band,
+       count(*) AS victim_count
+FROM (SELECT vict_descent, {int_sql('vict_age')} AS age FROM {ALL_INCIDENTS})
+WHERE age >= 1 AND vict_descent IS NOT NULL AND vict_descent NOT IN ('', 'X') GROUP BY 1, 2
+"""
+
+WEAPON_CATEGORY_BY_AREA_SQL = f"""
+SELECT area, CASE WHEN weapon_used_cd IS NULL THEN 'none' WHEN weapon_used_cd LIKE '1%' THEN 'firearm'
+                  WHEN weapon_used_cd LIKE '2%' THEN 'blade' WHEN weapon_used_cd LIKE '3%' THEN 'blunt'
+                  WHEN weapon_used_cd LIKE '4%' THEN 'bodily_force' WHEN weapon_used_cd LIKE '5%' THEN 'other'
+                  ELSE 'unknown' END AS category, count(*) AS incident_count
+FROM {ALL_INCIDENTS} GROUP BY 1, 2
+"""
+
+MOCODE_PAIRS_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS rid, mocodes FROM {ALL_INCIDENTS} WHERE mocodes IS NOT NULL),
+     c AS (SELECT DISTINCT rid, code FROM (SELECT rid, unnest(regexp_split_to_array(mocodes, ' +')) AS code FROM r)
+           WHERE code <> '')
+SELECT a.code AS code_a, b.code AS code_b, count(*) AS pair_count
+FROM c a JOIN c b ON a.rid = b.rid AND a.code < b.code GROUP BY 1, 2 HAVING count(*) >= 50
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from beatline.functions import parse_int, part_of_day
 from beatline.functions.labels import DAY_PARTS, DEFAULT_DAY_PART
-from beatline.plans._duckdb import ALL_INCIDENTS, int_sql, part_sql
+from beatline.plans._duckdb import ALL_INCIDENTS, date_sql, int_sql, part_sql
 from beatline.plans._inputs import all_incidents, occurred_on, table, time_hhmm
 from beatline.sources.lines import drop_header_lines, parse_lines
 
@@ -123,3 +123,19 @@ SELECT part_of_day, crime_part, count(*) AS incident_count FROM (
   SELECT part_1_2 AS crime_part, {part_sql(int_sql('time_occ'))} AS part_of_day FROM {ALL_INCIDENTS})
 WHERE part_of_day IS NOT NULL GROUP BY 1, 2
 """
+
+PART_OF_DAY_BY_YEAR_PIVOT_SQL = f"""
+SELECT year, count(*) FILTER (WHERE p = 'Morning') AS morning, count(*) FILTER (WHERE p = 'Afternoon') AS afternoon,
+       count(*) FILTER (WHERE p = 'Evening') AS evening, count(*) FILTER (WHERE p = 'Night') AS night
+FROM (SELECT CAST(year({date_sql('date_occ')}) AS INTEGER) AS year, {part_sql(int_sql('time_occ'))} AS p
+      FROM {ALL_INCIDENTS})
+WHERE year IS NOT NULL AND p IS NOT NULL GROUP BY 1
+"""
+
+COUNTS_ROLLUP_AREA_YEAR_PART_SQL = f"""
+SELECT CAST(CASE grouping(area, year, part_of_day) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEGER) AS level,
+       area, year, part_of_day, count(*) AS incident_count
+FROM (SELECT area, CAST(year({date_sql('date_occ')}) AS INTEGER) AS year, {part_sql(int_sql('time_occ'))} AS part_of_day
+      FROM {ALL_INCIDENTS})
+GROUP BY ROLLUP (area, year, part_of_day)
+"""

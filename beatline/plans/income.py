@@ -208,3 +208,32 @@ FROM {ALL_INCIDENTS} v JOIN g ON v.lat = g.lat AND v.lon = g.lon JOIN q ON g.zip
 WHERE vict_descent IS NOT NULL AND vict_descent NOT IN ('', 'X')
 GROUP BY 1, 2
 """
+
+DESCENT_INCOME_EXTREMES_BY_YEAR_SQL = f"""
+WITH t AS (SELECT zip, 'highest' AS tier FROM (SELECT zip FROM {_income_rows_sql()}
+                                               ORDER BY income DESC NULLS LAST, zip, community LIMIT 3)
+           UNION ALL
+           SELECT zip, 'lowest' FROM (SELECT zip FROM {_income_rows_sql()}
+                                      ORDER BY income ASC NULLS FIRST, zip, community LIMIT 3)),
+     g AS (SELECT lat, lon, substr(zip_raw, 1, 5) AS zip FROM geocodes),
+     v AS (SELECT lat, lon, vict_descent, CAST(year({date_sql('date_occ')}) AS INTEGER) AS year FROM {ALL_INCIDENTS}
+           WHERE vict_descent IS NOT NULL AND vict_descent NOT IN ('', 'X'))
+SELECT year, tier, {DESCENT_SQL} AS descent, count(*) AS incident_count
+FROM v JOIN g ON v.lat = g.lat AND v.lon = g.lon JOIN t ON g.zip = t.zip
+WHERE year IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+FIREARM_BY_INCOME_QUINTILE_SQL = f"""
+WITH q AS (SELECT zip, CAST(ntile(5) OVER (ORDER BY income, zip, community) AS INTEGER) AS quintile
+           FROM {_income_rows_sql()} WHERE income IS NOT NULL),
+     g AS (SELECT lat, lon, substr(zip_raw, 1, 5) AS zip FROM geocodes)
+SELECT quintile, count(*) AS incident_count, count(*) FILTER (WHERE starts_with(weapon_used_cd, '1')) AS firearm_count,
+       count(*) FILTER (WHERE starts_with(weapon_used_cd, '1')) / count(*) AS firearm_share
+FROM {ALL_INCIDENTS} v JOIN g ON v.lat = g.lat AND v.lon = g.lon JOIN q ON g.zip = q.zip
+GROUP BY 1
+"""
+
+DESCENT_BY_STRATEGY_SQL = " UNION ALL ".join(
+    f"SELECT '{strategy}' AS strategy, '{tier}' AS tier, descent, incident_count FROM ({sql})"
+    for strategy in ("broadcast", "merge", "shuffle_hash", "shuffle_replicate_nl")
+    for tier, sql in (("highest", DESCENT_HIGH_INCOME_SQL), ("lowest", DESCENT_LOW_INCOME_SQL)))

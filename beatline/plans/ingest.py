@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatline.plans._duckdb import ALL_INCIDENTS, date_sql, int_sql
 from beatline.plans._inputs import all_incidents, table
 from beatline.plans.places import clean_geocode_lookup
 from beatline.sources.lines import drop_header_lines, parse_lines
@@ -100,3 +101,15 @@ def clean_geocode_lookup_written_job(spark, base_dir):
 
 def parse_incident_lines_job(spark, base_dir):
     return parse_incident_lines(table(spark, base_dir, "incident_lines"))
+
+
+# ---- reference SQL (DuckDB, over the tables as views) ---------------------
+
+INGEST_INCIDENTS_SQL = f"""
+SELECT dr_no AS incident_id, {date_sql('date_rptd')} AS reported_on, {date_sql('date_occ')} AS occurred_on,
+       {int_sql('time_occ')} AS time_hhmm, area AS area_id, {int_sql('vict_age')} AS victim_age,
+       vict_descent AS descent_code, premis_desc AS premise, weapon_used_cd AS weapon_code, lat, lon
+FROM {ALL_INCIDENTS}
+"""
+
+INCIDENTS_BY_YEAR_SQL = f"SELECT *, CAST(year(occurred_on) AS INTEGER) AS year FROM ({INGEST_INCIDENTS_SQL})"

@@ -211,3 +211,9 @@ SELECT CAST(year({date_sql('date_occ')}) AS INTEGER) AS year, CAST(floor(lat * 1
        CAST(floor(lon * 100) AS INTEGER) AS cell_x, count(*) AS incident_count
 FROM {ALL_INCIDENTS} WHERE {LOCATED} GROUP BY 1, 2, 3
 """
+
+GEOCODE_ZIP_CONFLICTS_SQL = """
+SELECT lat, lon, count(DISTINCT substr(zip_raw, 1, 5)) AS zip_count,
+       list(DISTINCT substr(zip_raw, 1, 5) ORDER BY substr(zip_raw, 1, 5)) AS zips, count(*) AS row_count
+FROM geocodes WHERE zip_raw IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT substr(zip_raw, 1, 5)) >= 2
+"""

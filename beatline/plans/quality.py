@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatline.functions import parse_date, parse_int
-from beatline.plans._duckdb import ALL_INCIDENTS
+from beatline.plans._duckdb import ALL_INCIDENTS, date_sql, int_sql
 from beatline.plans._inputs import all_incidents, newer_incidents, older_incidents, table
 from beatline.sources.layouts import EXPORT_COLUMNS
 from beatline.sources.lines import count_fields
@@ -208,3 +208,33 @@ SELECT * FROM incidents_2010s o WHERE NOT EXISTS (SELECT 1 FROM incidents_2020s
 AREA_NAME_VARIANTS_SQL = f"""
 SELECT area, area_name, lower(trim(area_name)) AS name_key, count(*) AS row_count FROM {ALL_INCIDENTS} GROUP BY 1, 2
 """
+
+REPORT_NUMBER_CONFLICTS_SQL = f"""
+SELECT dr_no, count(*) AS row_count, count(DISTINCT to_json(i)) AS version_count,
+       coalesce(list(DISTINCT status ORDER BY status) FILTER (WHERE status IS NOT NULL), []) AS statuses
+FROM {ALL_INCIDENTS} i GROUP BY dr_no HAVING count(*) > 1
+"""
+
+QUARANTINE_INVALID_INCIDENTS_SQL = " UNION ALL ".join(f"""
+SELECT dr_no AS incident_id, '{t}' AS source, reasons FROM (
+  SELECT dr_no, list_filter([
+      CASE WHEN area IS NULL OR area < 1 OR area > 21 THEN 'bad_area' END,
+      CASE WHEN o IS NULL THEN 'bad_date_occ' END,
+      CASE WHEN r IS NULL THEN 'bad_date_rptd' END,
+      CASE WHEN tm IS NULL OR tm < 0 OR tm > 2359 OR tm % 100 >= 60 THEN 'bad_time' END,
+      CASE WHEN lat IS NULL OR lon IS NULL OR lat = 0 OR lon = 0 THEN 'not_located' END,
+      CASE WHEN r < o THEN 'reported_before_occurred' END], lambda x: x IS NOT NULL) AS reasons
+  FROM (SELECT *, {date_sql('date_occ')} AS o, {date_sql('date_rptd')} AS r, {int_sql('time_occ')} AS tm FROM {t}))
+WHERE len(reasons) > 0""" for t in ("incidents_2010s", "incidents_2020s"))
+
+EXPORT_FILE_CHECKS_SQL = """
+WITH h AS (SELECT file_name, value AS header FROM incident_lines WHERE line_no = 1),
+     l AS (SELECT l.*, coalesce(l.value = h.header, false) AS is_header,
+                  len(string_split(regexp_replace(l.value, '"(?:[^"]|"")*"', '', 'g'), ',')) AS n
+           FROM incident_lines l LEFT JOIN h USING (file_name))
+SELECT file_name, count(*) AS line_count, count(*) FILTER (WHERE is_header) AS header_lines,
+       count(*) FILTER (WHERE NOT is_header) AS data_lines,
+       count(*) FILTER (WHERE NOT is_header AND n < 28) AS short_lines,
+       count(*) FILTER (WHERE NOT is_header AND n > 28) AS long_lines, max(line_no) AS max_line_no
+FROM l GROUP BY 1
+"""

@@ -269,3 +269,64 @@ SELECT area, count(*) AS incident_count, count(*) FILTER (WHERE starts_with(weap
 FROM {ALL_INCIDENTS} WHERE area IS NULL OR area NOT IN (SELECT area FROM stations WHERE area IS NOT NULL)
 GROUP BY 1
 """
+
+_LOCATED_ROWS = f"(SELECT dr_no, area, lat, lon FROM {ALL_INCIDENTS} WHERE {LOCATED})"
+
+ASSIGNED_STATION_DISTANCE_SQL = f"""
+SELECT r.dr_no AS incident_id, r.area AS area_id, s.division, {haversine_sql('r.lat', 'r.lon', 's.y', 's.x')} AS distance_km
+FROM {_LOCATED_ROWS} r JOIN stations s ON r.area = s.area
+"""
+
+INCIDENT_STATION_DISTANCES_SQL = f"""
+SELECT r.dr_no AS incident_id, s.area AS station_area, s.division,
+       {haversine_sql('r.lat', 'r.lon', 's.y', 's.x')} AS distance_km
+FROM {_LOCATED_ROWS} r CROSS JOIN stations s
+"""
+
+NEAREST_STATION_SQL = f"""
+WITH p AS ({INCIDENT_STATION_DISTANCES_SQL}),
+     m AS (SELECT incident_id, min(distance_km) AS md FROM p GROUP BY incident_id)
+SELECT p.* FROM p JOIN m ON p.incident_id IS NOT DISTINCT FROM m.incident_id AND p.distance_km = m.md
+"""
+
+NEAREST_STATION_PER_ROW_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS rid, * FROM {_LOCATED_ROWS}),
+     p AS (SELECT rid, r.dr_no AS incident_id, s.area AS station_area, s.division,
+                  {haversine_sql('r.lat', 'r.lon', 's.y', 's.x')} AS distance_km
+           FROM r CROSS JOIN stations s WHERE s.x IS NOT NULL AND s.y IS NOT NULL),
+     m AS (SELECT rid, min(distance_km) AS md FROM p GROUP BY rid)
+SELECT incident_id, station_area, division, distance_km FROM p JOIN m USING (rid) WHERE p.distance_km = m.md
+"""
+
+DISTANCE_BAND_HISTOGRAM_SQL = f"""
+SELECT s.division, CAST(floor({haversine_sql('r.lat', 'r.lon', 's.y', 's.x')}) AS INTEGER) AS band_km, count(*) AS incident_count
+FROM {_LOCATED_ROWS} r JOIN stations s ON r.area = s.area GROUP BY 1, 2
+"""
+
+NEAREST_VS_ASSIGNED_MISMATCH_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS rid, * FROM {_LOCATED_ROWS}),
+     own AS (SELECT r.rid, r.area, {haversine_sql('r.lat', 'r.lon', 's.y', 's.x')} AS d
+             FROM r JOIN stations s ON r.area = s.area),
+     best AS (SELECT r.rid, min({haversine_sql('r.lat', 'r.lon', 's.y', 's.x')}) AS md FROM r CROSS JOIN stations s GROUP BY r.rid)
+SELECT area, count(*) AS located_count, count(*) FILTER (WHERE d > md) AS mismatch_count,
+       count(*) FILTER (WHERE d > md) / count(*) AS mismatch_share
+FROM own JOIN best USING (rid) GROUP BY area
+"""
+
+STATION_LOAD_COMPARISON_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS rid, * FROM {_LOCATED_ROWS}),
+     p AS (SELECT rid, s.division, {haversine_sql('r.lat', 'r.lon', 's.y', 's.x')} AS d FROM r CROSS JOIN stations s),
+     m AS (SELECT rid, min(d) AS md FROM p GROUP BY rid),
+     nearest AS (SELECT division, count(*) AS n FROM p JOIN m USING (rid) WHERE d = md GROUP BY 1),
+     assigned AS (SELECT s.division, count(*) AS n FROM r JOIN stations s ON r.area = s.area GROUP BY 1)
+SELECT d.division, coalesce(a.n, 0) AS assigned_count, coalesce(n.n, 0) AS nearest_count,
+       coalesce(n.n, 0) - coalesce(a.n, 0) AS difference
+FROM (SELECT DISTINCT division FROM stations) d LEFT JOIN assigned a USING (division) LEFT JOIN nearest n USING (division)
+"""
+
+DISTANCE_BY_STRATEGY_SQL = " UNION ALL ".join(
+    f"SELECT '{strategy}' AS strategy, '{site}' AS site, '{by}' AS grouping, CAST({by} AS VARCHAR) AS group_value, "
+    f"avg_distance_km, incident_count FROM ({_distance_sql(pairs, by)})"
+    for strategy in ("broadcast", "merge", "shuffle_hash", "shuffle_replicate_nl")
+    for site, pairs in (("assigned", _ASSIGNED_PAIRS), ("nearest", _NEAREST_PAIRS))
+    for by in ("year", "division"))
