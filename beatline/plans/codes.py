@@ -280,3 +280,9 @@ WITH r AS (SELECT row_number() OVER () AS rid, mocodes FROM {ALL_INCIDENTS} WHER
 SELECT a.code AS code_a, b.code AS code_b, count(*) AS pair_count
 FROM c a JOIN c b ON a.rid = b.rid AND a.code < b.code GROUP BY 1, 2 HAVING count(*) >= 50
 """
+
+FIREARM_COUNTS_BY_AREA_YEAR_SQL = f"""
+SELECT area, year, count(*) AS incident_count, count(*) FILTER (WHERE starts_with(weapon_used_cd, '1')) AS firearm_count
+FROM (SELECT *, CAST(year({date_sql('date_occ')}) AS INTEGER) AS year FROM {ALL_INCIDENTS})
+WHERE area IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2
+"""

@@ -238,3 +238,18 @@ SELECT file_name, count(*) AS line_count, count(*) FILTER (WHERE is_header) AS h
        count(*) FILTER (WHERE NOT is_header AND n > 28) AS long_lines, max(line_no) AS max_line_no
 FROM l GROUP BY 1
 """
+
+
+def _column_profile_sql() -> str:
+    parts = []
+    for t in ("incidents_2010s", "incidents_2020s"):
+        for c in EXPORT_COLUMNS:
+            numeric = c in ("area", "lat", "lon")
+            empty = "0" if numeric else f"count(*) FILTER (WHERE length(trim({c}, ' ')) = 0)"
+            parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+                         f"count(*) - count({c}) AS null_count, CAST({empty} AS BIGINT) AS empty_count, "
+                         f"count(DISTINCT {c}) AS distinct_count FROM {t}")
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = _column_profile_sql()
