@@ -218,3 +218,19 @@ def test_upsert_is_idempotent(spark, base):
     twice = quality.upsert_by_key(once, newer)
     assert once.count() == twice.count()
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_approx_delay_percentiles_within_rank_error(spark, base):
+    from beatline.functions import parse_date
+    inc = all_incidents(spark, base)
+    pdf = inc.select("area", parse_date("date_occ").alias("o"), parse_date("date_rptd").alias("r")).toPandas()
+    pdf = pdf.dropna(subset=["o", "r"])
+    pdf["delay"] = [(r - o).days for o, r in zip(pdf.o, pdf.r)]
+    for row in calendar.approx_median_report_delay_by_area(inc).collect():
+        g = pdf[pdf.area.isna()] if row.area is None else pdf[pdf.area == row.area]
+        d = sorted(g.delay)
+        n = len(d)
+        assert row.incident_count == n
+        for p, v in ((0.5, row.p50_delay_days), (0.95, row.p95_delay_days)):
+            ranks = [i + 1 for i, x in enumerate(d) if x == v]
+            assert ranks and min(abs(k - math.ceil(p * n)) for k in ranks) <= 0.01 * n + 1
