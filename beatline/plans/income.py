@@ -78,6 +78,20 @@ def descent_by_income(incidents: DataFrame, geocodes: DataFrame, incomes: DataFr
                   .orderBy(F.col("incident_count").desc(), F.col("descent").asc_nulls_last()))
 
 
+def descent_by_income_tiers(incidents: DataFrame, geocodes: DataFrame, incomes: DataFrame,
+                            year: int = REPORT_YEAR, k: int = 3, strategy: str | None = None) -> DataFrame:
+    """Both tiers ('highest', 'lowest') in one pass: the chosen ZIPs carry their tier."""
+    tiers = (income_extremes(incomes, k, True).select("zip", F.lit("highest").alias("tier"))
+             .unionByName(income_extremes(incomes, k, False).select("zip", F.lit("lowest").alias("tier"))))
+    lookup = geocode_zips(geocodes).join(hinted(tiers, strategy), "zip")
+    d = occurred_on()
+    victims = (_victims(incidents)
+               .where((d >= F.lit(f"{year}-01-01").cast("date")) & (d < F.lit(f"{year + 1}-01-01").cast("date"))))
+    joined = _place_counts(victims, "vict_descent").join(hinted(lookup, strategy), ["lat", "lon"])
+    return (joined.groupBy("tier", descent_label("vict_descent").alias("descent"))
+                  .agg(F.sum("n").cast("long").alias("incident_count")))
+
+
 def descent_high_income(incidents, geocodes, incomes, year: int = REPORT_YEAR, k: int = 3, strategy=None):
     return descent_by_income(incidents, geocodes, incomes, year, k, True, strategy)
 

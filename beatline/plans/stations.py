@@ -80,13 +80,9 @@ def distance_summary(rows: DataFrame, by: str, digits: int = 3) -> DataFrame:
                                 F.count("dr_no").alias("incident_count"))
 
 
-def station_distance_report(incidents: DataFrame, stations: DataFrame, site: str = "assigned",
-                            by: str = "year", weapon_prefix: str = "1",
-                            strategy: str | None = None) -> DataFrame:
-    """Firearm incidents and mean distance to the assigned or nearest station, per year or division.
-
-    Years come out ascending; divisions by count descending.
-    """
+def station_distance_pairs(incidents: DataFrame, stations: DataFrame, site: str = "assigned",
+                           weapon_prefix: str = "1", strategy: str | None = None) -> DataFrame:
+    """Firearm rows paired with their assigned or nearest station(s): dr_no, year, division, distance_km."""
     rows = firearm_located(incidents, weapon_prefix).select(
         "dr_no", "area", "lat", "lon", F.year(occurred_on()).alias("year"))
     if site == "assigned":
@@ -95,8 +91,19 @@ def station_distance_report(incidents: DataFrame, stations: DataFrame, site: str
         paired = with_nearest_station(rows, stations, per_key=True, strategy=strategy)
     else:
         raise ValueError(f"site must be 'assigned' or 'nearest', not {site!r}")
+    return paired.select("dr_no", "year", "division", "distance_km")
+
+
+def station_distance_report(incidents: DataFrame, stations: DataFrame, site: str = "assigned",
+                            by: str = "year", weapon_prefix: str = "1",
+                            strategy: str | None = None) -> DataFrame:
+    """Firearm incidents and mean distance to the assigned or nearest station, per year or division.
+
+    Years come out ascending; divisions by count descending.
+    """
     if by not in ("year", "division"):
         raise ValueError(f"by must be 'year' or 'division', not {by!r}")
+    paired = station_distance_pairs(incidents, stations, site, weapon_prefix, strategy)
     out = distance_summary(paired, by)
     if by == "year":
         return out.select("year", "avg_distance_km", "incident_count").orderBy(F.col("year").asc_nulls_first())
@@ -104,6 +111,23 @@ def station_distance_report(incidents: DataFrame, stations: DataFrame, site: str
                .orderBy(F.col("incident_count").desc(), F.col("division")))
 
 
+def distance_summary_by_year_and_division(paired: DataFrame, digits: int = 3) -> DataFrame:
+    """Both groupings of one pairing in a single aggregation (grouping sets).
+
+    Output: grouping ('year' or 'division'), group_value (year as text or the
+    division), avg_distance_km, incident_count.
+    """
+    out = paired.groupingSets([["year"], ["division"]], "year", "division").agg(
+        F.round(F.avg("distance_km"), digits).alias("avg_distance_km"),
+        F.count("dr_no").alias("incident_count"),
+        F.grouping("division").alias("__by_year"))
+    by_year = F.col("__by_year") == 1
+    return out.select(
+        F.when(by_year, F.lit("year")).otherwise(F.lit("division")).alias("grouping"),
+        F.when(by_year, F.col("year").cast("string")).otherwise(F.col("division")).alias("group_value"),
+        "avg_distance_km", "incident_count")
+
+
 def distance_band_histogram(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     rows = with_assigned_station(located(incidents).select("area", "lat", "lon"), stations)
     return (rows.groupBy("division", F.floor("distance_km").cast("int").alias("band_km"))

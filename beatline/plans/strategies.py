@@ -17,33 +17,32 @@ from pyspark.sql import functions as F
 
 from beatline.operators import JOIN_STRATEGIES
 from beatline.plans._inputs import all_incidents, older_incidents, table
-from beatline.plans.income import descent_by_income
-from beatline.plans.stations import station_distance_report
+from beatline.plans.income import descent_by_income_tiers
+from beatline.plans.stations import distance_summary_by_year_and_division, station_distance_pairs
 
-TIERS = (("highest", True), ("lowest", False))
 SITES = ("assigned", "nearest")
-GROUPINGS = ("year", "division")
 
 
 def descent_by_strategy(incidents: DataFrame, geocodes: DataFrame, incomes: DataFrame,
                         strategies=JOIN_STRATEGIES, year: int = 2015, k: int = 3) -> DataFrame:
+    """Both income tiers under each strategy; per strategy one pass serves both tiers."""
     parts = [
-        descent_by_income(incidents, geocodes, incomes, year, k, highest, strategy)
-        .select(F.lit(strategy).alias("strategy"), F.lit(tier).alias("tier"), "descent", "incident_count")
-        for strategy in strategies for tier, highest in TIERS
+        descent_by_income_tiers(incidents, geocodes, incomes, year, k, strategy)
+        .select(F.lit(strategy).alias("strategy"), "tier", "descent", "incident_count")
+        for strategy in strategies
     ]
     return _union(parts)
 
 
 def distance_by_strategy(incidents: DataFrame, stations: DataFrame, strategies=JOIN_STRATEGIES) -> DataFrame:
+    """The four station reports under each strategy; each pairing is aggregated both ways at once."""
     parts = []
     for strategy in strategies:
         for site in SITES:
-            for by in GROUPINGS:
-                rep = station_distance_report(incidents, stations, site=site, by=by, strategy=strategy)
-                parts.append(rep.select(
-                    F.lit(strategy).alias("strategy"), F.lit(site).alias("site"), F.lit(by).alias("grouping"),
-                    F.col(by).cast("string").alias("group_value"), "avg_distance_km", "incident_count"))
+            paired = station_distance_pairs(incidents, stations, site=site, strategy=strategy)
+            parts.append(distance_summary_by_year_and_division(paired).select(
+                F.lit(strategy).alias("strategy"), F.lit(site).alias("site"), "grouping", "group_value",
+                "avg_distance_km", "incident_count"))
     return _union(parts)
 
 
