@@ -17,20 +17,21 @@ ARREST_STATUSES = ("AA", "JA")
 
 def _mocode_list(c="mocodes"):
     """Codes of a row: split on runs of spaces, empty pieces dropped; NULL gives none."""
-    return F.filter(F.split(F.coalesce(F.col(c), F.lit("")), " +"), lambda x: x != "")
+    return F.array_remove(F.split(F.coalesce(F.col(c), F.lit("")), " +"), "")
 
 
 def mocode_frequencies(incidents: DataFrame) -> DataFrame:
     """Occurrences of each code and rows containing it.
 
-    Each row contributes one (code, occurrences in the row) entry per distinct
-    code, computed inside the row, so no row identity is needed.
+    Each code occurrence is one exploded entry; it also counts for the row
+    when it is the code's first position in that row, so no row identity is
+    needed and repeated codes within a row count once for incident_count.
     """
     rows = incidents.select(_mocode_list().alias("c"))
-    per_row = rows.select(F.explode(F.transform(F.array_distinct("c"), lambda x: F.struct(
-        x.alias("mocode"), F.size(F.filter("c", lambda y: y == x)).alias("k")))).alias("e"))
-    return per_row.groupBy("e.mocode").agg(F.sum("e.k").cast("long").alias("code_count"),
-                                           F.count(F.lit(1)).alias("incident_count"))
+    entries = rows.select("c", F.posexplode("c").alias("pos", "mocode"))
+    first = F.array_position("c", F.col("mocode")) == F.col("pos") + 1
+    return entries.groupBy("mocode").agg(F.count(F.lit(1)).alias("code_count"),
+                                         F.count_if(first).alias("incident_count"))
 
 
 def mocode_pairs(incidents: DataFrame, min_rows: int = 50) -> DataFrame:
