@@ -14,17 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _centre_array(centres: list[tuple[int, float, float]]):
-    return F.array(*[F.struct(F.lit(lbl).alias("label"), F.lit(y).cast("double").alias("y"),
-                              F.lit(x).cast("double").alias("x")) for lbl, y, x in centres])
-
-
 def _assign(points: DataFrame, centres: list[tuple[int, float, float]]) -> DataFrame:
-    arr = _centre_array(centres)
-    best = F.array_min(F.transform(arr, lambda c: F.struct(
-        (F.pow(F.col("py") - c["y"], 2) + F.pow(F.col("px") - c["x"], 2)).alias("d"),
-        c["label"].alias("label"))))
-    return points.withColumn("label", best["label"])
+    """Label of the nearest centre per point; ties go to the lower label.
+
+    The centres of a round are literals, so the choice is one ``array_min``
+    over (squared distance, label) structs, compiled with the rest of the stage.
+    """
+    py, px = F.col("py"), F.col("px")
+    candidates = [F.struct((F.pow(py - F.lit(cy), 2) + F.pow(px - F.lit(cx), 2)).alias("d"), F.lit(lbl).alias("label"))
+                  for lbl, cy, cx in centres]
+    return points.withColumn("label", F.array_min(F.array(*candidates))["label"])
 
 
 def kmeans_fixed_rounds(points: DataFrame, start: list[tuple[int, float, float]], rounds: int,

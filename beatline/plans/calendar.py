@@ -33,11 +33,14 @@ def top_months_sql(spark: SparkSession, older: DataFrame, newer: DataFrame, k: i
     older.select("dr_no", "date_occ").createOrReplaceTempView("beatline_older_export")
     newer.select("dr_no", "date_occ").createOrReplaceTempView("beatline_newer_export")
     script = resources.files("beatline.plans").joinpath("top_months.sql").read_text()
-    statements = [s.strip() for s in script.split(";") if s.strip()]
-    body = lambda s: "\n".join(line for line in s.splitlines() if not line.startswith("--"))
+    statements = [_without_comments(s) for s in script.split(";") if s.strip()]
     for stmt in statements[:-1]:
-        spark.sql(body(stmt))
-    return spark.sql(body(statements[-1]), args={"k": k})
+        spark.sql(stmt)
+    return spark.sql(statements[-1], args={"k": k})
+
+
+def _without_comments(statement: str) -> str:
+    return "\n".join(line for line in statement.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
 def area_month_counts(incidents: DataFrame) -> DataFrame:

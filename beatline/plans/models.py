@@ -20,7 +20,9 @@ def arrest_features(incidents: DataFrame) -> DataFrame:
     """Model inputs per incident row: crime code, premise, area, hour, weapon and the label."""
     t = parse_int("time_occ")
     hour = F.when((t >= 0) & (t <= 2359) & (t % 100 < 60), (t / 100).cast("int"))
-    text = lambda c: F.coalesce(c.cast("string"), F.lit("(none)"))
+    def text(c):
+        return F.coalesce(c.cast("string"), F.lit("(none)"))
+
     return incidents.select(
         F.col("dr_no").alias("incident_id"),
         text(F.col("crm_cd")).alias("crime_code"),
