@@ -31,6 +31,11 @@ TABLE_SCHEMAS = {
     "incident_lines": LINE_SCHEMA,
 }
 
+# CSV exports: header line, quoted fields with doubled quotes, text kept exactly
+# (no trimming), short lines padded with NULLs.
+CSV_READ_OPTIONS = {"header": True, "mode": "PERMISSIVE", "quote": '"', "escape": '"',
+                    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 OLDER_EXPORT = "incidents_2010s"
 NEWER_EXPORT = "incidents_2020s"
 
@@ -75,10 +80,12 @@ def read_export_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     Fields are bound by position; a quoted field may hold commas and doubled
     quotes; empty fields are NULL; unparsable numbers are NULL.
     """
-    text = (spark.read.schema(EXPORT_TEXT_DDL)
-            .option("header", True).option("mode", "PERMISSIVE")
-            .option("quote", '"').option("escape", '"')
-            .csv(paths))
+    text = (spark.read.schema(EXPORT_TEXT_DDL).options(**CSV_READ_OPTIONS).csv(paths))
+    return type_export_text(text)
+
+
+def type_export_text(text: DataFrame) -> DataFrame:
+    """28 text fields into the export layout: integers and doubles parsed, empty text NULL."""
     return text.select(*[
         (parse_int(c).alias(c) if EXPORT_SCHEMA[c].dataType.typeName() == "integer"
          else F.col(c).try_cast("double").alias(c) if EXPORT_SCHEMA[c].dataType.typeName() == "double"

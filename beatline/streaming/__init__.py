@@ -2,6 +2,7 @@
 
 from beatline.streaming.jobs import (
     day_parts_counts_stream,
+    export_csv_stream,
     export_stream,
     firearm_counts_stream,
     ingest_stream,
@@ -11,6 +12,7 @@ from beatline.streaming.jobs import (
 
 __all__ = [
     "day_parts_counts_stream",
+    "export_csv_stream",
     "export_stream",
     "firearm_counts_stream",
     "ingest_stream",

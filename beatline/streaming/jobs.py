@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beatline.functions import is_firearm, parse_date, parse_int, part_of_day
-from beatline.sources.layouts import EXPORT_SCHEMA, LINE_SCHEMA
+from beatline.sources.layouts import EXPORT_SCHEMA, EXPORT_TEXT_DDL, LINE_SCHEMA
 from beatline.sources.lines import parse_lines
-from beatline.sources.readers import typed_incidents
+from beatline.sources.readers import CSV_READ_OPTIONS, type_export_text, typed_incidents
 
 STREET = "STREET"
 
@@ -40,6 +40,14 @@ def export_stream(spark: SparkSession, folder: str, file_glob: str | None = None
     return _file_stream(spark, EXPORT_SCHEMA, folder, file_glob, max_files_per_trigger)
 
 
+def export_csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """CSV export files (with a header line) arriving in ``folder``, typed into the export layout."""
+    reader = spark.readStream.schema(EXPORT_TEXT_DDL).options(**CSV_READ_OPTIONS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return type_export_text(reader.csv(folder))
+
+
 def lines_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Export text lines (line_id, file_name, line_no, value) arriving as Parquet files in ``folder``."""

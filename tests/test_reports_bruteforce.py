@@ -234,3 +234,21 @@ def test_approx_delay_percentiles_within_rank_error(spark, base):
         for p, v in ((0.5, row.p50_delay_days), (0.95, row.p95_delay_days)):
             ranks = [i + 1 for i, x in enumerate(d) if x == v]
             assert ranks and min(abs(k - math.ceil(p * n)) for k in ranks) <= 0.01 * n + 1
+
+
+def test_forecast_trend_matches_least_squares(spark):
+    import numpy as np
+    from beatline.sources.layouts import EXPORT_SCHEMA
+    # Made-up monthly series for one area: 10 + 2 per month, no seasonal effect beyond noise-free data.
+    rows = []
+    for m in range(24):
+        for _ in range(10 + 2 * m):
+            r = dict.fromkeys(EXPORT_SCHEMA.names)
+            r.update(dr_no="x", area=5, date_occ=f"{m % 12 + 1:02d}/15/{2018 + m // 12} 12:00:00 AM")
+            rows.append(tuple(r[n] for n in EXPORT_SCHEMA.names))
+    fc = models.forecast_monthly_counts(spark.createDataFrame(rows, EXPORT_SCHEMA), horizon=2).orderBy("year", "month").collect()
+    x = np.arange(24)
+    slope, intercept = np.polyfit(x, 10 + 2 * x, 1)
+    assert [(r.year, r.month) for r in fc] == [(2020, 1), (2020, 2)]
+    for r, m in zip(fc, (24, 25)):
+        assert r.forecast_count == pytest.approx(intercept + slope * m, abs=1e-6)

@@ -58,3 +58,46 @@ def test_stream_day_parts_equal_batch(spark, data_root, scratch_dir):
     got = sorted(map(tuple, spark.read.parquet(table).collect()))
     expected = sorted(map(tuple, day_parts_from_lines(lines).collect()))
     assert got == expected
+
+
+def test_csv_round_trip_and_csv_stream(spark, data_root, scratch_dir):
+    from beatline.sources.readers import read_export_csv
+    from beatline.streaming import export_csv_stream
+    src = spark.read.parquet(f"{data_root}/odd/incidents_2020s.parquet")
+    folder = os.path.join(scratch_dir, "csv")
+    (src.write.option("header", True).option("quote", '"').option("escape", '"')
+        .option("nullValue", "").option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder))
+    back = read_export_csv(spark, folder)
+    # Empty texts come back NULL by design; compare with that normalisation.
+    expected = src.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if t == "string" else F.col(c)
+                            for c, t in src.dtypes])
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+    table, ck = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ck")
+    ingest_stream(export_csv_stream(spark, folder), table, ck).awaitTermination()
+    assert spark.read.parquet(table).count() == src.count()
+
+
+def test_watermark_drops_rows_for_closed_months(spark, scratch_dir):
+    from beatline.sources.layouts import EXPORT_SCHEMA
+    from beatline.streaming import monthly_counts_stream
+
+    def batch(dates):
+        # Made-up incident rows: only the occurrence date matters here.
+        rows = []
+        for d in dates:
+            r = dict.fromkeys(EXPORT_SCHEMA.names)
+            r.update(dr_no="1", date_occ=d)
+            rows.append(tuple(r[n] for n in EXPORT_SCHEMA.names))
+        return spark.createDataFrame(rows, EXPORT_SCHEMA)
+
+    inbox, table, ck = (os.path.join(scratch_dir, n) for n in ("inbox", "table", "ck"))
+    batch(["01/10/2019 12:00:00 AM"] * 3 + ["02/10/2019 12:00:00 AM"] * 2).coalesce(1).write.parquet(inbox)
+    monthly_counts_stream(export_stream(spark, inbox), table, ck, lateness="31 days").awaitTermination()
+    # June arrives, so January and February close; a late January row is then dropped.
+    batch(["06/01/2019 12:00:00 AM"]).coalesce(1).write.mode("append").parquet(inbox)
+    monthly_counts_stream(export_stream(spark, inbox), table, ck, lateness="31 days").awaitTermination()
+    batch(["01/20/2019 12:00:00 AM"]).coalesce(1).write.mode("append").parquet(inbox)
+    monthly_counts_stream(export_stream(spark, inbox), table, ck, lateness="31 days").awaitTermination()
+    got = {(r.year, r.month): r.incident_count for r in spark.read.parquet(table).collect()}
+    assert got == {(2019, 1): 3, (2019, 2): 2}
