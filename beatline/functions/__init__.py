@@ -4,6 +4,7 @@ from beatline.functions.geo import haversine_km, is_located
 from beatline.functions.labels import (
     DESCENT_LABELS,
     age_band,
+    at_premise,
     descent_label,
     is_firearm,
     is_known_descent,
@@ -11,6 +12,7 @@ from beatline.functions.labels import (
     weapon_category,
 )
 from beatline.functions.parsing import (
+    in_year,
     parse_date,
     parse_int,
     parse_money,
@@ -20,8 +22,10 @@ from beatline.functions.parsing import (
 __all__ = [
     "DESCENT_LABELS",
     "age_band",
+    "at_premise",
     "descent_label",
     "haversine_km",
+    "in_year",
     "is_firearm",
     "is_known_descent",
     "is_located",

@@ -64,6 +64,11 @@ def part_of_day(t) -> Column:
     return expr.otherwise(F.lit(DEFAULT_DAY_PART))
 
 
+def at_premise(premise, value: str = "STREET") -> Column:
+    """Exact, case- and space-sensitive premise match."""
+    return as_col(premise) == value
+
+
 def is_firearm(weapon_code, prefix: str = "1") -> Column:
     """Firearm test on the weapon code text: a text prefix, not a numeric range."""
     return as_col(weapon_code).startswith(prefix)

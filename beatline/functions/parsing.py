@@ -54,3 +54,9 @@ def parse_money(c) -> Column:
 def zip5(c) -> Column:
     """First five characters of a ZIP field, no trimming or validation."""
     return F.substring(as_col(c), 1, 5)
+
+
+def in_year(date, year: int) -> Column:
+    """A half-open calendar-year range on a DATE column (sargable, unlike year(d) = y)."""
+    d = as_col(date)
+    return (d >= F.lit(f"{year:04d}-01-01").cast("date")) & (d < F.lit(f"{year + 1:04d}-01-01").cast("date"))

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatline.operators.joins import hinted
+
 
 def top_k_per_group(df: DataFrame, group: Sequence[str | Column], order: Sequence[Column],
                     k: int, rank_col: str = "rank") -> DataFrame:
@@ -39,3 +41,13 @@ def bottom_k(df: DataFrame, by: str, k: int, tiebreak: Sequence[Column] = (),
     if drop_nulls:
         df = df.where(F.col(by).isNotNull())
     return top_k(df, [F.col(by).asc_nulls_first(), *tiebreak], k, rank_col)
+
+
+def join_ranked(facts: DataFrame, dim: DataFrame, on: str | Sequence[str], order: Sequence[Column], k: int,
+                strategy: str | None = None) -> DataFrame:
+    """Facts whose key is among the first k dimension rows in ``order`` (an inner join).
+
+    The k rows are chosen before the join, so a chosen key without facts still
+    takes a slot and a key on two chosen rows matches twice.
+    """
+    return facts.join(hinted(top_k(dim, order, k), strategy), on)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatline.functions import parse_int, part_of_day
+from beatline.functions import at_premise, parse_int, part_of_day
 from beatline.functions.labels import DAY_PARTS, DEFAULT_DAY_PART
 from beatline.plans._duckdb import ALL_INCIDENTS, date_sql, int_sql, part_sql
 from beatline.plans._inputs import all_incidents, occurred_on, table, time_hhmm
@@ -18,7 +18,7 @@ PART_NAMES = tuple(name for name, _, _ in DAY_PARTS) + (DEFAULT_DAY_PART,)
 def count_day_parts(rows: DataFrame, premise_col: str, time_col: str, premise: str = STREET) -> DataFrame:
     """Rows at exactly ``premise`` per part of day, busiest first; rows without a time are left out."""
     t = parse_int(time_col)
-    return (rows.where(F.col(premise_col) == premise)
+    return (rows.where(at_premise(premise_col, premise))
                 .select(part_of_day(t).alias("part_of_day"))
                 .where(F.col("part_of_day").isNotNull())
                 .groupBy("part_of_day").agg(F.count(F.lit(1)).alias("incident_count"))

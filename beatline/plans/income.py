@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatline.functions import descent_label, is_firearm, is_known_descent, parse_money, zip5
+from beatline.functions import descent_label, in_year, is_firearm, is_known_descent, parse_money, zip5
 from beatline.operators import hinted, top_k
 from beatline.plans._duckdb import ALL_INCIDENTS, DESCENT_SQL, date_sql, money_sql
 from beatline.plans._inputs import all_incidents, occurred_on, older_incidents, table
@@ -68,9 +68,7 @@ def descent_by_income(incidents: DataFrame, geocodes: DataFrame, incomes: DataFr
     """
     zips = income_extremes(incomes, k, highest).select("zip")
     lookup = geocode_zips(geocodes).join(hinted(zips, strategy), "zip")
-    d = occurred_on()
-    victims = (_victims(incidents)
-               .where((d >= F.lit(f"{year}-01-01").cast("date")) & (d < F.lit(f"{year + 1}-01-01").cast("date"))))
+    victims = _victims(incidents).where(in_year(occurred_on(), year))
     places = _place_counts(victims, "vict_descent")
     joined = places.join(hinted(lookup, strategy), ["lat", "lon"])
     return (joined.groupBy(descent_label("vict_descent").alias("descent"))
@@ -84,9 +82,7 @@ def descent_by_income_tiers(incidents: DataFrame, geocodes: DataFrame, incomes:
     tiers = (income_extremes(incomes, k, True).select("zip", F.lit("highest").alias("tier"))
              .unionByName(income_extremes(incomes, k, False).select("zip", F.lit("lowest").alias("tier"))))
     lookup = geocode_zips(geocodes).join(hinted(tiers, strategy), "zip")
-    d = occurred_on()
-    victims = (_victims(incidents)
-               .where((d >= F.lit(f"{year}-01-01").cast("date")) & (d < F.lit(f"{year + 1}-01-01").cast("date"))))
+    victims = _victims(incidents).where(in_year(occurred_on(), year))
     joined = _place_counts(victims, "vict_descent").join(hinted(lookup, strategy), ["lat", "lon"])
     return (joined.groupBy("tier", descent_label("vict_descent").alias("descent"))
                   .agg(F.sum("n").cast("long").alias("incident_count")))

@@ -3,6 +3,8 @@
 from beatline.sources.layouts import EXPORT_COLUMNS, EXPORT_SCHEMA, TYPED_COLUMNS
 from beatline.sources.lines import count_fields, drop_header_lines, header_texts, parse_lines
 from beatline.sources.readers import (
+    read_csv_header,
+    read_csv_prefix,
     read_export_csv,
     read_exports,
     read_lines,
@@ -20,6 +22,8 @@ __all__ = [
     "drop_header_lines",
     "header_texts",
     "parse_lines",
+    "read_csv_header",
+    "read_csv_prefix",
     "read_export_csv",
     "read_exports",
     "read_lines",

@@ -84,6 +84,20 @@ def read_export_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     return type_export_text(text)
 
 
+def read_csv_header(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """CSV files with columns named from the header line, every field as text."""
+    return spark.read.options(**CSV_READ_OPTIONS).csv(paths)
+
+
+def read_csv_prefix(spark: SparkSession, paths: str | Sequence[str], count: int) -> DataFrame:
+    """Only the first ``count`` fields of each export line (text), bound by position.
+
+    Lines with more fields are cut; the header line is skipped.
+    """
+    ddl = ", ".join(f"{n} string" for n in EXPORT_COLUMNS[:count])
+    return spark.read.schema(ddl).options(**CSV_READ_OPTIONS).csv(paths)
+
+
 def type_export_text(text: DataFrame) -> DataFrame:
     """28 text fields into the export layout: integers and doubles parsed, empty text NULL."""
     return text.select(*[

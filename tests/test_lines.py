@@ -33,3 +33,19 @@ def test_field_count_matches_python_csv(spark):
     got = [r[0] for r in lines_df(spark, values).select(count_fields(F.col("value"))).orderBy("line_id").collect()]
     expected = [len(next(csv.reader(io.StringIO(v)))) if v else 1 for v in values]
     assert got == expected
+
+
+def test_csv_readers_by_header_and_prefix(spark, scratch_dir):
+    import os
+    from beatline.sources import read_csv_header, read_csv_prefix
+    folder = os.path.join(scratch_dir, "export")
+    os.makedirs(folder)
+    # A made-up two-line export with a quoted comma in the premise field.
+    fields = [f"v{i}" for i in range(28)]
+    fields[15] = '"SHOP, RETAIL"'
+    with open(os.path.join(folder, "part.csv"), "w") as fh:
+        fh.write(HEADER + "\n" + ",".join(fields) + "\n")
+    by_name = read_csv_header(spark, folder).collect()[0]
+    assert by_name["premis_desc"] == "SHOP, RETAIL" and by_name["lon"] == "v27"
+    prefix = read_csv_prefix(spark, folder, 4)
+    assert prefix.columns == list(EXPORT_COLUMNS[:4]) and prefix.collect()[0]["time_occ"] == "v3"

@@ -23,3 +23,19 @@ def test_top_months_counts_rows_and_null_dates(spark):
     df = spark.createDataFrame(rows, "dr_no string, date_occ string")
     got = {(r.year, r.month): (r.incident_count, r.rank) for r in top_months(df).collect()}
     assert got == {(2015, 1): (3, 1), (2015, 2): (1, 2), (None, None): (1, 1)}
+
+
+def test_join_ranked_keeps_empty_slots_and_repeated_keys(spark):
+    from beatline.operators import join_ranked
+    dim = spark.createDataFrame([("90001", 900), ("90002", 800), ("90002", 700), ("90003", 100)], "zip string, income int")
+    facts = spark.createDataFrame([("90002", "a"), ("90003", "b")], "zip string, v string")
+    got = sorted(r.v for r in join_ranked(facts, dim, "zip", [F.col("income").desc()], 3).collect())
+    # 90001 takes a slot without facts; 90002 is chosen twice, so its fact matches twice.
+    assert got == ["a", "a"]
+
+
+def test_count_by_counts_rows_or_non_null_values(spark):
+    from beatline.operators import count_by
+    df = spark.createDataFrame([("x", "1"), ("x", None), (None, "3")], "k string, id string")
+    assert sorted(map(tuple, count_by(df, "k").collect()), key=str) == sorted([("x", 2), (None, 1)], key=str)
+    assert sorted(map(tuple, count_by(df, "k", of="id").collect()), key=str) == sorted([("x", 1), (None, 1)], key=str)
