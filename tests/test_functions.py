@@ -74,3 +74,17 @@ def test_is_located(spark):
     df = spark.createDataFrame([(0.0, 0.0), (0.0, -118.0), (34.0, 0.0), (None, -118.0), (34.0, -118.0)],
                                "lat double, lon double")
     assert [r[0] for r in df.select(is_located()).collect()] == [False, False, False, False, True]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_parsers_do_not_depend_on_ansi_mode(spark, ansi):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        assert one_col(spark, ["02/30/2015 12:00:00 AM", "12/31/2015 11:59:59 PM", "x"], parse_date) == [
+            None, datetime.date(2015, 12, 31), None]
+        assert one_col(spark, ["12.5", "99999999999", " 7 ", "abc"], parse_int) == [None, None, 7, None]
+        assert one_col(spark, ["$41,250", "n/a", "$9,999,999,999"], parse_money) == [41250, None, None]
+        assert one_col(spark, ["Q", "H"], descent_label) == [None, "Hispanic/Latin/Mexican"]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
