@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from beatline.operators.kmeans import kmeans_fixed_rounds
 from beatline.operators.sizing import DIMENSION_ROW_LIMIT, require_bounded

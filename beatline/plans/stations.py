@@ -145,12 +145,6 @@ def approx_distance_percentiles_by_division(incidents: DataFrame, stations: Data
                         F.col("__q")[1].alias("p90_km")))
 
 
-def _per_row_nearest_flags(incidents: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per located row: its area and, per nearest station, one row (ties give several)."""
-    rows = located(incidents).select("area", "lat", "lon")
-    return with_nearest_station(rows, stations, per_key=False)
-
-
 def nearest_vs_assigned_mismatch(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Per handling area: located rows whose own station is not among their nearest.
 

@@ -2,7 +2,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from beatline.operators import JOIN_STRATEGIES, hinted
 from beatline.plans.stations import nearest_station, station_distance_report, with_nearest_station

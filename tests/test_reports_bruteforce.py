@@ -7,7 +7,6 @@ import math
 import os
 from collections import Counter, defaultdict
 
-import pandas as pd
 import pytest
 
 from beatline.plans import calendar, codes, dayparts, hotspots, ingest, models, places, quality, stations
