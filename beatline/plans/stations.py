@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatline.functions import haversine_km, is_firearm, is_located
-from beatline.operators import bounded_broadcast, hinted, nearest_sites
+from beatline.operators import bounded_broadcast, hinted, nearest_per_place, nearest_sites
 from beatline.plans._duckdb import ALL_INCIDENTS, LOCATED, date_sql, haversine_sql
 from beatline.plans._inputs import all_incidents, occurred_on, table
 
@@ -184,6 +184,24 @@ def station_load_comparison(incidents: DataFrame, stations: DataFrame) -> DataFr
     return out.withColumn("difference", F.col("nearest_count") - F.col("assigned_count"))
 
 
+def station_reassignment_gain(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per handling area: mean distance to the assigned and to the nearest station, and km saved.
+
+    The nearest distance depends only on the place, so it is computed once per
+    distinct place and joined back to the rows on exact coordinates.
+    """
+    rows = with_assigned_station(located(incidents).select("area", "lat", "lon"), stations)
+    places = rows.select("lat", "lon").distinct()
+    nearest = (nearest_per_place(places, stations, site_lat="y", site_lon="x", site_cols={})
+               .groupBy("lat", "lon").agg(F.min("distance_km").alias("nearest_km")))
+    joined = rows.join(nearest, ["lat", "lon"])
+    return joined.groupBy("area").agg(
+        F.count(F.lit(1)).alias("located_count"),
+        F.avg("distance_km").alias("mean_assigned_km"),
+        F.avg("nearest_km").alias("mean_nearest_km"),
+        F.sum(F.col("distance_km") - F.col("nearest_km")).alias("km_saved"))
+
+
 def areas_without_station(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Rows whose area is NULL or has no station, per area value."""
     areas = stations.select(F.col("area").alias("station_area")).distinct()
@@ -247,6 +265,10 @@ def station_load_comparison_job(spark, base_dir):
     return station_load_comparison(*_inputs(spark, base_dir))
 
 
+def station_reassignment_gain_job(spark, base_dir):
+    return station_reassignment_gain(*_inputs(spark, base_dir))
+
+
 def areas_without_station_job(spark, base_dir):
     return areas_without_station(*_inputs(spark, base_dir))
 
@@ -348,3 +370,12 @@ DISTANCE_BY_STRATEGY_SQL = " UNION ALL ".join(
     for strategy in ("broadcast", "merge", "shuffle_hash", "shuffle_replicate_nl")
     for site, pairs in (("assigned", _ASSIGNED_PAIRS), ("nearest", _NEAREST_PAIRS))
     for by in ("year", "division"))
+
+STATION_REASSIGNMENT_GAIN_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS rid, * FROM {_LOCATED_ROWS}),
+     own AS (SELECT r.rid, r.area, {haversine_sql('r.lat', 'r.lon', 's.y', 's.x')} AS d FROM r JOIN stations s ON r.area = s.area),
+     best AS (SELECT r.rid, min({haversine_sql('r.lat', 'r.lon', 's.y', 's.x')}) AS md
+              FROM r CROSS JOIN stations s WHERE s.x IS NOT NULL AND s.y IS NOT NULL GROUP BY r.rid)
+SELECT area, count(*) AS located_count, avg(d) AS mean_assigned_km, avg(md) AS mean_nearest_km, sum(d - md) AS km_saved
+FROM own JOIN best USING (rid) GROUP BY area
+"""
