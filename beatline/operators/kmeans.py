@@ -28,15 +28,17 @@ def _assign(points: DataFrame, centres: list[tuple[int, float, float]]) -> DataF
 
 def kmeans_fixed_rounds(points: DataFrame, start: list[tuple[int, float, float]], rounds: int,
                         y: str = "lat", x: str = "lon") -> tuple[list[tuple[int, float, float]], DataFrame]:
-    """Run exactly ``rounds`` rounds from ``start`` (label, y, x) centres.
+    """Run exactly ``rounds`` rounds (assign, then move) from ``start`` (label, y, x) centres.
 
-    Returns the final centres and a DataFrame (label, member_count) of the last
-    assignment. A centre without points keeps its position.
+    Returns the final centres and a DataFrame (cluster, center_lat, center_lon,
+    member_count), where member_count is the number of points assigned in the
+    last round. A centre without points keeps its position.
     """
     weighted = (points.groupBy(F.col(y).alias("py"), F.col(x).alias("px"))
                       .agg(F.count(F.lit(1)).alias("w"))
                       .persist(StorageLevel.MEMORY_AND_DISK))
     centres = sorted(start)
+    counts: dict[int, int] = {}
     try:
         for _ in range(rounds):
             sums = (_assign(weighted, centres).groupBy("label")
@@ -45,14 +47,11 @@ def kmeans_fixed_rounds(points: DataFrame, start: list[tuple[int, float, float]]
                          F.sum("w").alias("n"))
                     .collect())
             moved = {r["label"]: (r["sy"] / r["n"], r["sx"] / r["n"]) for r in sums}
+            counts = {r["label"]: int(r["n"]) for r in sums}
             centres = [(lbl, *moved.get(lbl, (cy, cx))) for lbl, cy, cx in centres]
-        members = (_assign(weighted, centres).groupBy("label")
-                   .agg(F.sum("w").cast("long").alias("member_count")).collect())
     finally:
         weighted.unpersist()
-    spark = points.sparkSession
-    counts = {r["label"]: r["member_count"] for r in members}
-    result = spark.createDataFrame(
+    result = points.sparkSession.createDataFrame(
         [(lbl, cy, cx, counts.get(lbl, 0)) for lbl, cy, cx in centres],
         "cluster int, center_lat double, center_lon double, member_count bigint")
     return centres, result

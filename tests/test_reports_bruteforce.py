@@ -140,10 +140,8 @@ def test_kmeans_matches_plain_lloyd(spark, base):
     got = {r.cluster: r for r in hotspots.kmeans_firearm_hotspots(inc, st, rounds=5).collect()}
     pts = [(r.lat, r.lon) for r in stations.firearm_located(inc).select("lat", "lon").collect()]
     centres = sorted((r.area, r.y, r.x) for r in st.collect())
-    for _ in range(6):
+    for _ in range(5):
         assign = [min(centres, key=lambda c: ((p[0] - c[1]) ** 2 + (p[1] - c[2]) ** 2, c[0]))[0] for p in pts]
-        if _ == 5:
-            break
         new = []
         for lbl, cy, cx in centres:
             mine = [p for p, a in zip(pts, assign) if a == lbl]
