@@ -101,3 +101,19 @@ def test_watermark_drops_rows_for_closed_months(spark, scratch_dir):
     monthly_counts_stream(export_stream(spark, inbox), table, ck, lateness="31 days").awaitTermination()
     got = {(r.year, r.month): r.incident_count for r in spark.read.parquet(table).collect()}
     assert got == {(2019, 1): 3, (2019, 2): 2}
+
+
+def test_stream_day_parts_restart_counts_each_line_once(spark, data_root, scratch_dir):
+    lines = spark.read.parquet(f"{data_root}/odd/incident_lines.parquet")
+    inbox, table, ck = (os.path.join(scratch_dir, n) for n in ("inbox", "table", "ck"))
+    arrivals = _split_into_files(lines, inbox, 3)
+    headers = lines.where(F.col("line_no") == 1).select("value").distinct()
+    arrivals[0]()
+    day_parts_counts_stream(lines_stream(spark, inbox), headers, table, ck).awaitTermination()
+    arrivals[1]()
+    arrivals[2]()
+    day_parts_counts_stream(lines_stream(spark, inbox), headers, table, ck).awaitTermination()
+    day_parts_counts_stream(lines_stream(spark, inbox), headers, table, ck).awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(table).collect()))
+    expected = sorted(map(tuple, day_parts_from_lines(lines).collect()))
+    assert got == expected
