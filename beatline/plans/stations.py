@@ -1,9 +1,10 @@
 """Station reports: distance to the handling station and to the nearest station.
 
-Stations are a fixed-size dimension (one per area). The assigned-station join
-broadcasts them after a row-count check; nearest-station search gathers them
-into one broadcast array (``beatline.operators.nearest``), so incidents are
-never paired with stations through a shuffle.
+Stations are a fixed-size dimension (one per area), broadcast after a
+row-count check. The assigned-station join is a broadcast hash join on area.
+Nearest-station search (``beatline.operators.nearest``) pairs distinct places,
+not rows, with the stations and joins the rows back on exact coordinates, so
+incident rows are never multiplied by the station count.
 """
 
 from __future__ import annotations
