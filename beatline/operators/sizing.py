@@ -1,4 +1,4 @@
-"""Size checks for tables that are broadcast or gathered into one row.
+"""Size checks for tables that are broadcast, read to the driver or ranked in one window.
 
 A dimension is only broadcast after its row count has been measured against a
 limit, so a table that grows with the data is never shipped to every task.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default bound for dimension tables gathered into one row or broadcast.
+# Default bound for dimension tables that are broadcast, read to the driver or ranked whole.
 DIMENSION_ROW_LIMIT = 100_000
 
 
@@ -20,7 +20,7 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
 
 def require_bounded(df: DataFrame, limit: int, what: str) -> DataFrame:
     if not row_count_at_most(df, limit):
-        raise ValueError(f"{what} has more than {limit} rows; refusing to gather it")
+        raise ValueError(f"{what} has more than {limit} rows; too large to handle as a dimension table")
     return df
 
 
