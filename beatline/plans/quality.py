@@ -113,12 +113,17 @@ def split_valid(incidents: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_quarantine(tables: dict[str, DataFrame], clean_path: str, quarantine_path: str) -> None:
-    """Write passing rows to the clean table and failing rows with reasons to the quarantine table."""
-    for i, (name, df) in enumerate(tables.items()):
+    """Write passing rows to a new clean table and failing rows with reasons to a new quarantine table."""
+    clean_parts, bad_parts = [], []
+    for name, df in tables.items():
         clean, bad = split_valid(df)
-        mode = "overwrite" if i == 0 else "append"
-        clean.withColumn("source", F.lit(name)).write.mode(mode).parquet(clean_path)
-        bad.withColumn("source", F.lit(name)).write.mode(mode).parquet(quarantine_path)
+        clean_parts.append(clean.withColumn("source", F.lit(name)))
+        bad_parts.append(bad.withColumn("source", F.lit(name)))
+    for parts, path in ((clean_parts, clean_path), (bad_parts, quarantine_path)):
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        out.write.mode("errorifexists").parquet(path)
 
 
 def upsert_by_key(target: DataFrame, updates: DataFrame, key: str = "dr_no") -> DataFrame:

@@ -9,7 +9,9 @@ from beatline.sources.readers import read_table
 from beatline.streaming import (
     day_parts_counts_stream, export_stream, firearm_counts_stream, ingest_stream, lines_stream,
     monthly_counts_stream,
+    read_latest_counts,
 )
+from beatline.streaming.jobs import DAY_PART_KEYS, FIREARM_COUNT_KEYS
 from beatline.workspace import fresh_dir
 
 # File names of the incident exports and of the export lines inside a data folder.
@@ -34,7 +36,7 @@ def stream_firearm_counts_by_area_year_job(spark: SparkSession, base_dir: str) -
     q = firearm_counts_stream(_exports(spark, base_dir),
                               f"{out}/table", f"{out}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/table")
+    return read_latest_counts(spark, f"{out}/table", FIREARM_COUNT_KEYS)
 
 
 def stream_day_parts_from_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def stream_day_parts_from_lines_job(spark: SparkSession, base_dir: str) -> DataF
     q = day_parts_counts_stream(lines_stream(spark, base_dir, LINES_GLOB), headers,
                                 f"{out}/table", f"{out}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/table")
+    return read_latest_counts(spark, f"{out}/table", DAY_PART_KEYS)
 
 
 def stream_monthly_counts_with_watermark_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from beatline.streaming.jobs import (
     ingest_stream,
     lines_stream,
     monthly_counts_stream,
+    read_latest_counts,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "ingest_stream",
     "lines_stream",
     "monthly_counts_stream",
+    "read_latest_counts",
 ]

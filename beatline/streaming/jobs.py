@@ -5,9 +5,11 @@ where it left off:
 
 * ingest appends typed rows through the file sink, whose commit log makes
   every micro-batch land exactly once, even when a batch is replayed;
-* counting queries keep their running counts in the state store and rewrite
-  the (small) result table from the full state after every micro-batch, so a
-  replayed batch rewrites the same table instead of adding twice.
+* counting queries keep their running counts in the state store; every
+  micro-batch appends the groups it changed, tagged with its batch id, to the
+  result folder (nothing is ever overwritten or deleted). The current counts
+  are each group's row from its latest batch (``read_latest_counts``); a batch
+  replayed after a failure appends the same rows again, which changes nothing.
 """
 
 from __future__ import annotations
@@ -67,12 +69,20 @@ def ingest_stream(exports: DataFrame, table_path: str, checkpoint: str,
     return _start(writer, checkpoint, available_now).start(table_path)
 
 
-def _rewrite_table(path: str):
+def _append_versions(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
     return write
 
 
+def read_latest_counts(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Current counts from an append-only counts folder: each group's latest version."""
+    versions = spark.read.parquet(path)
+    values = [c for c in versions.columns if c not in keys and c != "batch_id"]
+    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
+    return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
+
+
 def firearm_counts_stream(exports: DataFrame, table_path: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Running incident and firearm counts per (area, occurrence year); late rows always count."""
@@ -82,10 +92,14 @@ def firearm_counts_stream(exports: DataFrame, table_path: str, checkpoint: str,
     counts = rows.groupBy("area", "year").agg(
         F.count(F.lit(1)).alias("incident_count"),
         F.count_if(is_firearm("weapon_used_cd")).alias("firearm_count"))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_rewrite_table(table_path))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_append_versions(table_path))
     return _start(writer, checkpoint, available_now).start()
 
 
+FIREARM_COUNT_KEYS = ["area", "year"]
+DAY_PART_KEYS = ["part_of_day"]
+
+
 def street_day_parts(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Street lines per part of day, header lines removed (works on streams and tables)."""
     data = (lines.where(F.col("line_no") != 1)
@@ -106,7 +120,7 @@ def day_parts_counts_stream(lines: DataFrame, headers: DataFrame, table_path: st
     line equal to one of them, or a line numbered 1, is a header.
     """
     counts = street_day_parts(lines, headers)
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_rewrite_table(table_path))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_append_versions(table_path))
     return _start(writer, checkpoint, available_now).start()
 
 

@@ -8,6 +8,7 @@ from beatline.plans.dayparts import day_parts_from_lines
 from beatline.sources.readers import typed_incidents
 from beatline.streaming import (
     day_parts_counts_stream, export_stream, firearm_counts_stream, ingest_stream, lines_stream,
+    read_latest_counts,
 )
 
 
@@ -42,7 +43,7 @@ def test_firearm_counts_restart_does_not_double_count(spark, data_root, scratch_
     arrivals[1]()
     firearm_counts_stream(export_stream(spark, inbox), table, ck).awaitTermination()
     firearm_counts_stream(export_stream(spark, inbox), table, ck).awaitTermination()
-    got = spark.read.parquet(table).agg(F.sum("incident_count")).first()[0]
+    got = read_latest_counts(spark, table, ["area", "year"]).agg(F.sum("incident_count")).first()[0]
     from beatline.functions import parse_date
     expected = src.where(F.col("area").isNotNull() & parse_date("date_occ").isNotNull()).count()
     assert got == expected
@@ -55,7 +56,7 @@ def test_stream_day_parts_equal_batch(spark, data_root, scratch_dir):
         arrive()
     headers = lines.where(F.col("line_no") == 1).select("value").distinct()
     day_parts_counts_stream(lines_stream(spark, inbox, max_files_per_trigger=1), headers, table, ck).awaitTermination()
-    got = sorted(map(tuple, spark.read.parquet(table).collect()))
+    got = sorted(map(tuple, read_latest_counts(spark, table, ["part_of_day"]).collect()))
     expected = sorted(map(tuple, day_parts_from_lines(lines).collect()))
     assert got == expected
 
@@ -114,6 +115,6 @@ def test_stream_day_parts_restart_counts_each_line_once(spark, data_root, scratc
     arrivals[2]()
     day_parts_counts_stream(lines_stream(spark, inbox), headers, table, ck).awaitTermination()
     day_parts_counts_stream(lines_stream(spark, inbox), headers, table, ck).awaitTermination()
-    got = sorted(map(tuple, spark.read.parquet(table).collect()))
+    got = sorted(map(tuple, read_latest_counts(spark, table, ["part_of_day"]).collect()))
     expected = sorted(map(tuple, day_parts_from_lines(lines).collect()))
     assert got == expected
