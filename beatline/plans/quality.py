@@ -143,10 +143,11 @@ def write_upsert(target: DataFrame, updates: DataFrame, path: str, key: str = "d
 
 def export_file_checks(lines: DataFrame, width: int = EXPORT_WIDTH) -> DataFrame:
     """Per export file: header, data, short and long lines, and the last line number."""
+    # One row per file with its header text(s), so the join never multiplies lines.
     headers = (lines.where(F.col("line_no") == 1)
-                    .select("file_name", F.col("value").alias("__header")))
+                    .groupBy("file_name").agg(F.collect_set("value").alias("__headers")))
     tagged = lines.join(headers, "file_name", "left")
-    is_header = F.coalesce(F.col("value") == F.col("__header"), F.lit(False))
+    is_header = F.coalesce(F.array_contains("__headers", F.col("value")), F.lit(False))
     n = count_fields("value")
     return (tagged.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("line_count"),
@@ -233,8 +234,8 @@ SELECT dr_no AS incident_id, '{t}' AS source, reasons FROM (
 WHERE len(reasons) > 0""" for t in ("incidents_2010s", "incidents_2020s"))
 
 EXPORT_FILE_CHECKS_SQL = """
-WITH h AS (SELECT file_name, value AS header FROM incident_lines WHERE line_no = 1),
-     l AS (SELECT l.*, coalesce(l.value = h.header, false) AS is_header,
+WITH h AS (SELECT file_name, list(DISTINCT value) AS headers FROM incident_lines WHERE line_no = 1 GROUP BY 1),
+     l AS (SELECT l.*, coalesce(list_contains(h.headers, l.value), false) AS is_header,
                   len(string_split(regexp_replace(l.value, '"(?:[^"]|"")*"', '', 'g'), ',')) AS n
            FROM incident_lines l LEFT JOIN h USING (file_name))
 SELECT file_name, count(*) AS line_count, count(*) FILTER (WHERE is_header) AS header_lines,
