@@ -7,9 +7,9 @@ distinct places, not rows:
 2. every place paired with every site (a broadcast nested-loop join when the
    site table is small, checked by row count; otherwise the planner's choice
    or the forced strategy), distance computed in generated code;
-3. the least distance per place (a window over each place's site pairs, on
-   the partitioning the de-duplication already produced) and the sites at
-   exactly that distance (ties all kept);
+3. the least distance per place (a window over each place's site pairs; any
+   exchange it needs moves distinct places only) and the sites at exactly
+   that distance (ties all kept);
 4. rows joined back to their place's nearest sites on exact (lat, lon) - an
    equi-join the planner broadcasts when the place table is small and splits
    on skewed (busy) places otherwise.
@@ -83,9 +83,8 @@ def nearest_per_place(places: DataFrame, sites: DataFrame, *, site_lat: str, sit
     pairs = site_distances(places, located_sites, site_lat=site_lat, site_lon=site_lon,
                            site_cols=site_cols, lat=lat, lon=lon, distance_col=distance_col,
                            strategy=strategy)
-    # Places are distinct and already hash-partitioned on (lat, lon), so this
-    # window adds no exchange, and each window holds exactly one place's
-    # site pairs - bounded by the site count, never by the data.
+    # Places are distinct, so each window holds exactly one place's site
+    # pairs: its size is bounded by the site count, never by the data.
     w = Window.partitionBy(lat, lon)
     return (pairs.withColumn("__min", F.min(distance_col).over(w))
                  .where(F.col(distance_col) == F.col("__min")).drop("__min"))
