@@ -76,15 +76,34 @@ def top_premises_per_area(incidents: DataFrame, k: int = 5) -> DataFrame:
     return top_k_per_group(counts, ["area"], [F.col("incident_count").desc(), F.col("premise").asc()], k)
 
 
+def normalised_street(c: str):
+    """Street text trimmed, inner runs of spaces collapsed to one, upper-cased."""
+    return F.upper(F.regexp_replace(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""), " +", " "))
+
+
 def top_addresses(incidents: DataFrame, k: int = 20) -> DataFrame:
     """The k addresses with most rows after trimming, collapsing spaces and upper-casing."""
-    address = F.upper(F.regexp_replace(F.regexp_replace(F.col("location"), r"^\s+|\s+$", ""), " +", " "))
+    address = normalised_street("location")
     counts = (incidents.select(address.alias("address"))
               .where(F.col("address").isNotNull() & (F.col("address") != ""))
               .groupBy("address").agg(F.count(F.lit(1)).alias("incident_count")))
     return top_k(counts, [F.col("incident_count").desc(), F.col("address").asc()], k, rank_col="rank")
 
 
+def top_intersections(incidents: DataFrame, k: int = 20) -> DataFrame:
+    """The k (location, cross street) pairs with most rows, both normalised like addresses.
+
+    Rows without a cross street (NULL or blank) are not at an intersection and
+    are left out. Ties go to the pair that sorts first.
+    """
+    pairs = (incidents.select(normalised_street("location").alias("location"),
+                              normalised_street("cross_street").alias("cross_street"))
+             .where((F.col("location") != "") & (F.col("cross_street") != ""))
+             .groupBy("location", "cross_street").agg(F.count(F.lit(1)).alias("incident_count")))
+    return top_k(pairs, [F.col("incident_count").desc(), F.col("location"), F.col("cross_street")], k,
+                 rank_col="rank")
+
+
 def victim_sex_by_crime(incidents: DataFrame) -> DataFrame:
     counts = (incidents.where(F.col("crm_cd").isNotNull())
               .groupBy("crm_cd", F.col("vict_sex").alias("sex")).agg(F.count(F.lit(1)).alias("victim_count")))
@@ -158,6 +177,10 @@ def top_addresses_job(spark, base_dir):
     return top_addresses(all_incidents(spark, base_dir))
 
 
+def top_intersections_job(spark, base_dir):
+    return top_intersections(all_incidents(spark, base_dir))
+
+
 def victim_sex_by_crime_job(spark, base_dir):
     return victim_sex_by_crime(all_incidents(spark, base_dir))
 
@@ -287,3 +310,14 @@ SELECT area, year, count(*) AS incident_count, count(*) FILTER (WHERE starts_wit
 FROM (SELECT *, CAST(year({date_sql('date_occ')}) AS INTEGER) AS year FROM {ALL_INCIDENTS})
 WHERE area IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2
 """
+
+TOP_INTERSECTIONS_SQL = f"""
+SELECT location, cross_street, incident_count, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT location, cross_street, count(*) AS incident_count,
+         row_number() OVER (ORDER BY count(*) DESC, location, cross_street) AS rank
+  FROM (SELECT upper(regexp_replace(regexp_replace(location, '^\\s+|\\s+$', '', 'g'), ' +', ' ', 'g')) AS location,
+               upper(regexp_replace(regexp_replace(cross_street, '^\\s+|\\s+$', '', 'g'), ' +', ' ', 'g')) AS cross_street
+        FROM {ALL_INCIDENTS})
+  WHERE location <> '' AND cross_street <> '' GROUP BY 1, 2)
+WHERE rank <= 20
+"""
