@@ -125,3 +125,16 @@ def test_lines_report_equals_report_over_parsed_lines(spark, data_root):
     lines = spark.read.parquet(f"{data_root}/sf0.01/incident_lines.parquet")
     parsed = parse_incident_lines(lines)
     assert sorted(map(tuple, day_parts_from_lines(lines).collect())) == sorted(map(tuple, day_parts(parsed).collect()))
+
+
+def test_strategy_profiles_record_plan_rows_and_time(spark, data_root):
+    from beatline.plans.strategies import descent_strategy_profile_job, distance_strategy_profile_job
+    base = f"{data_root}/sf0.001"
+    expected_node = {"broadcast": "BroadcastHashJoin", "merge": "SortMergeJoin",
+                     "shuffle_hash": "ShuffledHashJoin", "shuffle_replicate_nl": "CartesianProduct"}
+    for job in (descent_strategy_profile_job, distance_strategy_profile_job):
+        rows = {r.strategy: r for r in job(spark, base).collect()}
+        assert set(rows) == set(expected_node)
+        assert len({r.result_rows for r in rows.values()}) == 1
+        for strategy, r in rows.items():
+            assert r.wall_seconds > 0 and expected_node[strategy] in r.plan
