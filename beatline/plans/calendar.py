@@ -140,6 +140,33 @@ def late_reports_by_area(incidents: DataFrame, min_days: int = 365) -> DataFrame
                      F.max("delay_days").cast("int").alias("max_delay_days")))
 
 
+# Reporting-delay bands in days, inclusive bounds; the last band is open-ended.
+DELAY_BANDS = (("same_day", 0, 0), ("1-7", 1, 7), ("8-30", 8, 30), ("31-365", 31, 365))
+LONGEST_DELAY_BAND = "over_365"
+
+
+def delay_band(days):
+    expr = F.when(days < 0, F.lit("negative"))
+    for name, lo, hi in DELAY_BANDS:
+        expr = expr.when((days >= lo) & (days <= hi), F.lit(name))
+    return expr.otherwise(F.lit(LONGEST_DELAY_BAND))
+
+
+def report_delay_buckets_by_area(incidents: DataFrame) -> DataFrame:
+    """Rows per area and reporting-delay band, with the band's share of the area's rows.
+
+    Only rows whose occurrence and report dates both parse count; a report
+    dated before the occurrence falls in the 'negative' band. NULL area is a group.
+    """
+    counts = (_with_delay(incidents)
+              .groupBy("area", delay_band(F.col("delay_days")).alias("delay_band"))
+              .agg(F.count(F.lit(1)).alias("incident_count")))
+    totals = counts.groupBy(F.col("area").alias("__area")).agg(F.sum("incident_count").alias("__total"))
+    return (counts.join(totals, F.col("area").eqNullSafe(F.col("__area")))
+                  .select("area", "delay_band", "incident_count",
+                          (F.col("incident_count") / F.col("__total")).alias("share_of_area")))
+
+
 def approx_median_report_delay_by_area(incidents: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th-percentile delay per area (mergeable sketches, one pass)."""
     rows = _with_delay(incidents)
@@ -197,6 +224,10 @@ def late_reports_by_area_job(spark, base_dir):
     return late_reports_by_area(all_incidents(spark, base_dir))
 
 
+def report_delay_buckets_by_area_job(spark, base_dir):
+    return report_delay_buckets_by_area(all_incidents(spark, base_dir))
+
+
 def approx_median_report_delay_by_area_job(spark, base_dir):
     return approx_median_report_delay_by_area(all_incidents(spark, base_dir))
 
@@ -290,3 +321,13 @@ FROM (SELECT area, {date_sql('date_occ')} AS o, {date_sql('date_rptd')} AS r FRO
 WHERE o IS NOT NULL AND r IS NOT NULL AND r - o > 365
 GROUP BY 1, 2
 """
+
+REPORT_DELAY_BUCKETS_BY_AREA_SQL = f"""
+SELECT area, delay_band, count(*) AS incident_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY area) AS share_of_area
+FROM (SELECT area, CASE WHEN r - o < 0 THEN 'negative' WHEN r - o = 0 THEN 'same_day' WHEN r - o <= 7 THEN '1-7'
+                        WHEN r - o <= 30 THEN '8-30' WHEN r - o <= 365 THEN '31-365' ELSE 'over_365' END AS delay_band
+      FROM (SELECT area, {date_sql('date_occ')} AS o, {date_sql('date_rptd')} AS r FROM {ALL_INCIDENTS})
+      WHERE o IS NOT NULL AND r IS NOT NULL)
+GROUP BY 1, 2
+"""

@@ -120,6 +120,20 @@ def victim_age_bands_by_descent(incidents: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("victim_count")))
 
 
+def case_status_by_crime(incidents: DataFrame) -> DataFrame:
+    """Rows per (crime code, case status) and the status's share of the code's rows.
+
+    Status is taken as stored (NULL is its own status); rows without a crime
+    code are left out.
+    """
+    counts = (incidents.where(F.col("crm_cd").isNotNull())
+              .groupBy("crm_cd", "status").agg(F.count(F.lit(1)).alias("incident_count")))
+    totals = counts.groupBy("crm_cd").agg(F.sum("incident_count").alias("__total"))
+    return (counts.join(totals, "crm_cd")
+                  .select("crm_cd", "status", "incident_count",
+                          (F.col("incident_count") / F.col("__total")).alias("share_of_code")))
+
+
 def descent_by_year(incidents: DataFrame) -> DataFrame:
     rows = (incidents.where(is_known_descent("vict_descent"))
             .withColumn("year", F.year(occurred_on())).where(F.col("year").isNotNull()))
@@ -189,6 +203,10 @@ def victim_age_bands_by_descent_job(spark, base_dir):
     return victim_age_bands_by_descent(all_incidents(spark, base_dir))
 
 
+def case_status_by_crime_job(spark, base_dir):
+    return case_status_by_crime(all_incidents(spark, base_dir))
+
+
 def descent_by_year_job(spark, base_dir):
     return descent_by_year(all_incidents(spark, base_dir))
 
@@ -321,3 +339,8 @@ SELECT location, cross_street, incident_count, CAST(rank AS INTEGER) AS rank FRO
   WHERE location <> '' AND cross_street <> '' GROUP BY 1, 2)
 WHERE rank <= 20
 """
+
+CASE_STATUS_BY_CRIME_SQL = f"""
+SELECT crm_cd, status, count(*) AS incident_count, count(*) / sum(count(*)) OVER (PARTITION BY crm_cd) AS share_of_code
+FROM {ALL_INCIDENTS} WHERE crm_cd IS NOT NULL GROUP BY 1, 2
+"""
