@@ -20,6 +20,19 @@ def _mocode_list(c="mocodes"):
     return F.array_remove(F.split(F.coalesce(F.col(c), F.lit("")), " +"), "")
 
 
+def _code_lists(incidents: DataFrame, distinct_codes: bool) -> DataFrame:
+    """Distinct code lists with the number of rows carrying each (``c``, ``n``).
+
+    Codes come in recurring bundles, so identical lists collapse map-side and
+    all later expansion is done once per distinct list instead of once per row.
+    """
+    codes = _mocode_list()
+    if distinct_codes:
+        codes = F.array_sort(F.array_distinct(codes))
+    return (incidents.select(codes.alias("c")).where(F.size("c") > 0)
+                     .groupBy("c").agg(F.count(F.lit(1)).alias("n")))
+
+
 def mocode_frequencies(incidents: DataFrame) -> DataFrame:
     """Occurrences of each code and rows containing it.
 
@@ -27,24 +40,24 @@ def mocode_frequencies(incidents: DataFrame) -> DataFrame:
     when it is the code's first position in that row, so no row identity is
     needed and repeated codes within a row count once for incident_count.
     """
-    rows = incidents.select(_mocode_list().alias("c"))
-    entries = rows.select("c", F.posexplode("c").alias("pos", "mocode"))
+    entries = _code_lists(incidents, distinct_codes=False).select(
+        "c", "n", F.posexplode("c").alias("pos", "mocode"))
     first = F.array_position("c", F.col("mocode")) == F.col("pos") + 1
-    return entries.groupBy("mocode").agg(F.count(F.lit(1)).alias("code_count"),
-                                         F.count_if(first).alias("incident_count"))
+    return entries.groupBy("mocode").agg(
+        F.sum("n").cast("long").alias("code_count"),
+        F.sum(F.when(first, F.col("n")).otherwise(0)).cast("long").alias("incident_count"))
 
 
 def mocode_pairs(incidents: DataFrame, min_rows: int = 50) -> DataFrame:
     """Pairs of distinct codes recorded on the same row, kept when on >= ``min_rows`` rows.
 
-    Pairs are formed inside each row from its own (bounded) code list and
-    counted with a map-side combined aggregate.
+    Pairs are formed inside each distinct code list (at most 13 codes, so at
+    most 78 pairs) and weighted by the number of rows carrying that list.
     """
-    codes = F.array_sort(F.array_distinct(_mocode_list()))
-    rows = incidents.select(codes.alias("c")).where(F.size("c") >= 2)
-    firsts = rows.select("c", F.posexplode("c").alias("i", "code_a"))
-    pairs = firsts.select("code_a", F.explode(F.slice("c", F.col("i") + 2, F.size("c"))).alias("code_b"))
-    out = pairs.groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("pair_count"))
+    lists = _code_lists(incidents, distinct_codes=True).where(F.size("c") >= 2)
+    firsts = lists.select("c", "n", F.posexplode("c").alias("i", "code_a"))
+    pairs = firsts.select("code_a", "n", F.explode(F.slice("c", F.col("i") + 2, F.size("c"))).alias("code_b"))
+    out = pairs.groupBy("code_a", "code_b").agg(F.sum("n").cast("long").alias("pair_count"))
     return out.where(F.col("pair_count") >= min_rows)
 
 
