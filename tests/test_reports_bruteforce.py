@@ -249,3 +249,14 @@ def test_forecast_trend_matches_least_squares(spark):
     assert [(r.year, r.month) for r in fc] == [(2020, 1), (2020, 2)]
     for r, m in zip(fc, (24, 25)):
         assert r.forecast_count == pytest.approx(intercept + slope * m, abs=1e-6)
+
+
+def test_year_filter_prunes_partition_folders(spark, data_root, scratch_dir):
+    from pyspark.sql import functions as F
+    from beatline.plans.strategies import physical_plan
+    path = os.path.join(scratch_dir, "by_year")
+    ingest.write_incidents_by_year(all_incidents(spark, os.path.join(data_root, "sf0.001")), path)
+    one_year = ingest.read_incidents_by_year(spark, path).where(F.col("year") == 2015)
+    plan = physical_plan(one_year)
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+    assert one_year.count() == one_year.where(F.year("occurred_on") == 2015).count()
