@@ -180,55 +180,55 @@ def approx_median_report_delay_by_area(incidents: DataFrame, accuracy: int = 10_
 
 # ---- job entry points -----------------------------------------------------
 
-def monthly_incident_counts_job(spark, base_dir):
+def monthly_incident_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_counts(all_incidents(spark, base_dir))
 
 
-def top_months_job(spark, base_dir):
+def top_months_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_months(all_incidents(spark, base_dir))
 
 
-def top_months_sql_job(spark, base_dir):
+def top_months_sql_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_months_sql(spark, older_incidents(spark, base_dir), newer_incidents(spark, base_dir))
 
 
-def area_month_counts_job(spark, base_dir):
+def area_month_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return area_month_counts(all_incidents(spark, base_dir))
 
 
-def top_months_per_area_job(spark, base_dir):
+def top_months_per_area_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_months_per_area(all_incidents(spark, base_dir))
 
 
-def yearly_change_by_area_job(spark, base_dir):
+def yearly_change_by_area_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return yearly_change_by_area(all_incidents(spark, base_dir))
 
 
-def rolling_12_month_by_area_job(spark, base_dir):
+def rolling_12_month_by_area_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return rolling_12_month_by_area(all_incidents(spark, base_dir))
 
 
-def daily_counts_moving_average_job(spark, base_dir):
+def daily_counts_moving_average_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_counts_moving_average(all_incidents(spark, base_dir))
 
 
-def hour_weekday_counts_job(spark, base_dir):
+def hour_weekday_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return hour_weekday_counts(all_incidents(spark, base_dir))
 
 
-def report_delay_by_year_job(spark, base_dir):
+def report_delay_by_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return report_delay_by_year(all_incidents(spark, base_dir))
 
 
-def late_reports_by_area_job(spark, base_dir):
+def late_reports_by_area_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_reports_by_area(all_incidents(spark, base_dir))
 
 
-def report_delay_buckets_by_area_job(spark, base_dir):
+def report_delay_buckets_by_area_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return report_delay_buckets_by_area(all_incidents(spark, base_dir))
 
 
-def approx_median_report_delay_by_area_job(spark, base_dir):
+def approx_median_report_delay_by_area_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_median_report_delay_by_area(all_incidents(spark, base_dir))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.functions import (
@@ -180,59 +180,59 @@ def arrest_rate_by_area_year(incidents: DataFrame) -> DataFrame:
 
 # ---- job entry points -----------------------------------------------------
 
-def mocode_frequencies_job(spark, base_dir):
+def mocode_frequencies_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return mocode_frequencies(all_incidents(spark, base_dir))
 
 
-def mocode_pairs_job(spark, base_dir):
+def mocode_pairs_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return mocode_pairs(all_incidents(spark, base_dir))
 
 
-def crime_code_slots_job(spark, base_dir):
+def crime_code_slots_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return crime_code_slots(all_incidents(spark, base_dir))
 
 
-def top_crimes_per_area_job(spark, base_dir):
+def top_crimes_per_area_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_crimes_per_area(all_incidents(spark, base_dir))
 
 
-def top_premises_per_area_job(spark, base_dir):
+def top_premises_per_area_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_premises_per_area(all_incidents(spark, base_dir))
 
 
-def top_addresses_job(spark, base_dir):
+def top_addresses_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_addresses(all_incidents(spark, base_dir))
 
 
-def top_intersections_job(spark, base_dir):
+def top_intersections_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_intersections(all_incidents(spark, base_dir))
 
 
-def victim_sex_by_crime_job(spark, base_dir):
+def victim_sex_by_crime_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return victim_sex_by_crime(all_incidents(spark, base_dir))
 
 
-def victim_age_bands_by_descent_job(spark, base_dir):
+def victim_age_bands_by_descent_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return victim_age_bands_by_descent(all_incidents(spark, base_dir))
 
 
-def case_status_by_crime_job(spark, base_dir):
+def case_status_by_crime_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return case_status_by_crime(all_incidents(spark, base_dir))
 
 
-def descent_by_year_job(spark, base_dir):
+def descent_by_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return descent_by_year(all_incidents(spark, base_dir))
 
 
-def weapon_category_by_area_job(spark, base_dir):
+def weapon_category_by_area_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return weapon_category_by_area(all_incidents(spark, base_dir))
 
 
-def firearm_share_by_area_year_job(spark, base_dir):
+def firearm_share_by_area_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return firearm_share_by_area_year(all_incidents(spark, base_dir))
 
 
-def arrest_rate_by_area_year_job(spark, base_dir):
+def arrest_rate_by_area_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return arrest_rate_by_area_year(all_incidents(spark, base_dir))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.functions import at_premise, parse_int, part_of_day
@@ -80,27 +80,27 @@ def counts_rollup_area_year_part(incidents: DataFrame) -> DataFrame:
 
 # ---- job entry points -----------------------------------------------------
 
-def day_parts_job(spark, base_dir):
+def day_parts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return day_parts(all_incidents(spark, base_dir))
 
 
-def day_parts_from_lines_job(spark, base_dir):
+def day_parts_from_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return day_parts_from_lines(table(spark, base_dir, "incident_lines"))
 
 
-def day_parts_by_premise_job(spark, base_dir):
+def day_parts_by_premise_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return day_parts_by_premise(all_incidents(spark, base_dir))
 
 
-def crime_part_by_part_of_day_job(spark, base_dir):
+def crime_part_by_part_of_day_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return crime_part_by_part_of_day(all_incidents(spark, base_dir))
 
 
-def part_of_day_by_year_pivot_job(spark, base_dir):
+def part_of_day_by_year_pivot_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return part_of_day_by_year_pivot(all_incidents(spark, base_dir))
 
 
-def counts_rollup_area_year_part_job(spark, base_dir):
+def counts_rollup_area_year_part_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts_rollup_area_year_part(all_incidents(spark, base_dir))
 
 

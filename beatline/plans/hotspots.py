@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from beatline.operators.kmeans import kmeans_fixed_rounds
 from beatline.operators.sizing import require_bounded
@@ -25,5 +25,5 @@ def kmeans_firearm_hotspots(incidents: DataFrame, stations: DataFrame, rounds: i
     return result
 
 
-def kmeans_firearm_hotspots_job(spark, base_dir):
+def kmeans_firearm_hotspots_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return kmeans_firearm_hotspots(all_incidents(spark, base_dir), table(spark, base_dir, "stations"))

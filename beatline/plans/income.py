@@ -7,7 +7,7 @@ join shuffle; the geocode lookup is first narrowed to the chosen ZIPs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatline.functions import descent_label, in_year, is_firearm, is_known_descent, parse_money, zip5
@@ -146,31 +146,31 @@ def _geo(spark, base_dir):
     return table(spark, base_dir, "geocodes"), table(spark, base_dir, "incomes")
 
 
-def parse_incomes_job(spark, base_dir):
+def parse_incomes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_incomes(table(spark, base_dir, "incomes"))
 
 
-def zip_income_extremes_job(spark, base_dir):
+def zip_income_extremes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return zip_income_extremes(table(spark, base_dir, "incomes"))
 
 
-def descent_high_income_job(spark, base_dir):
+def descent_high_income_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return descent_high_income(older_incidents(spark, base_dir), *_geo(spark, base_dir))
 
 
-def descent_low_income_job(spark, base_dir):
+def descent_low_income_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return descent_low_income(older_incidents(spark, base_dir), *_geo(spark, base_dir))
 
 
-def descent_income_extremes_by_year_job(spark, base_dir):
+def descent_income_extremes_by_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return descent_income_extremes_by_year(all_incidents(spark, base_dir), *_geo(spark, base_dir))
 
 
-def income_quintile_descent_mix_job(spark, base_dir):
+def income_quintile_descent_mix_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return income_quintile_descent_mix(all_incidents(spark, base_dir), *_geo(spark, base_dir))
 
 
-def firearm_by_income_quintile_job(spark, base_dir):
+def firearm_by_income_quintile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return firearm_by_income_quintile(all_incidents(spark, base_dir), *_geo(spark, base_dir))
 
 

@@ -75,31 +75,31 @@ def parse_incident_lines(lines: DataFrame) -> DataFrame:
 
 # ---- job entry points -----------------------------------------------------
 
-def ingest_incidents_job(spark, base_dir):
+def ingest_incidents_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the typed incident table under the shared checkpoint folder and returns it read back."""
     path = fresh_dir(spark, "typed_incidents")
     write_typed_incidents(all_incidents(spark, base_dir), path)
     return spark.read.parquet(path)
 
 
-def incident_row_count_job(spark, base_dir):
+def incident_row_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return incident_row_count(all_incidents(spark, base_dir))
 
 
-def write_incidents_by_year_job(spark, base_dir):
+def write_incidents_by_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the partitioned folder under the shared checkpoint folder and reads it back."""
     path = fresh_dir(spark, "incidents_by_year")
     write_incidents_by_year(all_incidents(spark, base_dir), path)
     return read_incidents_by_year(spark, path)
 
 
-def clean_geocode_lookup_written_job(spark, base_dir):
+def clean_geocode_lookup_written_job(spark: SparkSession, base_dir: str) -> DataFrame:
     path = fresh_dir(spark, "geocode_lookup")
     write_geocode_lookup(table(spark, base_dir, "geocodes"), path)
     return spark.read.parquet(path)
 
 
-def parse_incident_lines_job(spark, base_dir):
+def parse_incident_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_incident_lines(table(spark, base_dir, "incident_lines"))
 
 

@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.functions import parse_int
@@ -101,9 +101,9 @@ def forecast_monthly_counts(incidents: DataFrame, horizon: int = 6) -> DataFrame
 
 # ---- job entry points -----------------------------------------------------
 
-def arrest_outcome_model_job(spark, base_dir):
+def arrest_outcome_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return arrest_outcome_model(all_incidents(spark, base_dir))
 
 
-def forecast_monthly_counts_by_area_job(spark, base_dir):
+def forecast_monthly_counts_by_area_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast_monthly_counts(all_incidents(spark, base_dir))

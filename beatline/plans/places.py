@@ -8,7 +8,7 @@ it meets the geocode lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatline.functions import is_located, zip5
@@ -128,39 +128,39 @@ def near_repeat_share_by_year(incidents: DataFrame, days: int = 7) -> DataFrame:
 
 # ---- job entry points -----------------------------------------------------
 
-def reverse_geocode_incidents_job(spark, base_dir):
+def reverse_geocode_incidents_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return reverse_geocode_incidents(all_incidents(spark, base_dir), table(spark, base_dir, "geocodes"))
 
 
-def clean_geocode_lookup_job(spark, base_dir):
+def clean_geocode_lookup_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_geocode_lookup(table(spark, base_dir, "geocodes"))
 
 
-def geocode_zip_conflicts_job(spark, base_dir):
+def geocode_zip_conflicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return geocode_zip_conflicts(table(spark, base_dir, "geocodes"))
 
 
-def geocode_match_rate_job(spark, base_dir):
+def geocode_match_rate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return geocode_match_rate(all_incidents(spark, base_dir), table(spark, base_dir, "geocodes"))
 
 
-def incidents_per_zip_job(spark, base_dir):
+def incidents_per_zip_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return incidents_per_zip(all_incidents(spark, base_dir), table(spark, base_dir, "geocodes"))
 
 
-def hot_locations_job(spark, base_dir):
+def hot_locations_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return hot_locations(all_incidents(spark, base_dir))
 
 
-def incident_density_grid_job(spark, base_dir):
+def incident_density_grid_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return incident_density_grid(all_incidents(spark, base_dir))
 
 
-def approx_distinct_places_by_area_job(spark, base_dir):
+def approx_distinct_places_by_area_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_distinct_places_by_area(all_incidents(spark, base_dir))
 
 
-def near_repeat_share_by_year_job(spark, base_dir):
+def near_repeat_share_by_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_repeat_share_by_year(all_incidents(spark, base_dir))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -164,23 +164,23 @@ def _exports(spark, base_dir):
     return {OLDER_EXPORT: older_incidents(spark, base_dir), NEWER_EXPORT: newer_incidents(spark, base_dir)}
 
 
-def column_profile_job(spark, base_dir):
+def column_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return column_profile(_exports(spark, base_dir))
 
 
-def area_name_variants_job(spark, base_dir):
+def area_name_variants_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return area_name_variants(all_incidents(spark, base_dir))
 
 
-def drop_repeated_rows_job(spark, base_dir):
+def drop_repeated_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return drop_repeated_rows(all_incidents(spark, base_dir))
 
 
-def report_number_conflicts_job(spark, base_dir):
+def report_number_conflicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return report_number_conflicts(all_incidents(spark, base_dir))
 
 
-def quarantine_invalid_incidents_job(spark, base_dir):
+def quarantine_invalid_incidents_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the clean and quarantine tables under the shared checkpoint folder; returns the quarantine."""
     out = fresh_dir(spark, "quarantine")
     write_quarantine(_exports(spark, base_dir), f"{out}/clean", f"{out}/quarantine")
@@ -188,14 +188,14 @@ def quarantine_invalid_incidents_job(spark, base_dir):
         F.col("dr_no").alias("incident_id"), "source", "reasons")
 
 
-def upsert_recent_export_job(spark, base_dir):
+def upsert_recent_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the merged incident table under the shared checkpoint folder and returns it read back."""
     path = fresh_dir(spark, "merged_incidents")
     write_upsert(older_incidents(spark, base_dir), newer_incidents(spark, base_dir), path)
     return spark.read.parquet(path)
 
 
-def export_file_checks_job(spark, base_dir):
+def export_file_checks_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_file_checks(table(spark, base_dir, "incident_lines"))
 
 

@@ -9,7 +9,7 @@ incident rows are never multiplied by the station count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.functions import haversine_km, is_firearm, is_located
@@ -218,59 +218,59 @@ def _inputs(spark, base_dir):
     return all_incidents(spark, base_dir), table(spark, base_dir, "stations")
 
 
-def assigned_station_distance_job(spark, base_dir):
+def assigned_station_distance_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return assigned_station_distance(*_inputs(spark, base_dir))
 
 
-def incident_station_distances_job(spark, base_dir):
+def incident_station_distances_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return incident_station_distances(*_inputs(spark, base_dir))
 
 
-def nearest_station_job(spark, base_dir):
+def nearest_station_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return nearest_station(*_inputs(spark, base_dir), per_key=True)
 
 
-def nearest_station_per_row_job(spark, base_dir):
+def nearest_station_per_row_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return nearest_station(*_inputs(spark, base_dir), per_key=False)
 
 
-def assigned_distance_by_year_job(spark, base_dir):
+def assigned_distance_by_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return station_distance_report(*_inputs(spark, base_dir), site="assigned", by="year")
 
 
-def assigned_distance_by_division_job(spark, base_dir):
+def assigned_distance_by_division_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return station_distance_report(*_inputs(spark, base_dir), site="assigned", by="division")
 
 
-def nearest_distance_by_year_job(spark, base_dir):
+def nearest_distance_by_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return station_distance_report(*_inputs(spark, base_dir), site="nearest", by="year")
 
 
-def nearest_distance_by_division_job(spark, base_dir):
+def nearest_distance_by_division_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return station_distance_report(*_inputs(spark, base_dir), site="nearest", by="division")
 
 
-def distance_band_histogram_job(spark, base_dir):
+def distance_band_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return distance_band_histogram(*_inputs(spark, base_dir))
 
 
-def approx_distance_percentiles_by_division_job(spark, base_dir):
+def approx_distance_percentiles_by_division_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_distance_percentiles_by_division(*_inputs(spark, base_dir))
 
 
-def nearest_vs_assigned_mismatch_job(spark, base_dir):
+def nearest_vs_assigned_mismatch_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return nearest_vs_assigned_mismatch(*_inputs(spark, base_dir))
 
 
-def station_load_comparison_job(spark, base_dir):
+def station_load_comparison_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return station_load_comparison(*_inputs(spark, base_dir))
 
 
-def station_reassignment_gain_job(spark, base_dir):
+def station_reassignment_gain_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return station_reassignment_gain(*_inputs(spark, base_dir))
 
 
-def areas_without_station_job(spark, base_dir):
+def areas_without_station_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return areas_without_station(*_inputs(spark, base_dir))
 
 

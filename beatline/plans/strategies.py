@@ -12,7 +12,7 @@ import io
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.operators import JOIN_STRATEGIES
@@ -81,23 +81,23 @@ def profile_strategies(build: Callable[[str], DataFrame], strategies=JOIN_STRATE
 
 # ---- job entry points -----------------------------------------------------
 
-def descent_by_strategy_job(spark, base_dir):
+def descent_by_strategy_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return descent_by_strategy(older_incidents(spark, base_dir), table(spark, base_dir, "geocodes"),
                                table(spark, base_dir, "incomes"))
 
 
-def distance_by_strategy_job(spark, base_dir):
+def distance_by_strategy_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return distance_by_strategy(all_incidents(spark, base_dir), table(spark, base_dir, "stations"))
 
 
-def descent_strategy_profile_job(spark, base_dir):
+def descent_strategy_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Physical plan and wall time of the income reports under each join strategy."""
     inc, geo, incomes = (older_incidents(spark, base_dir), table(spark, base_dir, "geocodes"),
                          table(spark, base_dir, "incomes"))
     return profile_strategies(lambda s: descent_by_strategy(inc, geo, incomes, strategies=(s,)))
 
 
-def distance_strategy_profile_job(spark, base_dir):
+def distance_strategy_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Physical plan and wall time of the station reports under each join strategy."""
     inc, st = all_incidents(spark, base_dir), table(spark, base_dir, "stations")
     return profile_strategies(lambda s: distance_by_strategy(inc, st, strategies=(s,)))
