@@ -69,7 +69,8 @@ def forecast_monthly_counts(incidents: DataFrame, horizon: int = 6) -> DataFrame
     All fitting is grouped aggregation: per area the trend's slope and
     intercept come from sums of x, y, xy and x^2 over the monthly series
     (months without rows count as 0 between the area's first and last month),
-    and the seasonal effect is the mean residual per calendar month.
+    the seasonal effect is the mean residual per calendar month, and the
+    approximate 95% bounds use the standard deviation of what remains.
     """
     d = occurred_on()
     monthly = (incidents.where(F.col("area").isNotNull()).withColumn("__d", d).where(F.col("__d").isNotNull())
@@ -86,17 +87,24 @@ def forecast_monthly_counts(incidents: DataFrame, horizon: int = 6) -> DataFrame
     slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
     fit = fit.withColumn("slope", slope).withColumn(
         "intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
-    resid = (series.join(fit.select("area", "slope", "intercept"), "area")
-             .withColumn("r", F.col("y") - (F.col("intercept") + F.col("slope") * F.col("m")))
-             .groupBy("area", (F.col("m") % 12).alias("moy")).agg(F.avg("r").alias("season")))
+    trend = series.join(fit.select("area", "slope", "intercept"), "area").withColumn(
+        "r", F.col("y") - (F.col("intercept") + F.col("slope") * F.col("m")))
+    season = trend.groupBy("area", (F.col("m") % 12).alias("moy")).agg(F.avg("r").alias("season"))
+    keyed = season.select(F.col("area").alias("__sa"), F.col("moy").alias("__moy"), "season")
+    spread = (trend.join(keyed, (F.col("area") == F.col("__sa")) & (F.col("m") % 12 == F.col("__moy")))
+                   .groupBy("area").agg(F.sqrt(F.avg(F.pow(F.col("r") - F.col("season"), 2))).alias("residual_sd")))
     future = fit.select("area", "slope", "intercept",
                         F.explode(F.sequence(F.col("last") + 1, F.col("last") + horizon)).alias("m"))
+    point = F.col("intercept") + F.col("slope") * F.col("m") + F.coalesce("season", F.lit(0.0))
     out = (future.withColumn("moy", F.col("m") % 12)
-           .join(resid, ["area", "moy"], "left")
-           .withColumn("forecast_count", F.greatest(
-               F.lit(0.0), F.col("intercept") + F.col("slope") * F.col("m") + F.coalesce("season", F.lit(0.0)))))
+           .join(season, ["area", "moy"], "left")
+           .join(spread, "area", "left")
+           .withColumn("forecast_count", F.greatest(F.lit(0.0), point))
+           .withColumn("sd", F.coalesce("residual_sd", F.lit(0.0))))
     return out.select("area", (F.col("m") / 12).cast("int").alias("year"),
-                      (F.col("m") % 12 + 1).cast("int").alias("month"), "forecast_count")
+                      (F.col("m") % 12 + 1).cast("int").alias("month"), "forecast_count",
+                      F.greatest(F.lit(0.0), point - 1.96 * F.col("sd")).alias("lower_95"),
+                      (F.greatest(F.lit(0.0), point) + 1.96 * F.col("sd")).alias("upper_95"))
 
 
 # ---- job entry points -----------------------------------------------------

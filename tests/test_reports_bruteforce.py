@@ -195,6 +195,7 @@ def test_forecast_continues_each_area(spark, base):
     inc = all_incidents(spark, base)
     fc = models.forecast_monthly_counts(inc, horizon=3).toPandas()
     assert (fc.forecast_count >= 0).all()
+    assert (fc.lower_95 <= fc.forecast_count + 1e-9).all() and (fc.forecast_count <= fc.upper_95 + 1e-9).all()
     assert (fc.groupby("area").size() == 3).all()
 
 
@@ -249,6 +250,8 @@ def test_forecast_trend_matches_least_squares(spark):
     assert [(r.year, r.month) for r in fc] == [(2020, 1), (2020, 2)]
     for r, m in zip(fc, (24, 25)):
         assert r.forecast_count == pytest.approx(intercept + slope * m, abs=1e-6)
+        assert r.lower_95 == pytest.approx(r.forecast_count, abs=1e-6)
+        assert r.upper_95 == pytest.approx(r.forecast_count, abs=1e-6)
 
 
 def test_year_filter_prunes_partition_folders(spark, data_root, scratch_dir):
