@@ -89,16 +89,28 @@ def top_premises_per_area(incidents: DataFrame, k: int = 5) -> DataFrame:
     return top_k_per_group(counts, ["area"], [F.col("incident_count").desc(), F.col("premise").asc()], k)
 
 
+# White-space characters stripped from both ends of street text.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def normalised_street(c: str):
-    """Street text trimmed, inner runs of spaces collapsed to one, upper-cased."""
-    return F.upper(F.regexp_replace(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""), " +", " "))
+    """Street text trimmed of white space, inner runs of spaces collapsed to one, upper-cased."""
+    return F.upper(F.regexp_replace(F.btrim(F.col(c), F.lit(WHITE_SPACE)), " {2,}", " "))
+
+
+def has_text(c: str):
+    """True when the text holds a non-white-space character (so it stays non-empty once trimmed).
+
+    Filtering on the raw column keeps the normalisation from being evaluated
+    again inside the filter.
+    """
+    return F.col(c).rlike(r"\S")
 
 
 def top_addresses(incidents: DataFrame, k: int = 20) -> DataFrame:
     """The k addresses with most rows after trimming, collapsing spaces and upper-casing."""
-    address = normalised_street("location")
-    counts = (incidents.select(address.alias("address"))
-              .where(F.col("address").isNotNull() & (F.col("address") != ""))
+    counts = (incidents.where(has_text("location"))
+              .select(normalised_street("location").alias("address"))
               .groupBy("address").agg(F.count(F.lit(1)).alias("incident_count")))
     return top_k(counts, [F.col("incident_count").desc(), F.col("address").asc()], k, rank_col="rank")
 
@@ -109,9 +121,9 @@ def top_intersections(incidents: DataFrame, k: int = 20) -> DataFrame:
     Rows without a cross street (NULL or blank) are not at an intersection and
     are left out. Ties go to the pair that sorts first.
     """
-    pairs = (incidents.select(normalised_street("location").alias("location"),
-                              normalised_street("cross_street").alias("cross_street"))
-             .where((F.col("location") != "") & (F.col("cross_street") != ""))
+    pairs = (incidents.where(has_text("location") & has_text("cross_street"))
+             .select(normalised_street("location").alias("location"),
+                     normalised_street("cross_street").alias("cross_street"))
              .groupBy("location", "cross_street").agg(F.count(F.lit(1)).alias("incident_count")))
     return top_k(pairs, [F.col("incident_count").desc(), F.col("location"), F.col("cross_street")], k,
                  rank_col="rank")
