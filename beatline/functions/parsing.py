@@ -18,6 +18,9 @@ EXPORT_DATE_SHAPE = (
 # An optional sign and digits, surrounding white space allowed.
 INTEGER_SHAPE = r"^\s*[+-]?[0-9]+\s*$"
 
+# The white-space characters (those of the regular-expression class \s).
+WHITE_SPACE = " \t\n\u000b\f\r"
+
 
 def parse_date(c) -> Column:
     """Export date text to a DATE; the time part is checked, then dropped.
@@ -37,7 +40,7 @@ def parse_int(c) -> Column:
     c = as_col(c)
     return F.when(
         c.rlike(INTEGER_SHAPE),
-        F.regexp_replace(c, r"^\s+|\s+$", "").try_cast("int"),
+        F.btrim(c, F.lit(WHITE_SPACE)).try_cast("int"),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from beatline.functions import (
     age_band, descent_label, is_firearm, is_known_descent, parse_int, weapon_category,
 )
+from beatline.functions.parsing import WHITE_SPACE
 from beatline.operators import top_k, top_k_per_group
 from beatline.plans._duckdb import ALL_INCIDENTS, DESCENT_SQL, date_sql, int_sql
 from beatline.plans._inputs import all_incidents, occurred_on
@@ -89,10 +90,6 @@ def top_premises_per_area(incidents: DataFrame, k: int = 5) -> DataFrame:
     return top_k_per_group(counts, ["area"], [F.col("incident_count").desc(), F.col("premise").asc()], k)
 
 
-# White-space characters stripped from both ends of street text.
-WHITE_SPACE = " \t\n\u000b\f\r"
-
-
 def normalised_street(c: str):
     """Street text trimmed of white space, inner runs of spaces collapsed to one, upper-cased."""
     return F.upper(F.regexp_replace(F.btrim(F.col(c), F.lit(WHITE_SPACE)), " {2,}", " "))
