@@ -7,6 +7,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatline.functions.parsing import EXPORT_DATE_SHAPE
 from beatline.operators import top_k_per_group, trailing_sum
 from beatline.plans._duckdb import ALL_INCIDENTS, date_sql, int_sql
 from beatline.plans._inputs import (
@@ -32,7 +33,8 @@ def top_months_sql(spark: SparkSession, older: DataFrame, newer: DataFrame, k: i
     """``top_months`` as chained SQL over named views, counting non-NULL report numbers."""
     older.select("dr_no", "date_occ").createOrReplaceTempView("beatline_older_export")
     newer.select("dr_no", "date_occ").createOrReplaceTempView("beatline_newer_export")
-    script = resources.files("beatline.plans").joinpath("top_months.sql").read_text()
+    script = (resources.files("beatline.plans").joinpath("top_months.sql").read_text()
+              .replace("{EXPORT_DATE_SHAPE}", EXPORT_DATE_SHAPE))
     statements = [_without_comments(s) for s in script.split(";") if s.strip()]
     for stmt in statements[:-1]:
         spark.sql(stmt)

@@ -1,5 +1,6 @@
 -- The k busiest occurrence months of each year, counting non-null report
--- numbers. Chained over the views registered by top_months_sql().
+-- numbers. Chained over the views registered by top_months_sql(), where
+-- {EXPORT_DATE_SHAPE} is replaced by the strict export date pattern.
 CREATE OR REPLACE TEMP VIEW beatline_incidents AS
 SELECT dr_no, date_occ FROM beatline_older_export
 UNION ALL
@@ -8,7 +9,7 @@ SELECT dr_no, date_occ FROM beatline_newer_export;
 CREATE OR REPLACE TEMP VIEW beatline_occurrences AS
 SELECT
   dr_no,
-  CASE WHEN date_occ RLIKE '^(0[1-9]|1[0-2])/[0-3][0-9]/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$'
+  CASE WHEN date_occ RLIKE '{EXPORT_DATE_SHAPE}'
        THEN try_to_date(substring(date_occ, 1, 10), 'MM/dd/yyyy') END AS occurred_on
 FROM beatline_incidents;
 
