@@ -37,3 +37,47 @@ def test_repartitioning_changes_no_result(spark, data_root):
         a = sorted(map(tuple, report(inc).collect()), key=str)
         b = sorted(map(tuple, report(inc.repartition(7, "area")).collect()), key=str)
         assert a == b
+
+
+def _python_int(text):
+    import re
+    if text is None or not re.fullmatch(r"\s*[+-]?[0-9]+\s*", text):
+        return None
+    value = int(text.strip())
+    return value if -2**31 <= value < 2**31 else None
+
+
+def _python_date(text):
+    import datetime
+    import re
+    shape = r"(0[1-9]|1[0-2])/[0-3][0-9]/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)"
+    if text is None or not re.fullmatch(shape, text):
+        return None
+    try:
+        return datetime.datetime.strptime(text[:10], "%m/%d/%Y").date()
+    except ValueError:
+        return None
+
+
+int_text = st.text(alphabet=" +-0123456789x\t", max_size=12)
+date_text = st.builds(
+    lambda m, d, y, h, rest: f"{m:02d}/{d:02d}/{y:04d} {h:02d}:{rest}",
+    st.integers(0, 13), st.integers(0, 32), st.integers(1900, 2100), st.integers(0, 13),
+    st.sampled_from(["00:00 AM", "30:15 PM", "59:59 AM", "60:00 PM", "00:00 am", "00:00"]))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(int_text, min_size=1, max_size=300))
+def test_parse_int_matches_a_python_reading(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(parse_int("v")).collect()]
+    assert got == [_python_int(v) for v in values]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(date_text, min_size=1, max_size=300))
+def test_parse_date_matches_a_python_reading(spark, values):
+    from beatline.functions import parse_date
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(parse_date("v")).collect()]
+    assert got == [_python_date(v) for v in values]
