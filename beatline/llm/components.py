@@ -22,8 +22,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = _state(current)
     while state[0]:
         both = current.union(current.select("b", "a"))
-        current = written(_larger_first(_to_least(both, F.col("b") > F.col("a"))), "component-edges")
-        current = written(_larger_first(_to_least(current, F.lit(True), keep_own=True)), "component-edges")
+        least = written(_least(both), "component-least")
+        outward = _larger_first(both.where(F.col("b") > F.col("a")).join(least, "a").select("b", "least"))
+        least = _least(outward)
+        inward = outward.join(least, "a").select("b", "least").union(least)
+        current = written(_larger_first(inward), "component-edges")
         before, state = state, _state(current)
         if state == before:
             break
@@ -31,17 +34,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
 
 
-def _larger_first(edges: DataFrame) -> DataFrame:
-    return (edges.where(F.col("a") != F.col("b"))
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+def _least(edges: DataFrame) -> DataFrame:
+    """(a, least): the smallest of a node and its neighbours b."""
+    return edges.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
 
 
-def _to_least(edges: DataFrame, moved, keep_own: bool = False) -> DataFrame:
-    """Each edge (a, b) that is ``moved`` becomes (b, least node known to a)."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-    least = written(least, "component-least")
-    sent = edges.where(moved).join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return sent.union(least.select("a", F.col("least").alias("b"))) if keep_own else sent
+def _larger_first(edges: DataFrame) -> DataFrame:
+    """Distinct edges (a, b) with a > b from the first two columns."""
+    a, b = (F.col(c) for c in edges.columns)
+    return edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
 
 
 def _state(edges: DataFrame) -> tuple:

@@ -65,30 +65,31 @@ class WordWeights(dict):
         return 1 / (1 + np.exp(-margin))
 
 
-def train(texts: list[bytes], labels: list[int], buckets: int = 1 << 16, dimensions: int = 8, epochs: int = 12,
+def train(texts: list[bytes], labels: list[int], buckets: int = 1 << 16, dimensions: int = 8, steps: int = 400,
           rate: float = 0.5, batch: int = 32, seed: int = 0) -> TextClassifier:
-    """Fits vectors and outputs by stochastic gradient descent on the cross-entropy."""
+    """Fits vectors and outputs by stochastic gradient descent on the cross-entropy.
+
+    Every step draws as many texts of one label as of the other, so a rare
+    label is learned as well, and few texts are trained on as long as many.
+    """
     rng = np.random.default_rng(seed)
     model = TextClassifier(rng.uniform(-1, 1, (buckets, dimensions)) / dimensions, np.zeros((dimensions, 2)), np.zeros(2))
     rows = [_bag(t, buckets) for t in texts]
     target = np.eye(2)[np.asarray(labels, int)] if len(labels) else np.zeros((0, 2))
-    total, done = epochs * len(rows), 0
-    for _ in range(epochs):
-        order = rng.permutation(len(rows))
-        for k in range(0, len(rows), batch):
-            chosen = order[k:k + batch]
-            step = rate * (1 - done / total)
-            means = np.stack([model.vectors[at].T @ share for at, share in (rows[i] for i in chosen)])
-            logits = means @ model.outputs + model.bias
-            odds = np.exp(logits - logits.max(1, keepdims=True))
-            error = target[chosen] - odds / odds.sum(1, keepdims=True)
-            back = error @ model.outputs.T
-            model.outputs += step * means.T @ error
-            model.bias += step * error.mean(0)
-            for i, change in zip(chosen, back, strict=True):
-                at, share = rows[i]
-                model.vectors[at] += step * share[:, None] * change
-            done += len(chosen)
+    kinds = [k for k in (np.flatnonzero(np.asarray(labels, int) == y) for y in (0, 1)) if len(k)]
+    for done in range(steps if kinds else 0):
+        chosen = np.concatenate([rng.choice(k, batch // len(kinds)) for k in kinds])
+        step = rate * (1 - done / steps)
+        means = np.stack([model.vectors[at].T @ share for at, share in (rows[i] for i in chosen)])
+        logits = means @ model.outputs + model.bias
+        odds = np.exp(logits - logits.max(1, keepdims=True))
+        error = target[chosen] - odds / odds.sum(1, keepdims=True)
+        back = error @ model.outputs.T
+        model.outputs += step * means.T @ error
+        model.bias += step * error.mean(0)
+        for i, change in zip(chosen, back, strict=True):
+            at, share = rows[i]
+            model.vectors[at] += step * share[:, None] * change
     return model
 
 
@@ -122,15 +123,14 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "quality
         id_col: str = "doc_id", text_col: str = "text") -> TextClassifier:
     """A classifier of the rows of ``labels`` where ``learn`` holds, joined to their texts.
 
-    Only ``most`` labelled rows are fetched. The bias is then moved from the
-    equal shares of the sample to the labels' shares in all rows to learn from.
+    Only ``most`` labelled rows are fetched. The bias is then moved from equal
+    shares in training to the labels' shares in all rows to learn from.
     With labels of one kind only, or none, every text gets the same score.
     """
     texts, marks = labelled_sample(docs, labels, learn, label, most, id_col, text_col)
     model = train(texts, marks)
     shares = {r[0]: r[1] for r in labels.where(learn).groupBy(label).count().collect()}
-    odds = [np.log((shares.get(k, 0) + 1) / (marks.count(k) + 1)) for k in (0, 1)]
-    model.bias = model.bias + np.array(odds)
+    model.bias = model.bias + np.log([shares.get(k, 0) + 1 for k in (0, 1)])
     return model
 
 
