@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from beatline.functions._col import as_col
 
-# Two-digit month and day, four-digit year, 12-hour clock, upper-case AM/PM.
+# Two-digit month and day, four-digit year, 12-hour clock, upper-case AM/PM, and nothing after it.
 EXPORT_DATE_SHAPE = (
-    r"^(0[1-9]|1[0-2])/[0-3][0-9]/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
+    r"^(0[1-9]|1[0-2])/[0-3][0-9]/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)\z"
 )
 
 # An optional sign and digits, surrounding white space allowed.

@@ -4,14 +4,12 @@ The nearest site depends only on a point's coordinates, so the search runs on
 distinct places, not rows:
 
 1. distinct (lat, lon) places of the points (map-side de-duplicated);
-2. every place paired with every site (a broadcast nested-loop join when the
-   site table is small, checked by row count; otherwise the planner's choice
-   or the forced strategy), distance computed in generated code;
-3. the least distance per place (a window over each place's site pairs; any
-   exchange it needs moves distinct places only) and the sites at exactly
-   that distance (ties all kept);
-4. rows joined back to their place's nearest sites on exact (lat, lon) - an
-   equi-join the planner broadcasts when the place table is small and splits
+2. every place paired with every site (the planner's choice, or the forced
+   strategy), distance computed in generated code;
+3. the least distance per place (a window over each place's site pairs, which
+   keeps the partitioning that made the places distinct) and the sites at
+   exactly that distance (ties all kept);
+4. rows joined back to their place's nearest sites - an equi-join the planner broadcasts when the place table is small and splits
    on skewed (busy) places otherwise.
 
 With ``key``, the least distance is then taken over all rows sharing the key,
@@ -28,7 +26,6 @@ from pyspark.sql import functions as F
 
 from beatline.functions import haversine_km
 from beatline.operators.joins import hinted
-from beatline.operators.sizing import DIMENSION_ROW_LIMIT, bounded_broadcast
 
 
 def _site_frame(sites: DataFrame, site_lat: str, site_lon: str, site_cols: Mapping[str, str]) -> DataFrame:
@@ -43,11 +40,11 @@ def site_distances(points: DataFrame, sites: DataFrame, *, site_lat: str, site_l
                    distance_col: str = "distance_km", strategy: str | None = None) -> DataFrame:
     """Every point paired with every site, with the distance between them.
 
-    Without a strategy the site table is broadcast if its row count is within
-    the dimension bound; a forced strategy is passed to the planner as a hint.
+    Without a strategy the planner decides by the size of the site table; a
+    forced one is passed to it as a hint.
     """
     s = _site_frame(sites, site_lat, site_lon, site_cols)
-    s = bounded_broadcast(s, DIMENSION_ROW_LIMIT) if strategy is None else hinted(s, strategy)
+    s = s if strategy is None else hinted(s, strategy)
     return (points.crossJoin(s)
                   .withColumn(distance_col, haversine_km(lat, lon, "__s_lat", "__s_lon"))
                   .drop("__s_lat", "__s_lon"))
@@ -77,15 +74,20 @@ def keep_key_minima(df: DataFrame, key: Sequence[str], value: str) -> DataFrame:
 
 def nearest_per_place(places: DataFrame, sites: DataFrame, *, site_lat: str, site_lon: str,
                       site_cols: Mapping[str, str], lat: str = "lat", lon: str = "lon",
-                      distance_col: str = "distance_km", strategy: str | None = None) -> DataFrame:
-    """For distinct, located places: every site at the place's least distance."""
+                      distance_col: str = "distance_km", strategy: str | None = None,
+                      by: Sequence[str] | None = None) -> DataFrame:
+    """For distinct, located places: every site at the place's least distance.
+
+    ``by`` names the columns that tell places apart, by default the coordinates.
+    """
+    by = by or (lat, lon)
     located_sites = sites.where(F.col(site_lat).isNotNull() & F.col(site_lon).isNotNull())
     pairs = site_distances(places, located_sites, site_lat=site_lat, site_lon=site_lon,
                            site_cols=site_cols, lat=lat, lon=lon, distance_col=distance_col,
                            strategy=strategy)
     # Places are distinct, so each window holds exactly one place's site
     # pairs: its size is bounded by the site count, never by the data.
-    w = Window.partitionBy(lat, lon)
+    w = Window.partitionBy(*by)
     return (pairs.withColumn("__min", F.min(distance_col).over(w))
                  .where(F.col(distance_col) == F.col("__min")).drop("__min"))
 
@@ -102,12 +104,15 @@ def nearest_sites(points: DataFrame, sites: DataFrame, *, site_lat: str, site_lo
     Output: the point columns, ``site_cols`` and ``distance_col``.
     """
     point_cols = list(points.columns)
-    places = (points.select(lat, lon)
-                    .where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-                    .distinct())
+    # Spark normalises floating-point keys anew in each operator and then does not
+    # see that rows are already partitioned by them; one text key avoids that.
+    place = F.concat_ws(",", F.col(lat) + F.lit(0.0), F.col(lon) + F.lit(0.0))
+    located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
+    places = (points.where(located).groupBy(place.alias("__place"))
+                    .agg(F.first(lat).alias(lat), F.first(lon).alias(lon)))
     hits = nearest_per_place(places, sites, site_lat=site_lat, site_lon=site_lon, site_cols=site_cols,
-                             lat=lat, lon=lon, distance_col=distance_col, strategy=strategy)
-    rows = points.join(hits, [lat, lon], "inner").select(*point_cols, *site_cols.keys(), distance_col)
+                             lat=lat, lon=lon, distance_col=distance_col, strategy=strategy, by=["__place"])
+    rows = points.where(located).withColumn("__place", place).join(hits.drop(lat, lon), "__place", "inner").select(*point_cols, *site_cols.keys(), distance_col)
     if key is not None:
         rows = keep_key_minima(rows, list(key), distance_col)
     return rows

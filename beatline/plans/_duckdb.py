@@ -7,7 +7,7 @@ and compare. These fragments are the DuckDB forms of the strict parsers.
 
 from beatline.functions.parsing import EXPORT_DATE_SHAPE
 
-_SHAPE = EXPORT_DATE_SHAPE.strip("^$")
+_SHAPE = EXPORT_DATE_SHAPE.removeprefix("^").removesuffix(r"\z")
 
 
 def date_sql(c: str) -> str:

@@ -34,7 +34,7 @@ def top_months_sql(spark: SparkSession, older: DataFrame, newer: DataFrame, k: i
     older.select("dr_no", "date_occ").createOrReplaceTempView("beatline_older_export")
     newer.select("dr_no", "date_occ").createOrReplaceTempView("beatline_newer_export")
     script = (resources.files("beatline.plans").joinpath("top_months.sql").read_text()
-              .replace("{EXPORT_DATE_SHAPE}", EXPORT_DATE_SHAPE))
+              .replace("{EXPORT_DATE_SHAPE}", EXPORT_DATE_SHAPE.replace("\\", "\\\\")))
     statements = [_without_comments(s) for s in script.split(";") if s.strip()]
     for stmt in statements[:-1]:
         spark.sql(stmt)

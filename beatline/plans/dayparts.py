@@ -18,9 +18,8 @@ PART_NAMES = tuple(name for name, _, _ in DAY_PARTS) + (DEFAULT_DAY_PART,)
 def count_day_parts(rows: DataFrame, premise_col: str, time_col: str, premise: str = STREET) -> DataFrame:
     """Rows at exactly ``premise`` per part of day, busiest first; rows without a time are left out."""
     t = parse_int(time_col)
-    return (rows.where(at_premise(premise_col, premise))
+    return (rows.where(at_premise(premise_col, premise) & t.isNotNull())
                 .select(part_of_day(t).alias("part_of_day"))
-                .where(F.col("part_of_day").isNotNull())
                 .groupBy("part_of_day").agg(F.count(F.lit(1)).alias("incident_count"))
                 .orderBy(F.col("incident_count").desc(), F.col("part_of_day")))
 
@@ -29,9 +28,12 @@ def day_parts(incidents: DataFrame, premise: str = STREET) -> DataFrame:
     return count_day_parts(incidents, "premis_desc", "time_occ", premise)
 
 
-def day_parts_from_lines(lines: DataFrame, premise: str = STREET) -> DataFrame:
-    """``day_parts`` over raw export lines: drop header lines, split quote-aware, count."""
-    fields = parse_lines(drop_header_lines(lines), keep=())
+def day_parts_from_lines(lines: DataFrame, premise: str = STREET, headers: DataFrame | None = None) -> DataFrame:
+    """``day_parts`` over raw export lines: drop header lines, split quote-aware, count.
+
+    ``headers`` names the header texts where the lines have no numbers.
+    """
+    fields = parse_lines(drop_header_lines(lines, headers), keep=())
     return count_day_parts(fields, "premis_desc", "time_occ", premise)
 
 

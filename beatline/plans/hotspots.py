@@ -5,20 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from beatline.operators.kmeans import kmeans_fixed_rounds
-from beatline.operators.sizing import require_bounded
 from beatline.plans._inputs import all_incidents, table
 from beatline.plans.stations import firearm_located
 
 ROUNDS = 20
 
-# Centres are written into each round's query as literals, so their number is
-# kept small (one per station here).
-MAX_CENTRES = 1_000
-
 
 def kmeans_firearm_hotspots(incidents: DataFrame, stations: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """One centre per station (labelled by its area), moved for ``rounds`` rounds."""
-    starts = require_bounded(stations.select("area", "y", "x"), MAX_CENTRES, "stations").collect()
+    starts = stations.select("area", "y", "x").collect()
     start = [(int(r["area"]), float(r["y"]), float(r["x"])) for r in starts]
     points = firearm_located(incidents).select("lat", "lon")
     _, result = kmeans_fixed_rounds(points, start, rounds)

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatline.functions import descent_label, in_year, is_firearm, is_known_descent, parse_money, zip5
-from beatline.operators import hinted, require_bounded, top_k
-from beatline.operators.sizing import DIMENSION_ROW_LIMIT
+from beatline.operators import hinted, top_k
 from beatline.plans._duckdb import ALL_INCIDENTS, DESCENT_SQL, date_sql, money_sql
 from beatline.plans._inputs import all_incidents, occurred_on, older_incidents, table
 
@@ -113,10 +112,10 @@ def descent_income_extremes_by_year(incidents: DataFrame, geocodes: DataFrame, i
 def income_quintiles(incomes: DataFrame, buckets: int = 5) -> DataFrame:
     """City income rows split into near-equal income groups, 1 lowest.
 
-    The income table is a fixed-size dimension (a few hundred rows); its size
-    is checked before the one ordered window over it.
+    The income table has a few hundred rows whatever the number of incidents,
+    so one ordered window over it is enough.
     """
-    rows = city_incomes(require_bounded(incomes, DIMENSION_ROW_LIMIT, "incomes")).where(F.col("income").isNotNull())
+    rows = city_incomes(incomes).where(F.col("income").isNotNull())
     w = Window.orderBy(F.col("income").asc(), F.col("zip").asc(), F.col("community").asc())
     return rows.select("zip", F.ntile(buckets).over(w).alias("quintile"))
 

@@ -23,12 +23,12 @@ def incident_row_count(exports: DataFrame) -> DataFrame:
     return exports.agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def write_typed_incidents(exports: DataFrame, path: str) -> tuple[int, str]:
-    """Write the typed incident table; report its row count and schema."""
-    typed = ingest_incidents(exports)
-    typed.write.mode("errorifexists").parquet(path)
-    written = typed.sparkSession.read.parquet(path)
-    return written.count(), written.schema.simpleString()
+def ingest_with_report(exports: DataFrame, path: str) -> DataFrame:
+    """Write the typed incident table to ``path``/table and its row count and schema to ``path``/report."""
+    spark = exports.sparkSession
+    ingest_incidents(exports).write.mode("errorifexists").parquet(f"{path}/table")
+    ingest_report(spark, f"{path}/table").write.mode("errorifexists").json(f"{path}/report")
+    return spark.read.parquet(f"{path}/table")
 
 
 def ingest_report(spark: SparkSession, path: str) -> DataFrame:
@@ -46,13 +46,13 @@ def with_occurrence_year(exports: DataFrame) -> DataFrame:
 def write_incidents_by_year(exports: DataFrame, path: str, tasks: int | None = None) -> None:
     """Write the typed incidents partitioned by occurrence year.
 
-    Rows are range-partitioned on (year, occurrence day) before writing: each
+    Rows are range-partitioned on (year, occurrence day, id) before writing: each
     task holds one contiguous slice of the calendar, so it writes into one or
     two year folders, and a year with very many rows is split over many tasks
     instead of landing in one. NULL years land in Spark's default NULL folder.
     """
     rows = with_occurrence_year(exports)
-    keys = [F.col("year").asc_nulls_first(), F.col("occurred_on").asc_nulls_first()]
+    keys = [F.col("year").asc_nulls_first(), F.col("occurred_on").asc_nulls_first(), F.col("incident_id")]
     ranged = rows.repartitionByRange(tasks, *keys) if tasks else rows.repartitionByRange(*keys)
     ranged.write.mode("errorifexists").partitionBy("year").parquet(path)
 
@@ -76,10 +76,8 @@ def parse_incident_lines(lines: DataFrame) -> DataFrame:
 # ---- job entry points -----------------------------------------------------
 
 def ingest_incidents_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Writes the typed incident table under the shared checkpoint folder and returns it read back."""
-    path = fresh_dir(spark, "typed_incidents")
-    write_typed_incidents(all_incidents(spark, base_dir), path)
-    return spark.read.parquet(path)
+    """Writes the typed incident table and a report on it under the shared checkpoint folder; returns the table."""
+    return ingest_with_report(all_incidents(spark, base_dir), fresh_dir(spark, "typed_incidents"))
 
 
 def incident_row_count_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from beatline.functions import parse_date, parse_int
 from beatline.plans._duckdb import ALL_INCIDENTS, date_sql, int_sql
 from beatline.plans._inputs import all_incidents, newer_incidents, older_incidents, table
 from beatline.sources.layouts import EXPORT_COLUMNS
-from beatline.sources.lines import count_fields
+from beatline.sources.lines import count_fields, header_row, header_texts
 from beatline.sources.readers import NEWER_EXPORT, OLDER_EXPORT
 from beatline.workspace import fresh_dir
 
@@ -143,19 +143,21 @@ def write_upsert(target: DataFrame, updates: DataFrame, path: str, key: str = "d
 
 def export_file_checks(lines: DataFrame, width: int = EXPORT_WIDTH) -> DataFrame:
     """Per export file: header, data, short and long lines, and the last line number."""
-    # One row per file with its header text(s), so the join never multiplies lines.
-    headers = (lines.where(F.col("line_no") == 1)
-                    .groupBy("file_name").agg(F.collect_set("value").alias("__headers")))
-    tagged = lines.join(headers, "file_name", "left")
-    is_header = F.coalesce(F.array_contains("__headers", F.col("value")), F.lit(False))
+    # Counted per file and header text first, so a large file is few rows in the shuffle.
+    nth = F.coalesce(F.array_position("__headers", F.col("value")), F.lit(0))
     n = count_fields("value")
-    return (tagged.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.count_if(is_header).alias("header_lines"),
-        F.count_if(~is_header).alias("data_lines"),
-        F.count_if(~is_header & (n < width)).alias("short_lines"),
-        F.count_if(~is_header & (n > width)).alias("long_lines"),
-        F.max("line_no").alias("max_line_no")))
+    parts = (lines.crossJoin(header_row(header_texts(lines)))
+             .select("file_name", "line_no", nth.alias("__nth"), n.alias("__fields"))
+             .groupBy("file_name", "__nth").agg(
+                 F.count(F.lit(1)).alias("lines"), F.max("line_no").alias("max_line_no"),
+                 F.count_if(F.col("__fields") < width).alias("short"), F.count_if(F.col("__fields") > width).alias("long"),
+                 F.coalesce(F.bool_or(F.col("line_no") == 1) & (F.col("__nth") > 0), F.lit(False)).alias("header")))
+    headers, data = F.col("header"), ~F.col("header")
+    total = lambda rows, value: F.sum(F.when(rows, F.col(value)).otherwise(0))
+    return parts.groupBy("file_name").agg(
+        F.sum("lines").alias("line_count"), total(headers, "lines").alias("header_lines"),
+        total(data, "lines").alias("data_lines"), total(data, "short").alias("short_lines"),
+        total(data, "long").alias("long_lines"), F.max("max_line_no").alias("max_line_no"))
 
 
 # ---- job entry points -----------------------------------------------------

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.functions import haversine_km, is_firearm, is_located
-from beatline.operators import bounded_broadcast, hinted, nearest_per_place, nearest_sites
+from beatline.operators import hinted, nearest_per_place, nearest_sites
 from beatline.plans._duckdb import ALL_INCIDENTS, LOCATED, date_sql, haversine_sql
 from beatline.plans._inputs import all_incidents, occurred_on, table
 
@@ -40,7 +40,7 @@ def with_assigned_station(incidents: DataFrame, stations: DataFrame, strategy: s
     doubles the row.
     """
     st = _stations(stations)
-    st = bounded_broadcast(st) if strategy is None else hinted(st, strategy)
+    st = st if strategy is None else hinted(st, strategy)
     joined = incidents.join(st, incidents["area"] == st["station_area"], "inner")
     return joined.withColumn("distance_km", haversine_km("lat", "lon", "station_lat", "station_lon"))
 
@@ -64,7 +64,7 @@ def assigned_station_distance(incidents: DataFrame, stations: DataFrame) -> Data
 
 def incident_station_distances(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Every located row paired with every station (rows x stations pairs)."""
-    st = bounded_broadcast(_stations(stations))
+    st = _stations(stations)
     pairs = located(incidents).select("dr_no", "lat", "lon").crossJoin(st)
     return pairs.select(F.col("dr_no").alias("incident_id"), "station_area", "division",
                         haversine_km("lat", "lon", "station_lat", "station_lon").alias("distance_km"))
@@ -155,7 +155,7 @@ def nearest_vs_assigned_mismatch(incidents: DataFrame, stations: DataFrame) -> D
     """
     rows = located(incidents).select("area", "lat", "lon")
     st = _stations(stations)
-    handled = rows.join(bounded_broadcast(st.select("station_area")), rows["area"] == F.col("station_area"))
+    handled = rows.join(st.select("station_area"), rows["area"] == F.col("station_area"))
     located_counts = handled.groupBy("area").agg(F.count(F.lit(1)).alias("located_count"))
     matched = (with_nearest_station(rows, stations, per_key=False)
                .where(F.col("station_area") == F.col("area"))
@@ -171,7 +171,7 @@ def station_load_comparison(incidents: DataFrame, stations: DataFrame) -> DataFr
     rows = located(incidents).select("area", "lat", "lon")
     st = _stations(stations)
     assigned = (rows.groupBy("area").agg(F.count(F.lit(1)).alias("n"))
-                    .join(bounded_broadcast(st.select("station_area", "division")),
+                    .join(st.select("station_area", "division"),
                           F.col("area") == F.col("station_area"))
                     .groupBy("division").agg(F.sum("n").alias("assigned_count")))
     nearest = (with_nearest_station(rows, stations, per_key=False)

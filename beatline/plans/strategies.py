@@ -19,6 +19,7 @@ from beatline.operators import JOIN_STRATEGIES
 from beatline.plans._inputs import all_incidents, older_incidents, table
 from beatline.plans.income import descent_by_income_tiers
 from beatline.plans.stations import distance_summary_by_year_and_division, station_distance_pairs
+from beatline.workspace import fresh_dir
 
 SITES = ("assigned", "nearest")
 
@@ -61,33 +62,49 @@ def physical_plan(df: DataFrame) -> str:
     return buf.getvalue()
 
 
-def profile_strategies(build: Callable[[str], DataFrame], strategies=JOIN_STRATEGIES) -> DataFrame:
-    """Run ``build(strategy)`` for each strategy; record rows, physical plan and wall time.
+def run_strategies(spark: SparkSession, build: Callable[[str], DataFrame],
+                   strategies=JOIN_STRATEGIES) -> tuple[DataFrame, DataFrame]:
+    """Run ``build(strategy)`` for each strategy: (all rows, one record per strategy).
 
-    Each result is materialised by a full aggregate over its rows (not a
-    ``show``), so the timing covers the whole plan.
+    The reports are a few rows, so they are fetched, which computes every column.
+    A record holds the wall time of that run and the plan that adaptive
+    execution ended with.
     """
-    records = []
-    spark = None
+    rows, records, schema = [], [], None
     for strategy in strategies:
         df = build(strategy)
-        spark = df.sparkSession
-        plan = physical_plan(df)
         start = time.perf_counter()
-        rows = df.count()
-        records.append((strategy, rows, time.perf_counter() - start, plan))
-    return spark.createDataFrame(records, "strategy string, result_rows long, wall_seconds double, plan string")
+        found = df.collect()
+        seconds = time.perf_counter() - start
+        rows, schema = rows + found, df.schema
+        records.append((strategy, len(found), seconds, physical_plan(df)))
+    return spark.createDataFrame(rows, schema), spark.createDataFrame(
+        records, "strategy string, result_rows long, wall_seconds double, plan string")
+
+
+def profile_strategies(build: Callable[[str], DataFrame], strategies=JOIN_STRATEGIES) -> DataFrame:
+    """Rows, final physical plan and wall time of ``build(strategy)`` for each strategy."""
+    return run_strategies(SparkSession.active(), build, strategies)[1]
 
 
 # ---- job entry points -----------------------------------------------------
 
+def _recorded(spark: SparkSession, name: str, build: Callable[[str], DataFrame]) -> DataFrame:
+    """The rows of all strategies; their plans and times are written under the shared checkpoint folder."""
+    rows, records = run_strategies(spark, build)
+    records.write.json(fresh_dir(spark, name))
+    return rows
+
+
 def descent_by_strategy_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return descent_by_strategy(older_incidents(spark, base_dir), table(spark, base_dir, "geocodes"),
-                               table(spark, base_dir, "incomes"))
+    inc, geo, incomes = (older_incidents(spark, base_dir), table(spark, base_dir, "geocodes"),
+                         table(spark, base_dir, "incomes"))
+    return _recorded(spark, "descent_strategies", lambda s: descent_by_strategy(inc, geo, incomes, strategies=(s,)))
 
 
 def distance_by_strategy_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distance_by_strategy(all_incidents(spark, base_dir), table(spark, base_dir, "stations"))
+    inc, st = all_incidents(spark, base_dir), table(spark, base_dir, "stations")
+    return _recorded(spark, "distance_strategies", lambda s: distance_by_strategy(inc, st, strategies=(s,)))
 
 
 def descent_strategy_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:

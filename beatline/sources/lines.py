@@ -6,7 +6,9 @@ lines never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.functions._col import as_col
@@ -14,8 +16,8 @@ from beatline.sources.layouts import EXPORT_COLUMNS, EXPORT_TEXT_DDL
 
 CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-# A double-quoted field: quotes around, doubled quotes inside.
-QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# Text between two quotes; a field with doubled quotes inside is several of them.
+QUOTED_FIELD = r'"[^"]*"'
 
 
 def header_texts(lines: DataFrame) -> DataFrame:
@@ -26,12 +28,25 @@ def header_texts(lines: DataFrame) -> DataFrame:
 def drop_header_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Remove every line equal to a header text.
 
-    The header set has one row per distinct header, so the planner broadcasts
-    it at run time; the lines themselves are never shuffled.
+    The header texts, one per export format, are sent to the lines as a single
+    row, so the lines are never shuffled.
     """
-    if headers is None:
-        headers = header_texts(lines)
-    return lines.join(headers, on="value", how="left_anti")
+    known = header_row(header_texts(lines) if headers is None else headers)
+    is_header = F.coalesce(F.array_contains("__headers", F.col("value")), F.lit(False))
+    return lines.crossJoin(known).where(~is_header).drop("__headers")
+
+
+def header_row(headers: DataFrame) -> DataFrame:
+    """All header texts as one row with an array, empty if there are none."""
+    return headers.agg(F.collect_set("value").alias("__headers"))
+
+
+def first_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Distinct first lines of text files (one column ``value``), as ``header_texts`` gives for numbered lines."""
+    lines = spark.read.text(paths).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("nth"))
+    return lines.where("start = 0").groupBy("file").agg(F.min_by("value", "nth").alias("value")).select("value").distinct()
 
 
 def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:

@@ -78,9 +78,9 @@ def read_export_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
     """CSV export files (with a header line) into the export layout.
 
     Fields are bound by position; a quoted field may hold commas and doubled
-    quotes; empty fields are NULL; unparsable numbers are NULL.
+    quotes and line breaks; empty fields are NULL; unparsable numbers are NULL.
     """
-    text = (spark.read.schema(EXPORT_TEXT_DDL).options(**CSV_READ_OPTIONS).csv(paths))
+    text = spark.read.schema(EXPORT_TEXT_DDL).options(**CSV_READ_OPTIONS, multiLine=True).csv(paths)
     return type_export_text(text)
 
 

@@ -20,26 +20,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from beatline.functions import is_firearm, parse_date, parse_int, part_of_day
 from beatline.sources.layouts import EXPORT_SCHEMA, EXPORT_TEXT_DDL, LINE_SCHEMA
-from beatline.sources.lines import parse_lines
+from beatline.sources.lines import drop_header_lines, parse_lines
 from beatline.sources.readers import CSV_READ_OPTIONS, type_export_text, typed_incidents
 
 STREET = "STREET"
 
 
-def _file_stream(spark: SparkSession, schema, folder: str, file_glob: str | None,
-                 max_files_per_trigger: int | None) -> DataFrame:
+def _file_stream(spark: SparkSession, schema, folder: str, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
-def export_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Export files (Parquet, export layout) arriving in ``folder``, optionally only names matching ``file_glob``."""
-    return _file_stream(spark, EXPORT_SCHEMA, folder, file_glob, max_files_per_trigger)
+def export_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Export files (Parquet, export layout) arriving in ``folder``, which may be a pattern for several."""
+    return _file_stream(spark, EXPORT_SCHEMA, folder, max_files_per_trigger)
 
 
 def export_csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,10 +46,9 @@ def export_csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     return type_export_text(reader.csv(folder))
 
 
-def lines_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+def lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Export text lines (line_id, file_name, line_no, value) arriving as Parquet files in ``folder``."""
-    return _file_stream(spark, LINE_SCHEMA, folder, file_glob, max_files_per_trigger)
+    return _file_stream(spark, LINE_SCHEMA, folder, max_files_per_trigger)
 
 
 def _start(writer, checkpoint: str, available_now: bool):
@@ -102,13 +97,11 @@ DAY_PART_KEYS = ["part_of_day"]
 
 def street_day_parts(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Street lines per part of day, header lines removed (works on streams and tables)."""
-    data = (lines.where(F.col("line_no") != 1)
-                 .join(headers, on="value", how="left_anti"))
+    data = drop_header_lines(lines.where(F.col("line_no") != 1), headers)
     fields = parse_lines(data, keep=())
     t = parse_int("time_occ")
-    return (fields.where(F.col("premis_desc") == STREET)
+    return (fields.where((F.col("premis_desc") == STREET) & t.isNotNull())
                   .select(part_of_day(t).alias("part_of_day"))
-                  .where(F.col("part_of_day").isNotNull())
                   .groupBy("part_of_day").agg(F.count(F.lit(1)).alias("incident_count")))
 
 

@@ -88,3 +88,9 @@ def test_parsers_do_not_depend_on_ansi_mode(spark, ansi):
         assert one_col(spark, ["Q", "H"], descent_label) == [None, "Hispanic/Latin/Mexican"]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_dates_end_where_the_text_ends(spark):
+    texts = ["12/31/2015 11:59:59 PM", "12/31/2015 11:59:59 PM\n", "12/31/2015 11:59:59 PM "]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_date("t")).collect()
+    assert [r[0] is not None for r in found] == [True, False, False]
