@@ -25,9 +25,8 @@ def codec():
 def test_codec_equals_the_library(codec):
     known, rng = Tokenizer.from_file(TOKENIZER), random.Random(1)
     texts = ODD + ["".join(rng.choices("ab c\n\t é'’.,1中", k=rng.randrange(400))) for _ in range(400)]
-    for text in texts:
+    for text, packed in zip(texts, codec.encode(texts), strict=True):
         ids = known.encode(text, add_special_tokens=False).ids
-        packed = codec.encode(text)
         assert np.frombuffer(packed, "<u4").tolist() == ids
         assert codec.decode(packed) == known.decode(ids, skip_special_tokens=False)
 
