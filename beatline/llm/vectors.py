@@ -41,12 +41,15 @@ def _signed(tables: int, bits: int) -> Callable:
 def _linked(least: float) -> Callable:
     """Compares the vectors of two blocks of one bucket, or of one block with itself."""
 
+    nothing = pa.table({c: pa.array([], pa.int64()) for c in ("node", "links", "root")})
+
     def link(group: pa.Table) -> pa.Table:
-        group = group.sort_by("node")
         node, copies, block = (group.column(c).to_numpy() for c in ("node", "copies", "block"))
+        order = np.argsort(node)
+        node, copies, block = node[order], copies[order], block[order]
         table, one, two = (group.column(c)[0].as_py() for c in ("table", "one", "two"))
-        vectors = np.array(group.column("vector").to_pylist(), float)
-        signs = np.array(group.column("signs").to_pylist())
+        vectors, signs = (group.column(c).combine_chunks().flatten().to_numpy().reshape(len(node), -1)[order]
+                          for c in ("vector", "signs"))
         norms = np.sqrt((vectors * vectors).sum(1))
         left, right = np.flatnonzero(block == one), np.flatnonzero(block == two)
         cosine = vectors[left] @ vectors[right].T / norms[left][:, None] / norms[right]
@@ -55,6 +58,8 @@ def _linked(least: float) -> Callable:
         new = (a < b) if one == two else np.ones(len(a), bool)
         new &= ~(signs[a, :table] == signs[b, :table]).any(1)  # a pair counts in the first table where it meets
         a, b = a[new], b[new]
+        if not len(a):
+            return nothing
         links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
         root = np.arange(len(node))
         while True:  # the least member that links lead to; paths halve in every round
