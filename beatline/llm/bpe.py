@@ -196,12 +196,12 @@ class ByteBPE:
             self.known = {}
         known = self.known
         known.update(self.added)
-        new = list(set(chain.from_iterable(texts)).difference(known))
-        words = [[p] if p.isascii() and p[1:].isalpha() and p[0] == " " else self.find(p) for p in new]
-        distinct = list(set(chain.from_iterable(words)))
-        packed = self.merger.packed([w.encode("utf-8", "surrogatepass") for w in distinct])
-        ids = dict(zip(distinct, packed, strict=True)).__getitem__
-        known.update((p, ids(w[0]) if len(w) == 1 else b"".join(map(ids, w))) for p, w in zip(new, words, strict=True))
+        new = set(chain.from_iterable(texts)).difference(known)
+        cut = {p: self.find(p) for p in new if not (p.isascii() and p[1:].isalpha() and p[0] == " ")}
+        words = list(new.difference(cut).union(chain.from_iterable(cut.values())).difference(known))
+        packed = self.merger.packed([w.encode("utf-8", "surrogatepass") for w in words])
+        known.update(zip(words, packed, strict=True))
+        known.update([(p, b"".join(map(known.__getitem__, w))) for p, w in cut.items()])
         for pieces in texts:
             yield b"".join(map(known.__getitem__, pieces))
 
