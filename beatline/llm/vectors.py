@@ -2,125 +2,197 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from math import acos, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatline.llm.components import connected_components
-from beatline.llm.tables import written
+from beatline.llm.tables import row_key, written
 
-#: Vectors of one bucket that are compared in one step; fuller buckets are cut into blocks that meet two by two.
-BLOCK = 512
+#: Members of one group that meet in one step; fuller groups are cut into blocks that meet two by two.
+BLOCK = 4096
+#: Bytes of a signature that belong to one table: 16 hyperplanes.
+TABLE_BYTES = 2
 
 
-def signatures(vectors: np.ndarray, tables: int, bits: int, seed: int = 0) -> np.ndarray:
-    """For each vector and table, on which side of ``bits`` random hyperplanes it lies."""
-    planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], tables * bits))
-    sides = (vectors @ planes > 0).reshape(len(vectors), tables, bits)
-    return sides @ (1 << np.arange(bits))
+def signatures(vectors: np.ndarray, tables: int, seed: int = 0) -> np.ndarray:
+    """For each vector, on which side of random hyperplanes it lies: TABLE_BYTES bytes for each table."""
+    planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], tables * TABLE_BYTES * 8))
+    return np.packbits(vectors @ planes > 0, axis=1)
 
 
-def _signed(tables: int, bits: int) -> Callable:
+def _signed(tables: int) -> Callable:
+    """Puts the signature in place of the vector; null for one that can have no cosine."""
+
     def sign(batches):
         for batch in batches:
-            rows = batch.column("vector").to_pylist()
-            found: list = [None] * len(rows)
-            for size in {len(r) for r in rows}:
-                at = [k for k, r in enumerate(rows) if len(r) == size]
-                for k, own in zip(at, signatures(np.array([rows[k] for k in at]), tables, bits).tolist(), strict=True):
-                    found[k] = own
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int32()))],
-                                             [*batch.schema.names, "signs"])
+            column = batch.column("vector")
+            found: list = [None] * len(column)
+            sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+            for size in np.unique(sizes[sizes > 0]):
+                at = np.flatnonzero(sizes == size)
+                vectors = _matrix(column.take(pa.array(at)), size)
+                sound = np.isfinite(vectors).all(1) & vectors.any(1)
+                for k, own in zip(at[sound].tolist(), signatures(vectors[sound], tables), strict=True):
+                    found[k] = own.tobytes()
+            yield pa.RecordBatch.from_arrays([*batch.drop_columns("vector").columns, pa.array(found, pa.binary())],
+                                             [*batch.drop_columns("vector").schema.names, "signs"])
 
     return sign
 
 
-def _linked(least: float) -> Callable:
-    """Compares the vectors of two blocks of one bucket, or of one block with itself."""
-
-    nothing = pa.table({c: pa.array([], pa.int64()) for c in ("node", "links", "root")})
-
-    def link(group: pa.Table) -> pa.Table:
-        node, copies, block = (group.column(c).to_numpy() for c in ("node", "copies", "block"))
-        order = np.argsort(node)
-        node, copies, block = node[order], copies[order], block[order]
-        table, one, two = (group.column(c)[0].as_py() for c in ("table", "one", "two"))
-        vectors, signs = (group.column(c).combine_chunks().flatten().to_numpy().reshape(len(node), -1)[order]
-                          for c in ("vector", "signs"))
-        norms = np.sqrt((vectors * vectors).sum(1))
-        left, right = np.flatnonzero(block == one), np.flatnonzero(block == two)
-        cosine = vectors[left] @ vectors[right].T / norms[left][:, None] / norms[right]
-        a, b = np.nonzero(cosine >= least)
-        a, b = left[a], right[b]
-        new = (a < b) if one == two else np.ones(len(a), bool)
-        new &= ~(signs[a, :table] == signs[b, :table]).any(1)  # a pair counts in the first table where it meets
-        a, b = a[new], b[new]
-        if not len(a):
-            return nothing
-        links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
-        root = np.arange(len(node))
-        while True:  # the least member that links lead to; paths halve in every round
-            before = root.copy()
-            np.minimum.at(root, a, before[b])
-            np.minimum.at(root, b, before[a])
-            root = root[root]
-            if (root == before).all():
-                break
-        has = np.flatnonzero(links)
-        return pa.table({"node": node[has], "links": links[has].astype(np.int64), "root": node[root[has]]})
+def _matrix(vectors: pa.Array, size: int) -> np.ndarray:
+    """Vectors of one length in double precision; null components become NaN."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, size)
+
+
+def _alike(batch: pa.RecordBatch, least: float) -> Callable:
+    """Tells which rows have signatures that vectors of cosine ``least`` could have, to five standard deviations."""
+    signs = np.frombuffer(b"".join(batch.column("signs").to_pylist()), np.uint16).reshape(len(batch), -1)
+    bits, apart = signs.shape[1] * 16, acos(least) / pi
+    most = bits * apart + 5 * sqrt(bits * apart * (1 - apart))
+    return lambda a, b: np.bitwise_count(signs[a] ^ signs[b]).sum(1, dtype=np.int64) <= most
+
+
+def _close(batch: pa.RecordBatch, least: float) -> Callable:
+    """Tells which rows have vectors with a cosine of at least ``least``."""
+    column = batch.column("vector")
+    sizes = pc.list_value_length(column).to_numpy()
+    vectors = np.zeros((len(sizes), sizes.max()))  # shorter vectors belong to other groups
+    for size in np.unique(sizes):
+        at = np.flatnonzero(sizes == size)
+        vectors[at, :size] = _matrix(column.take(pa.array(at)), size)
+    norms = np.sqrt((vectors * vectors).sum(1))
+    return lambda a, b: np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b]) >= least
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows sorted by group, one and two, cut between groups; with each row's number of its group."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pa.concat_batches([held, batch])
+        number = _numbered(held)
+        last = int(np.searchsorted(number, number[-1])) if len(number) else 0
+        if last:
+            yield held.slice(0, last), number[:last]
+            held = held.slice(last)
+    if held is not None and len(held):
+        yield held, _numbered(held)
+
+
+def _numbered(batch: pa.RecordBatch) -> np.ndarray:
+    keys = np.stack([batch.column(c).to_numpy() for c in ("group", "one", "two")])
+    return np.concatenate(([0], np.cumsum((keys[:, 1:] != keys[:, :-1]).any(0))))[:len(batch)]
+
+
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Gives all that the links a-b connect the same, least root."""
+    while True:
+        differ = root[a] != root[b]
+        if not differ.any():
+            return
+        a, b = a[differ], b[differ]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
+def _linked(test: Callable, least: float, count: bool) -> Callable:
+    """Compares all members of each group, a step of the sorted rows at a time.
+
+    Gives (node, links, root) for members with links. Without ``count``, pairs
+    that are connected already are passed over.
+    """
+
+    def link(batches):
+        for batch, group in _whole_groups(batches):
+            node, copies, block, one, two = (batch.column(c).to_numpy() for c in ("node", "copies", "block", "one", "two"))
+            passes, links, root = test(batch, least), np.zeros(len(node), np.int64), np.arange(len(node))
+            a = np.arange(len(node))
+            for step in range(1, len(node)):
+                a = a[:np.searchsorted(a, len(node) - step)]
+                a = a[group[a] == group[a + step]]
+                if not len(a):
+                    break
+                new = (one[a] == two[a]) | (block[a] != block[a + step])
+                if not count:
+                    new &= root[a] != root[a + step]
+                left = a[new]
+                left = left[passes(left, left + step)]
+                links[left] += copies[left + step]
+                links[left + step] += copies[left]
+                _join(root, left, left + step)
+            has = np.flatnonzero(links)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (node[has], links[has], node[root[has]])],
+                                             ["node", "links", "root"])
 
     return link
 
 
-def similar_vectors(rows: DataFrame, least: float = 0.98, tables: int = 16, bits: int = 12, id_col: str = "vec_id",
+def _meetings(members: DataFrame, name: str) -> DataFrame:
+    """Brings the rows of each ``group`` together; those of a group beyond BLOCK rows in blocks, two by two."""
+    full = written(members.groupBy("group").count().where(F.col("count") > BLOCK)
+                   .select("group", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")), name)
+    blocked = (members.join(full, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+               .withColumn("block", F.pmod(F.hash("node"), "blocks"))
+               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    return (blocked.withColumn("one", F.least("block", "other")).withColumn("two", F.greatest("block", "other"))
+            .drop("other", "blocks").repartition("group", "one", "two").sortWithinPartitions("group", "one", "two"))
+
+
+def similar_vectors(rows: DataFrame, least: float = 0.98, tables: int = 16, id_col: str = "vec_id",
                     vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """One row (id, n_links, component_id, kept) per vector.
 
     Vectors with equal labels and a cosine of at least ``least`` are linked.
     Equal vectors are one class, compared once and counted with all copies.
-    Classes meet where all ``bits`` signs of one of ``tables`` tables are equal;
-    every candidate pair is then compared in double precision, so no link is
-    wrong. At a cosine of 0.98 a bit differs with a chance of 0.064, so a pair
-    is missed in all 16 tables with a chance below one in ten thousand.
-    More rows need more bits, and more tables with them.
+    Classes meet where all 16 signs of one of ``tables`` tables are equal. Only
+    signatures travel there; those that are near enough make groups of
+    candidates. Each vector then goes to its group, where all pairs are
+    compared in double precision, so no link is wrong. At a cosine of 0.98 a
+    sign differs with a chance of 0.064, so two vectors miss each other in all
+    16 tables with a chance of one in a thousand, and less the more alike they
+    are or the more vectors lie near both.
 
     Null labels, ids and vectors, and vectors that are zero, of no length or
     hold null or non-finite components link with nothing; a null id has a null
-    component. Vectors of different lengths are never linked.
+    component. Vectors of different lengths are never linked. Rows that share
+    an id share their links.
     """
-    all_rows = written(rows.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"),
-                                   F.col(vector_col).cast("array<double>").alias("vector"))
-                       .withColumn("hash", F.xxhash64("vector")), "vectors")
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    sound = all_rows.where(F.col("label").isNotNull() & F.col("id").isNotNull() & finite
-                           & F.exists("vector", lambda x: x != 0))
-    classes = written(sound.groupBy("label", "hash", "vector").agg(F.min("id").alias("node"), F.count("id").alias("copies")),
-                      "vector-classes")
-    shape = "label " + all_rows.schema["label"].dataType.simpleString()
-    signed = classes.select("label", "node", "copies", "vector").mapInArrow(
-        _signed(tables, bits), f"{shape}, node long, copies long, vector array<double>, signs array<int>")
-    signed = written(signed, "signed-vectors")
-    bucket = ["table", "label", "size", "sign"]
-    keyed = signed.select("*", F.size("vector").alias("size"), F.posexplode("signs").alias("table", "sign"))
-    counts = keyed.groupBy(*bucket).agg(F.ceil(F.count("sign") / BLOCK).cast("int").alias("blocks"),
-                                        F.count("sign").alias("members")).where("members > 1").drop("members")
-    blocked = keyed.join(written(counts, "buckets"), bucket).withColumn("block", F.pmod(F.hash("node"), "blocks"))
-    met = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        *bucket, "node", "copies", "vector", "signs", "block", F.least("block", "other").alias("one"),
-        F.greatest("block", "other").alias("two"))
-    found = written(met.groupBy(*bucket, "one", "two").applyInArrow(_linked(least), "node long, links long, root long"),
-                    "vector-links")
-    joined = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    known = written(classes.join(links, "node", "left").join(joined, "node", "left").select(
-        "label", "hash", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
-        F.coalesce("component", "node").alias("component"), F.lit(True).alias("known")), "vector-components")
-    result = all_rows.join(known, (all_rows["hash"] == known["hash"]) & (all_rows["label"] == known["label"])
-                           & (all_rows["vector"] == known["vector"]) & all_rows["id"].isNotNull(), "left")
+    kind = rows.schema[vector_col].dataType.simpleString()
+    vector = F.col(vector_col) if kind == "array<float>" else F.col(vector_col).cast("array<double>")
+    source = rows.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"),
+                         F.when(F.col(label_col).isNotNull(), F.xxhash64(label_col, F.size(vector_col))).alias("space"),
+                         row_key(F.col(label_col), vector).alias("class"))
+    signed = source.mapInArrow(_signed(tables), "id long, space long, class struct<a: long, b: int>, signs binary")
+    sound = F.col("id").isNotNull() & F.col("space").isNotNull() & F.col("signs").isNotNull()
+    signed = written(signed.withColumn("class", F.when(sound, F.col("class"))), "vector-signs")
+    classes = written(signed.where("class is not null").groupBy("class").agg(
+        F.min("id").alias("node"), F.count("id").alias("copies"), F.first("space").alias("space"),
+        F.first("signs").alias("signs")), "vector-classes")
+    places = F.array(*(F.xxhash64("space", F.lit(k), F.substring("signs", k * TABLE_BYTES + 1, TABLE_BYTES))
+                       for k in range(tables)))
+    found = "node long, links long, root long"
+    near = _meetings(classes.select("node", "copies", "signs", F.explode(places).alias("group")), "full-buckets").mapInArrow(
+        _linked(_alike, least, count=False), found)
+    groups = connected_components(near.select("node", "root"))
+
+    candidates = written(classes.join(groups, "node").select("class", "node", "copies", F.col("component").alias("group")),
+                         "vector-candidates")
+    members = (source.withColumnRenamed("id", "node").join(candidates, ["class", "node"])
+               .dropDuplicates(["class", "node"]).select("group", "node", "copies", "vector"))
+    links = written(_meetings(members, "full-groups").mapInArrow(_linked(_close, least, count=True), found), "vector-links")
+    joined = connected_components(links.select("node", "root"))
+    known = (classes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+             .join(joined, "node", "left")
+             .select("class", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
+                     F.coalesce("component", "node").alias("component")))
+    result = signed.select("id", "class").join(written(known, "vector-components"), "class", "left")
     component = F.coalesce("component", "id")
     return result.select(F.col("id").alias(id_col), F.coalesce("links", F.lit(0)).alias("n_links"),
-                         F.when(F.col("id").isNotNull(), component).alias("component_id"),
-                         (F.col("id") == component).alias("kept"))
+                         component.alias("component_id"), (F.col("id") == component).alias("kept"))
