@@ -8,6 +8,7 @@ import xxhash
 
 from beatline.llm.components import connected_components
 from beatline.llm.simhash import PAIRED, drop_near_duplicates, fingerprint, fingerprint_links, near_duplicates
+from beatline.llm import vectors as vector_groups
 from beatline.llm.vectors import similar_vectors
 
 
@@ -84,7 +85,9 @@ def test_empty_table_and_unknown_distance(spark):
     assert fingerprint(None) == 0
 
 
-def test_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("block", [vector_groups.BLOCK, 40])  # with 40, groups and buckets are cut into blocks
+def test_vectors_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(vector_groups, "BLOCK", block)
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((6, 24))
     vectors = [(centres[k % 6] + rng.standard_normal(24) * 0.08).tolist() for k in range(700)]
