@@ -13,7 +13,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 #: How byte-level tokenizers cut a text into words before merging.
@@ -25,9 +25,9 @@ SHORT = 128
 #: Short words merged in one go.
 SIDE_BY_SIDE = 1 << 12
 #: Characters of texts encoded together.
-TOGETHER = 1 << 21
+TOGETHER = 1 << 20
 #: Pieces of text whose ids a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: Bits of an id where it is packed with another one or with a rank.
 ID_BITS = 24
 ID_MASK = (1 << ID_BITS) - 1
@@ -215,12 +215,14 @@ def _codec(digest: str, definition: str) -> ByteBPE:
 
 
 def codec_columns(spark: SparkSession, tokenizer_file: str):
-    """(encode, decode): two functions from column to column.
+    """(encode, decode, round_trip): functions from column to column.
 
     ``encode`` turns text into packed ids (binary: little-endian unsigned
     32-bit integers, as training files hold them); ``decode`` turns packed ids
-    into text. Null and empty texts have no ids. The file is read here and
-    sent to the workers, each of which prepares it once.
+    into text. ``round_trip`` turns text into a struct of its ids and the text
+    that they decode to; ``decode(encode(...))`` would make Spark encode twice
+    where the ids are used as well. Null and empty texts have no ids. The file
+    is read here and sent to the workers, each of which prepares it once.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
@@ -236,10 +238,11 @@ def codec_columns(spark: SparkSession, tokenizer_file: str):
         decode = _codec(digest, sent.value).decode
         return pa.array((decode(t.as_py() or b"") for t in ids), pa.string(), size=len(ids))
 
-    def encode(text: Column | str) -> Column:
-        return encoded(text)
+    @F.arrow_udf("struct<ids: binary, text: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        codec = _codec(digest, sent.value)
+        ids = pa.array(codec.encode(t.as_py() or "" for t in texts), pa.binary(), size=len(texts))
+        back = pa.array((codec.decode(i.as_py()) for i in ids), pa.string(), size=len(ids))
+        return pa.StructArray.from_arrays([ids, back], ["ids", "text"])
 
-    def decode(ids: Column | str) -> Column:
-        return decoded(ids)
-
-    return encode, decode
+    return encoded, decoded, both

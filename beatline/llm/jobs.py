@@ -30,11 +30,11 @@ def fold(of: int) -> F.Column:
 
 def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token counts of all documents with digests of their ids and of the decoded text."""
-    encode, decode = bpe.codec_columns(spark, tokenizer_file())
-    return (read_table(spark, base_dir, "documents").select("doc_id", encode("text").alias("ids"))
-            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"),
-                    F.sha2(decode("ids").cast("binary"), 256).alias("decoded_sha256")))
+    _, _, round_trip = bpe.codec_columns(spark, tokenizer_file())
+    return (read_table(spark, base_dir, "documents").select("doc_id", round_trip("text").alias("coded"))
+            .select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+                    F.sha2("coded.ids", 256).alias("ids_sha256"),
+                    F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256")))
 
 
 def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -46,10 +46,11 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds token ids and checks that they decode to the text they came from."""
-    encode, decode = bpe.codec_columns(spark, tokenizer_file())
-    return (docs.withColumn("ids", encode("text"))
+    _, _, round_trip = bpe.codec_columns(spark, tokenizer_file())
+    coded = own_name("coded")
+    return (docs.withColumn(coded, round_trip("text")).withColumn("ids", F.col(f"{coded}.ids"))
             .withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
-            .withColumn("decodes", decode("ids") == F.coalesce("text", F.lit(""))))
+            .withColumn("decodes", F.col(f"{coded}.text") == F.coalesce("text", F.lit(""))).drop(coded))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

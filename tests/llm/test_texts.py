@@ -32,10 +32,12 @@ def test_codec_equals_the_library(codec):
 
 
 def test_encoded_columns_round_trip(spark):
-    encode, decode = bpe.codec_columns(spark, TOKENIZER)
+    encode, decode, round_trip = bpe.codec_columns(spark, TOKENIZER)
     rows = spark.createDataFrame([(t, "x") for t in [*ODD, None]], "text string, ids0 string")
     found = rows.select("text", encode("text").alias("ids")).select("text", "ids", decode("ids").alias("back")).collect()
     assert all(r.back == (r.text or "") for r in found)
+    both = rows.select(round_trip("text").alias("coded")).select("coded.*").collect()
+    assert [(r.ids, r.text) for r in both] == [(r.ids, r.back) for r in found]
     assert rows.limit(0).select(encode("text")).count() == 0
 
 
