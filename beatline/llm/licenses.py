@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatline.llm.tables import once, written
+from beatline.llm.tables import once, row_key, written
 
-#: Licence notices by name, as files state them. Whole licence texts can be given in the same way.
+#: Licence notices by name, as files state them in one line.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "MIT": "Released under the MIT License.",
@@ -21,6 +22,25 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "all-rights-reserved": "All rights reserved.",
 }
+#: Counts only where no licence is found, as many licence texts contain this notice too.
+RESERVED = "all-rights-reserved"
+#: Whole licence texts (NAME.txt) and the standard headers of source files (NAME.header.txt).
+TEXTS = Path(__file__).with_name("license_texts")
+#: Texts that share nearly all words with a template are told apart by their title: (template, title, licence).
+RELATIVES = (
+    ("GPL-3.0", r"affero\s+general\s+public\s+license\s+version\s+3", "AGPL-3.0"),
+    *(("CC-BY-SA-4.0", rf"attribution{title}\s+4\.0\s+international", f"CC-BY{name}-4.0") for title, name in (
+        ("", ""), ("-noncommercial", "-NC"), ("-noderivatives", "-ND"), ("-noncommercial-sharealike", "-NC-SA"),
+        ("-noncommercial-noderivatives", "-NC-ND"))),
+)
+#: Every licence text and header has one of these; other files are only compared line by line.
+LEGAL = r"(?i)licen[cs]e|permission|redistribut|warrant|copyright"
+#: Paragraphs that a header may have.
+PARAGRAPHS = 10
+#: Lines that only name the holder of the rights.
+HOLDER = r"(?im)^(?!.*(?:licen|permi|redistr)).*(?:copyright\s*(?:\(c\)|©|[0-9<])|©|all rights reserved).*$"
+#: Comment marks at the start of a line.
+MARK = r"[ \t]*(?:#+|/{2,}|\*+|-{2,}|;+|%+)"
 #: Names of files that state the licence of their folder.
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
 
@@ -69,7 +89,7 @@ class NoticeMatcher:
         return found
 
     def best(self, passage: Column) -> Column:
-        """The best notice as a struct (score, license); null below the least cosine."""
+        """The best notice as a struct (rank, score, license); null below the least cosine."""
         known = lambda own, all_terms: F.array_intersect(all_terms, F.array(*map(F.lit, sorted(own))))
 
         def power(found: Column, own) -> Column:
@@ -78,9 +98,10 @@ class NoticeMatcher:
 
         def score(found: Column, size: Column) -> Column:
             norm = power(found, self.weight) + (size - F.size(found)) * self.unknown ** 2
-            return F.greatest(*(F.struct(
+            return F.array_max(F.filter(F.array(*(F.struct(
+                F.lit(int(name != RESERVED)).alias("rank"),
                 F.round(power(found, own) / F.sqrt(norm * self._power(own)), 9).alias("score"), F.lit(name).alias("license"))
-                for name, own in self.notices.items()), F.struct(F.lit(0.0).alias("score"), F.lit("").alias("license")))
+                for name, own in self.notices.items())), lambda s: s["score"] >= self.least))
 
         # with more unknown terms than this, the notices' terms have too small a share in the passage
         room = 1 / self.least ** 2 - 1
@@ -89,27 +110,93 @@ class NoticeMatcher:
             known(self.weight, all_terms)), _terms(passage))
 
 
+def license_texts() -> list[tuple[str, str]]:
+    """(licence, text) of all whole texts and headers."""
+    return [(f.stem.removesuffix(".header"), f.read_text("utf-8")) for f in sorted(TEXTS.glob("*.txt"))]
+
+
+def _passages(text: Column) -> Column:
+    """The whole text and its runs of paragraphs, without comment marks and holders, as far as they have a legal word."""
+    def runs(parts: Column) -> Column:
+        legal = F.transform(parts, lambda p: p.rlike(LEGAL))
+        starts = F.filter(F.sequence(F.lit(0), F.size(parts) - 1),
+                          lambda k: F.exists(F.slice(legal, k + 1, F.lit(PARAGRAPHS)), lambda has: has))
+        each = F.transform(starts, lambda k: F.transform(
+            F.sequence(F.lit(1), F.least(F.lit(PARAGRAPHS), F.size(parts) - k)),
+            lambda n: F.array_join(F.slice(parts, k + 1, n), "\n")))
+        whole = F.array(F.array_join(parts, "\n"))
+        return F.filter(F.array_distinct(F.concat(whole, F.flatten(each))), lambda p: p.rlike(LEGAL))
+
+    # a comment ends where code begins, also without an empty line between them
+    for pattern, new in ((r"\r", ""), (HOLDER, ""), (r"/\*+|\*+/|<!--|-->|\"{3}|'{3}", "\n\n"),
+                         (rf"(?m)^({MARK}.*)\n(?!{MARK})", "$1\n\n"), (rf"(?m)^(?!{MARK})(.+)\n(?={MARK})", "$1\n\n"),
+                         (rf"(?m)^{MARK}[ \t]*", "")):
+        text = F.regexp_replace(text, pattern, new)
+    return once(runs, F.split(text, r"\n\s*\n"))
+
+
+def match_texts(files: DataFrame, texts: list[tuple[str, str]], least: float) -> DataFrame:
+    """(row, whole: struct of rank, score, license) for each of ``files`` (row, text) with a passage like one of ``texts``.
+
+    A match of the whole file has rank 2 and goes before those of passages.
+
+    The measure is that of ``NoticeMatcher``, over joined terms, as whole texts have too many for an expression.
+    """
+    templates = [(name, terms(re.sub(HOLDER, "", text))) for name, text in texts]
+    seen = Counter(t for _, own in templates for t in own)
+    power = {t: (math.log((1 + len(templates)) / (1 + n)) + 1) ** 2 for t, n in seen.items()}
+    unknown = (math.log(1 + len(templates)) + 1) ** 2
+    rows = [(t, -1, None, 1.0, p) for t, p in power.items()] + [
+        (t, k, name, sum(power[t] for t in sorted(own)), power[t]) for k, (name, own) in enumerate(templates) for t in own]
+    known = files.sparkSession.createDataFrame(rows, "term string, template int, license string, own double, power double")
+
+    relatives = F.array_compact(F.array(*(F.when(F.col("passage").rlike(f"(?i){title}"), F.struct(
+        F.lit(of).alias("of"), F.lit(name).alias("license"))) for of, title, name in RELATIVES)))
+    found = (files.where(F.col("text").rlike(LEGAL)).dropDuplicates(["row"])
+             .select("row", F.posexplode(_passages(F.col("text"))).alias("no", "passage"))
+             .select("row", "no", relatives.alias("relatives"), _terms(F.col("passage")).alias("terms"))
+             .select("row", "no", "relatives", F.size("terms").alias("size"), F.explode("terms").alias("term"))
+             .join(F.broadcast(known), "term").groupBy("row", "no", "relatives", "size", "template", "license", "own")
+             .agg(F.sum("power").alias("power"), F.count("power").alias("n")))
+    every = F.col("template") == -1
+    best = found.groupBy("row", "no", "relatives", "size").agg(
+        F.max(F.when(every, F.col("power") + (F.col("size") - F.col("n")) * unknown)).alias("norm"),
+        F.max(F.when(~every, F.struct((F.col("power") / F.sqrt("own")).alias("share"), "license"))).alias("best"))
+    name = F.coalesce(F.get(F.filter("relatives", lambda r: r["of"] == F.col("best.license")), F.lit(0))["license"],
+                      F.col("best.license"))
+    return (best.select("row", F.when(F.col("no") == 0, 2).otherwise(1).alias("rank"),
+                        F.round(F.col("best.share") / F.sqrt("norm"), 9).alias("score"), name.alias("license"))
+            .where(F.col("score") >= least).groupBy("row")
+            .agg(F.max(F.struct("rank", "score", "license")).alias("whole")))
+
+
 def scan_licenses(files: DataFrame, notices: dict[str, str] | None = None, least: float = 0.75, path_col: str = "path",
-                  text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
+                  text_col: str = "text", carry: tuple[str, ...] = (),
+                  texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """One row (path, *carry, license, score, inherited_from) per file.
 
-    Every line of a file is compared with the notices, and licence files also
-    as a whole; the most similar notice of at least ``least`` is the file's own.
+    Every line of a file is compared with the notices. The whole file and its
+    runs of paragraphs, such as a header in comments, are compared with the
+    notices and with ``texts``, (licence, text) pairs of whole licences and
+    headers. The most similar one of at least ``least`` is the file's own, first
+    of all one like the whole file; 'All rights reserved' counts only where there is no other.
     A file without one takes that of the licence file in the nearest folder
     above, whose path ``inherited_from`` names. Without either, ``license`` is
     null. Null paths inherit nothing; null and empty texts have no notice.
     Repeated paths are looked at one by one.
     """
-    matcher = NoticeMatcher(notices or NOTICES, least)
-    text, path = F.col(text_col), F.col(path_col)
+    notices = notices or NOTICES
+    matcher = NoticeMatcher(notices, least)
+    text, path, row = F.col(text_col), F.col(path_col), row_key(path_col, text_col)
     name, folder = F.element_at(F.split(path, "/"), -1), F.regexp_replace(path, "/?[^/]*$", "")
-    lines = F.filter(F.split(text, "\n"), matcher.may_match)
-    whole = F.when(name.rlike(LICENSE_FILE), F.array(text)).otherwise(F.array().cast("array<string>"))
-    passages = F.when(matcher.may_match(text), F.concat(lines, F.coalesce(whole, F.array().cast("array<string>"))))
-    best = F.array_max(F.transform(passages, matcher.best))
-    own = written(files.select(path.alias("path"), *(F.col(c) for c in carry), folder.alias("folder"),
-                               F.coalesce(name.rlike(LICENSE_FILE), F.lit(False)).alias("states"), best.alias("best"))
-                  .withColumn("best", F.when(F.col("best.score") >= least, F.col("best"))), "own-licenses")
+    lines = F.when(matcher.may_match(text), F.filter(F.split(text, "\n"), matcher.may_match))
+    whole = match_texts(files.select(row.alias("row"), text.alias("text")), [
+        *((k, v) for k, v in notices.items() if k != RESERVED), *(license_texts() if texts is None else texts)], least)
+    own = files.select(path.alias("path"), *(F.col(c) for c in carry), folder.alias("folder"), row.alias("row"),
+                       F.coalesce(name.rlike(LICENSE_FILE), F.lit(False)).alias("states"),
+                       F.array_max(F.transform(lines, matcher.best)).alias("line"))
+    own = written(own.join(whole, "row", "left").withColumn("best", F.greatest("line", "whole"))
+                  .drop("row", "line", "whole"), "own-licenses")
 
     stated = own.where("states and best is not null").groupBy("folder").agg(
         F.max_by(F.struct("best.license", "path"), F.struct("best", "path")).alias("stated"))

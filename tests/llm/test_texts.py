@@ -147,3 +147,20 @@ def test_licences_are_read_or_inherited(spark):
                      "top.py": ("all-rights-reserved", None), None: (None, None), "e/license.txt": (None, None),
                      "ab/x.py": (None, None)}
     assert licenses.scan_licenses(files.limit(0)).count() == 0
+
+
+def test_whole_licences_and_wrapped_headers_are_found(spark):
+    folder = licenses.TEXTS
+    text = {n: (folder / f"{n}.txt").read_text("utf-8") for n in ("MIT", "BSD-3-Clause", "GPL-3.0", "Apache-2.0", "Apache-2.0.header")}
+    # the holder and the code are made up for the test
+    holder = "Copyright (c) 2019, Ada Example\nAll rights reserved.\n\n"
+    affero = text["GPL-3.0"].replace("GNU GENERAL PUBLIC LICENSE", "GNU AFFERO GENERAL PUBLIC LICENSE", 1)
+    code = "import os\n" + "\n".join(f"value_{k} = os.path.join('a', 'b{k}')" for k in range(200))
+    rows = {"mit/LICENSE": (holder + text["MIT"], "MIT"), "bsd/LICENSE": (holder + text["BSD-3-Clause"], "BSD-3-Clause"),
+            "gpl/COPYING": (text["GPL-3.0"], "GPL-3.0"), "agpl/COPYING": (affero, "AGPL-3.0"),
+            "apache/LICENSE": (text["Apache-2.0"].split("APPENDIX")[0], "Apache-2.0"), "bsd/x.py": (code, "BSD-3-Clause"),
+            "a.py": ("\n".join("# " + x for x in (holder + text["Apache-2.0.header"]).splitlines()) + "\n" + code, "Apache-2.0"),
+            "b.c": ("/* This work is licensed under the GNU General\n * Public License, version 3. */\n" + code, "GPL-3.0"),
+            "c.py": (holder + code, "all-rights-reserved")}
+    files = spark.createDataFrame([(p, t) for p, (t, _) in rows.items()], "path string, text string")
+    assert {r.path: r.license for r in licenses.scan_licenses(files).collect()} == {p: name for p, (_, name) in rows.items()}
