@@ -67,7 +67,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8
     laid = written(hits.groupBy("row").agg(F.collect_set(F.struct("length", "start")).alias("windows")), "windows")
 
     window = ["id", "row", "length", "start"]
-    texts = rows.join(laid, "row").select("id", "row", "windows", shingles("text", shingle_words).alias("shingles"))
+    texts = rows.join(laid, "row").dropDuplicates(["row"]).select("id", "row", "windows", shingles("text", shingle_words).alias("shingles"))
     inside = texts.select("id", "row", "shingles", F.explode("windows").alias("w")).select(
         "id", "row", "w.length", "w.start", F.explode(F.slice("shingles", F.col("w.start") + 1, F.col("w.length"))).alias("shingle"))
     inside = written(inside.groupBy(*window, "shingle").agg(F.count("shingle").alias("n")), "window-shingles")

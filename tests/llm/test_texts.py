@@ -164,3 +164,12 @@ def test_whole_licences_and_wrapped_headers_are_found(spark):
             "c.py": (holder + code, "all-rights-reserved")}
     files = spark.createDataFrame([(p, t) for p, (t, _) in rows.items()], "path string, text string")
     assert {r.path: r.license for r in licenses.scan_licenses(files).collect()} == {p: name for p, (_, name) in rows.items()}
+
+
+def test_repeated_rows_with_a_passage_are_found(spark):
+    item = " ".join(f"word{k}" for k in range(30))
+    docs = spark.createDataFrame([(1, item), (1, item), (1, item), (2, "other")], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = decontamination.find_passages(docs, bench).collect()
+    assert [(r.doc_id, r.item_id, r.similarity) for r in found] == [(1, 7, 1.0)]
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, bench).collect()] == [2]
