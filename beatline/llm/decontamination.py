@@ -66,21 +66,21 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8
             .join(grams, "shingle").select("row", "length", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start")))
     laid = written(hits.groupBy("row").agg(F.collect_set(F.struct("length", "start")).alias("windows")), "windows")
 
-    window = ["id", "row", "length", "start"]
+    window = ["row", "length", "start"]  # ids may be null, so they are carried along and never joined on
     texts = rows.join(laid, "row").dropDuplicates(["row"]).select("id", "row", "windows", shingles("text", shingle_words).alias("shingles"))
     inside = texts.select("id", "row", "shingles", F.explode("windows").alias("w")).select(
         "id", "row", "w.length", "w.start", F.explode(F.slice("shingles", F.col("w.start") + 1, F.col("w.length"))).alias("shingle"))
-    inside = written(inside.groupBy(*window, "shingle").agg(F.count("shingle").alias("n")), "window-shingles")
+    inside = written(inside.groupBy("id", *window, "shingle").agg(F.count("shingle").alias("n")), "window-shingles")
     parts = written(items.select("item", "length", F.explode("shingles").alias("shingle"))
                     .groupBy("item", "length", "shingle").agg(F.count("shingle").alias("n")), "item-shingles")
 
-    prints = written(fingerprints(inside, window), "window-prints")
+    prints = written(fingerprints(inside, ["id", *window]), "window-prints")
     known = written(fingerprints(parts, ["item", "length"]).withColumnRenamed("fp", "item_fp"), "item-prints")
     near = (prints.withColumn("block", _blocks()).join(known.withColumn("block", _blocks("item_fp")), ["length", "block"])
-            .where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= RADIUS).select(*window, "item").distinct())
-    common = (near.join(inside, window).withColumnRenamed("n", "n1")
+            .where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= RADIUS).select("id", *window, "item").distinct())
+    common = (near.join(inside.drop("id"), window).withColumnRenamed("n", "n1")
               .join(parts.withColumnRenamed("n", "n2"), ["item", "length", "shingle"])
-              .groupBy(*window, "item").agg(F.sum(F.least("n1", "n2")).alias("common")))
+              .groupBy("id", *window, "item").agg(F.sum(F.least("n1", "n2")).alias("common")))
     sizes = inside.groupBy(*window).agg(F.sum("n").alias("size"))
     found = (common.join(sizes, window)
              .withColumn("similarity", F.col("common") / (F.col("size") + F.col("length") - F.col("common")))

@@ -173,3 +173,12 @@ def test_repeated_rows_with_a_passage_are_found(spark):
     found = decontamination.find_passages(docs, bench).collect()
     assert [(r.doc_id, r.item_id, r.similarity) for r in found] == [(1, 7, 1.0)]
     assert [r.doc_id for r in decontamination.drop_contaminated(docs, bench).collect()] == [2]
+
+
+def test_passages_are_found_without_an_id(spark):
+    item = " ".join(f"word{k}" for k in range(30))
+    docs = spark.createDataFrame([(None, item), (None, "other"), (2, "other")], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = decontamination.find_passages(docs, bench).collect()
+    assert [(r.doc_id, r.item_id, r.similarity) for r in found] == [(None, 7, 1.0)]
+    assert [r.text for r in decontamination.drop_contaminated(docs, bench).collect()] == ["other", "other"]
