@@ -180,9 +180,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row, that of the smallest id, for each group of near-duplicates.
 
-    Rows with a null id stay. All columns are kept as they are.
+    Ids may repeat: texts are grouped row by row, and of rows with the same
+    smallest id one stays. Rows with a null id stay. All columns are kept as
+    they are.
     """
-    gone = own_name("gone")
-    extra = (near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-             .where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias(gone)))
-    return docs.join(extra, docs[id_col] == extra[gone], "left_anti")
+    number, kept = own_name("number"), own_name("kept")
+    rows = written(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-texts")
+    known = rows.where(F.col(id_col).isNotNull())
+    groups = near_duplicates(known, shingle_words, max_bits, number, text_col).select(number, "component_id")
+    least = (known.select(number, F.col(id_col).alias("id")).join(groups, number).groupBy("component_id")
+             .agg(F.min(F.struct("id", number)).alias("least")).select(F.col(f"least.{number}").alias(kept)))
+    return (rows.join(least, F.col(number) == F.col(kept), "left")
+            .where(F.col(id_col).isNull() | F.col(kept).isNotNull()).drop(number, kept))

@@ -66,6 +66,13 @@ def test_texts_match_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {None, *expected.values()}
 
 
+def test_repeated_ids_keep_one_row_of_each_group(spark):
+    one, two = "a b c d e f g", "quite another text of some more words"
+    docs = spark.createDataFrame([(1, one), (5, one), (5, two), (7, two), (9, "single"), (9, "single"), (9, "single")],
+                                 "doc_id long, text string")
+    assert sorted(tuple(r) for r in drop_near_duplicates(docs).collect()) == [(1, one), (5, two), (9, "single")]
+
+
 @pytest.mark.parametrize("bits", [0, 1, 2])
 def test_crowded_keys_lose_no_link(spark, bits):
     near = {0} | {1 << k for k in range(64)} | {3 << k for k in range(0, 60, 5)} | {7 << 20, 15 << 20}
