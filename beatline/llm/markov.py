@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import repeat
 
 import numpy as np
@@ -99,6 +99,19 @@ def expected_counts(model: HiddenMarkovModel, texts: list[np.ndarray]) -> tuple[
     return shares[0].sum(0), moves * model.moves, emits
 
 
+def coded(model: HiddenMarkovModel, texts: DataFrame) -> DataFrame:
+    """The symbols of each text as 32-bit integers, so that a pass need not split the texts again."""
+    sent = texts.sparkSession.sparkContext.broadcast(model)
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now = sent.value
+        for batch in batches:
+            found = [now.symbols(text.as_py())[0].tobytes() for text in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["symbols"])
+
+    return texts.mapInArrow(code, "symbols binary")
+
+
 def _expectation(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, totals, waiting, size = model.value, None, [], 0
@@ -109,7 +122,7 @@ def _expectation(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
         for batch in batches:
             for text in batch.column(0):
-                waiting.append(now.symbols(text.as_py())[0])
+                waiting.append(np.frombuffer(text.as_py(), np.int32))
                 size += len(waiting[-1])
                 if size >= TOKENS:
                     totals, waiting, size = add(), [], 0
@@ -128,9 +141,9 @@ def _expectation(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
 
 def baum_welch(model: HiddenMarkovModel, texts: DataFrame) -> HiddenMarkovModel:
-    """One pass over all ``texts`` (a single binary column): expected counts add up by row across partitions."""
+    """One pass over all ``texts`` (see ``coded``): expected counts add up by row across partitions."""
     states = len(model.start)
-    sent = texts.sparkSession.sparkContext.broadcast(model)
+    sent = texts.sparkSession.sparkContext.broadcast(replace(model, words={}))  # the texts are coded already
     names = [f"s{k}" for k in range(states)]
     found = (texts.mapInArrow(_expectation(sent), "row long, " + ", ".join(f"{n} double" for n in names))
              .groupBy("row").agg(*(F.sum(n).alias(n) for n in names)).toPandas())
@@ -203,13 +216,13 @@ def _scores(model, all_tokens: int, distinct: int):
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", states: int = 8,
-                own_words: int = 50_000, warm_texts: int = 2_000, warm_passes: int = 8, passes: int = 1) -> DataFrame:
+                own_words: int = 50_000, warm_texts: int = 2_000, warm_passes: int = 8, passes: int = 8) -> DataFrame:
     """One row per document with its log10 probability under a model of the rows where ``learn`` holds.
 
     Tokens are words without ASCII white space, A-Z lower-cased, and one end.
-    All training texts are counted and take part in ``passes`` passes of
-    Baum-Welch; ``warm_passes`` before them, on ``warm_texts`` texts, only find
-    a good start. The ``own_words`` most frequent words have own emission
+    All training texts are counted and take part in each of ``passes`` passes of
+    Baum-Welch, however many they are; ``warm_passes`` before them, on
+    ``warm_texts`` texts, only find a good start. The ``own_words`` most frequent words have own emission
     probabilities, which bounds the model; the others are told apart by their
     counts, which are joined, never sent around whole.
 
@@ -228,12 +241,12 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     rare_tokens, rare_distinct = tokens - sum(n for _, n in head), distinct - len(head)
     model = first_guess(head, rare_tokens, states)
     if head:
-        warm = written(rows.where("learned").orderBy(F.xxhash64("id"), "id").limit(warm_texts).select("text")
-                       .repartition(8), "first-texts")
+        first = rows.where("learned").orderBy(F.xxhash64("id"), "id").limit(warm_texts).select("text").repartition(8)
+        warm, every = written(coded(model, first), "first-texts"), written(coded(model, training), "coded-texts")
         for _ in range(warm_passes):
             model = baum_welch(model, warm)
         for _ in range(passes):
-            model = baum_welch(model, training)
+            model = baum_welch(model, every)
     sent, row = spark.sparkContext.broadcast(model), own_name("row")
     known = written(rows.mapInArrow(_scores(sent, tokens, distinct), f"id {docs.schema[id_col].dataType.simpleString()}, "
                     "learned boolean, n long, known long, base double, score double, others array<binary>")

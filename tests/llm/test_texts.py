@@ -85,6 +85,14 @@ def test_scores_of_all_rows(spark):
     assert markov.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_training_passes_see_all_texts(spark, monkeypatch):
+    seen, one_pass = [], markov.baum_welch
+    monkeypatch.setattr(markov, "baum_welch", lambda model, texts: seen.append(texts.count()) or one_pass(model, texts))
+    docs = spark.createDataFrame([(k, f"a b{k % 7} c") for k in range(50)], "doc_id long, text string")
+    markov.score_texts(docs, F.lit(True), warm_texts=5, warm_passes=1)
+    assert seen == [5] + [50] * 8
+
+
 def test_quality_is_learned_and_holds_on_new_texts(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choices(["an", "the", "ri", "so", "el"], k=2))
