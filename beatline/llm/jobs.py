@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.llm import boilerplate, bpe, chat, decontamination, markov, quality, sharding, simhash, vectors
+from beatline.llm import (
+    boilerplate, bpe, chat, conversations, decontamination, markov, quality, repeats, secrets, sharding, simhash, vectors,
+)
 from beatline.sources.readers import read_table
 
 #: Texts scored at least this likely to be of good quality are kept.
@@ -89,3 +91,44 @@ def remove_shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def group_similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links and groups of embeddings with equal labels and a cosine of 0.98 or more."""
     return vectors.similar_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def find_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document, how many periodic runs of words it has, the longest one, and digests of all runs and of the collapsed text."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"),
+                                                                 (-r["period"]).alias("period"))))
+    told = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]),
+                                                               F.lit("\n"))), "")
+    return repeats.find_periodic_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(told, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def find_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All secrets of every document as text, with counts and a digest of those found by their form alone."""
+    def told(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = secrets.find_secrets(read_table(spark, base_dir, "documents")).withColumn(
+        "formed", F.filter("spans", lambda s: s["kind"] != "literal"))
+    return found.select("doc_id", number("assign"), number("access"), number("hex"),
+                        F.sha2(told("formed"), 256).alias("base_sha256"), told("spans").alias("spans"), number("literal"))
+
+
+def repair_chats(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns of each of the ``known`` conversations, also those without rows."""
+    told, turns = conversations.repair_conversations(rows)
+    key = F.struct("conv_id").alias("conv")
+    texts = F.array_sort(F.collect_list(F.struct("place", F.concat("role", F.lit(":"), "text").alias("told"))))
+    digests = turns.groupBy(key).agg(F.sha2(F.array_join(F.transform(texts, lambda t: t["told"]), "\n"), 256).alias("digest"))
+    counts = [c for c in told.columns if c not in ("conv_id", "audit")]
+    found = (known.select(key).distinct().join(told.withColumn("conv", key).drop("conv_id"), "conv", "left")
+             .join(digests, "conv", "left"))
+    return found.select("conv.conv_id", *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts),
+                        F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
