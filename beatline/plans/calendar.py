@@ -180,6 +180,35 @@ def approx_median_report_delay_by_area(incidents: DataFrame, accuracy: int = 10_
                         F.col("__q")[1].cast("int").alias("p95_delay_days")))
 
 
+def report_lags(reports: DataFrame) -> DataFrame:
+    """Distinct reports per occurrence month (a number) and how many months later they were made: (month, lag, n)."""
+    months = lambda day: F.year(day) * 12 + F.month(day) - 1
+    return (reports.select("dr_no", reported_on().alias("reported"), occurred_on().alias("occurred"), "date_rptd", "date_occ")
+            .distinct().select(months(F.col("occurred")).alias("month"), (months(F.col("reported")) - months(F.col("occurred"))).alias("lag"))
+            .where("lag >= 0").groupBy("month", "lag").agg(F.count(F.lit(1)).alias("n")))
+
+
+def nowcast_monthly_counts(lags: DataFrame) -> DataFrame:
+    """Per occurrence month, its reports so far and how many to expect in the end (chain ladder).
+
+    ``lags`` comes from ``report_lags``: a few rows per month, however many
+    reports there are. For each lag, the months that are old enough show by which factor
+    counts grow in the month after it. Recent months grow by all factors still ahead of them.
+    """
+    latest = lags.agg(F.max(F.col("month") + F.col("lag"))).scalar()
+    ages = F.sequence(F.col("lag"), latest - F.col("month") - 1)
+    upto = lags.where(F.col("lag") < latest - F.col("month")).select(F.explode(ages).alias("age"), "n").groupBy("age").agg(
+        F.sum("n").alias("before"))
+    later = lags.where("lag > 0").groupBy((F.col("lag") - 1).alias("age")).agg(F.sum("n").alias("more"))
+    growth = upto.join(later, "age").select("age", (1 + F.col("more") / F.col("before")).alias("factor"))
+    months = lags.groupBy("month").agg(F.sum("n").alias("reported_count"))
+    # both sides are as long as the calendar
+    ahead = months.join(growth, F.col("age") >= latest - F.col("month"), "left").groupBy("month", "reported_count").agg(
+        F.coalesce(F.product("factor"), F.lit(1.0)).alias("factor"))
+    return ahead.select(F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1)).alias("month"),
+                        "reported_count", (F.col("reported_count") * F.col("factor")).alias("expected_count"))
+
+
 # ---- job entry points -----------------------------------------------------
 
 def monthly_incident_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,61 +6,105 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatline.functions import parse_int
-from beatline.plans._inputs import all_incidents, occurred_on
-from beatline.plans.codes import ARREST_STATUSES
+from beatline.plans._inputs import all_incidents, occurred_on, table
 
-CATEGORICAL = ("crime_code", "premise", "area_code", "hour_code", "weapon")
+FEATURES = ("crime_code", "premise", "area_code", "hour_code", "weapon")
 
+#: Stands for null among the inputs, where all other values start with an equals sign.
+MISSING = "none"
 
-def arrest_features(incidents: DataFrame) -> DataFrame:
-    """Model inputs per incident row: crime code, premise, area, hour, weapon and the label."""
-    t = parse_int("time_occ")
-    hour = F.when((t >= 0) & (t <= 2359) & (t % 100 < 60), (t / 100).cast("int"))
+#: Incidents from this year on are held out when the model is evaluated.
+HELD_OUT_FROM = 2022
+
+
+def arrest_features(incidents: DataFrame, arrests: DataFrame) -> DataFrame:
+    """Per incident row: its report number, area, occurrence year, whether an arrest followed, and the model's inputs.
+
+    An arrest followed if the arrest register has the report number. Each input
+    is text in which null differs from every value.
+    """
     def text(c):
-        return F.coalesce(c.cast("string"), F.lit("(none)"))
+        return F.coalesce(F.concat(F.lit("="), c.cast("string")), F.lit(MISSING))
 
-    return incidents.select(
-        F.col("dr_no").alias("incident_id"),
-        text(F.col("crm_cd")).alias("crime_code"),
-        text(F.col("premis_desc")).alias("premise"),
-        text(F.col("area")).alias("area_code"),
-        text(hour).alias("hour_code"),
-        text(F.col("weapon_used_cd")).alias("weapon"),
-        F.col("status").isin(*ARREST_STATUSES).cast("double").alias("arrested"),
-    ).withColumn("arrested", F.coalesce("arrested", F.lit(0.0)))
+    register = arrests.where(F.col("dr_no").isNotNull()).select(F.col("dr_no").alias("incident_id"), F.lit(True).alias("arrested")).distinct()
+    rows = incidents.select(
+        F.col("dr_no").alias("incident_id"), "area", F.year(occurred_on()).alias("year"),
+        text(F.col("crm_cd")).alias("crime_code"), text(F.col("premis_cd")).alias("premise"),
+        text(F.col("area")).alias("area_code"), text(F.floor(parse_int("time_occ") / 100)).alias("hour_code"),
+        text(F.col("weapon_used_cd")).alias("weapon"))
+    return rows.join(register, "incident_id", "left").withColumn("arrested", F.coalesce("arrested", F.lit(False)))
+
+
+def arrest_pipeline(reg_param: float = 0.0003, max_iter: int = 50) -> Pipeline:
+    """One-hot encoded inputs into a regularised logistic regression over weighted rows.
+
+    Values not seen in training share an extra category.
+    """
+    indexed, encoded = [f"{c}_ix" for c in FEATURES], [f"{c}_oh" for c in FEATURES]
+    return Pipeline(stages=[
+        StringIndexer(inputCols=list(FEATURES), outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+        VectorAssembler(inputCols=encoded, outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg_param, maxIter=max_iter)])
 
 
-def arrest_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
-    """One-hot encoded categorical features into a regularised logistic regression.
+def fit_arrest_model(rows: DataFrame, **options) -> PipelineModel:
+    """Learns from rows of ``arrest_features``; rows that agree in all inputs are one weighted row.
 
-    Unseen categories at scoring time fall into a shared extra bucket.
+    Half a row with and half a row without an arrest keep every chance between 0 and 1.
     """
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
-                            outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="arrested", regParam=reg_param,
-                            maxIter=max_iter, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    label = F.col("arrested").cast("double").alias("label")
+    seen = rows.groupBy(*FEATURES, label).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    prior = rows.sparkSession.range(2).select(*(F.lit(MISSING).alias(c) for c in FEATURES), F.col("id").cast("double").alias("label"),
+                                              F.lit(0.5).alias("weight"))
+    return arrest_pipeline(**options).fit(seen.union(prior))
 
 
-def fit_arrest_model(incidents: DataFrame, **kw) -> PipelineModel:
-    return arrest_pipeline(**kw).fit(arrest_features(incidents))
+def score_arrests(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` of ``arrest_features`` with their ``arrest_probability``."""
+    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("arrest_probability"))
 
 
-def score_arrests(model: PipelineModel, incidents: DataFrame) -> DataFrame:
-    scored = model.transform(arrest_features(incidents))
-    return scored.select("incident_id", "arrested",
-                         vector_to_array("probability")[1].alias("arrest_probability"))
+def arrest_outcome_model(incidents: DataFrame, arrests: DataFrame) -> DataFrame:
+    """Learn from every incident row, then score every row with the chance that an arrest follows."""
+    rows = arrest_features(incidents, arrests)
+    return score_arrests(fit_arrest_model(rows), rows).select("incident_id", "arrested", "arrest_probability")
 
 
-def arrest_outcome_model(incidents: DataFrame) -> DataFrame:
-    """Fit on every incident row, then score every row with its arrest probability."""
-    return score_arrests(fit_arrest_model(incidents), incidents)
+def ranking_quality(scored: DataFrame, group: str, score: str, label: str) -> DataFrame:
+    """(group, auc): the share of pairs of a true and a false row in which the true one has the higher score, ties half.
+
+    Rows are counted per score first; the running total of these counts gives
+    each score's rank. Null without pairs.
+    """
+    counts = scored.groupBy(group, score).agg(F.count_if(label).alias("true"), F.count_if(~F.col(label)).alias("false"))
+    below = F.sum("false").over(Window.partitionBy(group).orderBy(score)) - F.col("false")
+    wins = F.sum(F.col("true") * (F.col("below") + F.col("false") / 2))
+    pairs = F.sum("true").cast("double") * F.sum("false")
+    return counts.withColumn("below", below).groupBy(group).agg(F.when(pairs > 0, wins / pairs).alias("auc"))
+
+
+def arrest_outcome_model_evaluation(incidents: DataFrame, arrests: DataFrame, held_out_from: int = HELD_OUT_FROM) -> DataFrame:
+    """Per area, how well a model of the earlier years foretells arrests of the later ones.
+
+    ``base_log_loss`` is that of giving every incident the earlier years' share of arrests.
+    """
+    rows = arrest_features(incidents, arrests)
+    earlier, later = rows.where(F.col("year") < held_out_from), rows.where(F.col("year") >= held_out_from)
+    scored = score_arrests(fit_arrest_model(earlier), later)
+    share = earlier.agg(F.avg(F.col("arrested").cast("double"))).scalar()
+    actual = F.when(F.col("arrested"), F.col("arrest_probability")).otherwise(1 - F.col("arrest_probability"))
+    losses = scored.groupBy("area").agg(F.count(F.lit(1)).alias("incident_count"), F.count_if("arrested").alias("arrest_count"),
+                                        F.avg(-F.ln(actual)).alias("log_loss"))
+    arrested = F.col("arrest_count") / F.col("incident_count")
+    base = F.when((share > 0) & (share < 1), -arrested * F.ln(share) - (1 - arrested) * F.ln(1 - share))
+    auc = ranking_quality(scored, "area", "arrest_probability", "arrested").withColumnRenamed("area", "__area")
+    return losses.join(auc, F.col("area").eqNullSafe(F.col("__area"))).select(
+        "area", "incident_count", "arrest_count", "auc", "log_loss", base.alias("base_log_loss"))
 
 
 def forecast_monthly_counts(incidents: DataFrame, horizon: int = 6) -> DataFrame:
@@ -110,7 +154,11 @@ def forecast_monthly_counts(incidents: DataFrame, horizon: int = 6) -> DataFrame
 # ---- job entry points -----------------------------------------------------
 
 def arrest_outcome_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return arrest_outcome_model(all_incidents(spark, base_dir))
+    return arrest_outcome_model(all_incidents(spark, base_dir), table(spark, base_dir, "arrests"))
+
+
+def arrest_outcome_model_evaluation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return arrest_outcome_model_evaluation(all_incidents(spark, base_dir), table(spark, base_dir, "arrests"))
 
 
 def forecast_monthly_counts_by_area_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from beatline.sources.readers import (
     read_csv_prefix,
     read_export_csv,
     read_exports,
+    read_exports_by_header,
     read_lines,
     read_table,
     table_path,
@@ -26,6 +27,7 @@ __all__ = [
     "read_csv_prefix",
     "read_export_csv",
     "read_exports",
+    "read_exports_by_header",
     "read_lines",
     "read_table",
     "table_path",

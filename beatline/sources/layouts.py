@@ -70,6 +70,14 @@ STATION_SCHEMA = T.StructType([
     T.StructField("area", T.IntegerType()),
 ])
 
+ARREST_SCHEMA = T.StructType([
+    T.StructField("arrest_id", T.LongType()),
+    T.StructField("dr_no", T.StringType()),
+    T.StructField("arrest_date", T.StringType()),
+    T.StructField("arrest_type", T.StringType()),
+    T.StructField("suspect_age", T.IntegerType()),
+])
+
 LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("file_name", T.StringType()),

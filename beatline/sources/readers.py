@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from beatline.functions import parse_date, parse_int
 from beatline.sources.layouts import (
+    ARREST_SCHEMA,
     EXPORT_COLUMNS,
     EXPORT_SCHEMA,
     EXPORT_TEXT_DDL,
@@ -28,6 +29,7 @@ TABLE_SCHEMAS = {
     "geocodes": GEOCODE_SCHEMA,
     "incomes": INCOME_SCHEMA,
     "stations": STATION_SCHEMA,
+    "arrests": ARREST_SCHEMA,
     "incident_lines": LINE_SCHEMA,
 }
 
@@ -74,28 +76,47 @@ def read_exports(spark: SparkSession, base_dir: str,
     return union_by_position(*(read_table(spark, base_dir, n) for n in names))
 
 
-def read_export_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_export_csv(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
     """CSV export files (with a header line) into the export layout.
 
     Fields are bound by position; a quoted field may hold commas and doubled
-    quotes and line breaks; empty fields are NULL; unparsable numbers are NULL.
+    quotes; empty fields are NULL; unparsable numbers are NULL. A large file is
+    split over many tasks, which needs each record on a line of its own. With
+    ``multi_line``, fields may also hold line breaks, and each file is one task.
     """
-    text = spark.read.schema(EXPORT_TEXT_DDL).options(**CSV_READ_OPTIONS, multiLine=True).csv(paths)
+    text = spark.read.schema(EXPORT_TEXT_DDL).options(**CSV_READ_OPTIONS, multiLine=multi_line).csv(paths)
     return type_export_text(text)
 
 
-def read_csv_header(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """CSV files with columns named from the header line, every field as text."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(paths)
+def read_csv_header(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
+    """CSV files with columns named from the header line, every field as text.
+
+    All files must have the same header; another one is an error.
+    """
+    return spark.read.options(**CSV_READ_OPTIONS, multiLine=multi_line, enforceSchema=False).csv(paths)
+
+
+def read_exports_by_header(spark: SparkSession, paths: Sequence[str], multi_line: bool = False) -> DataFrame:
+    """CSV exports of different layouts into the export layout, each column found by its header name.
+
+    Each path (a file, folder or pattern) has a layout of its own. Names match
+    whatever their case and order; further columns are left out and missing ones are NULL.
+    """
+    def in_order(text: DataFrame) -> DataFrame:
+        names = {c.lower(): c for c in text.columns}
+        return text.select(*((F.col(f"`{names[c]}`") if c in names else F.lit(None).cast("string")).alias(c)
+                             for c in EXPORT_COLUMNS))
+
+    return type_export_text(union_by_position(*(in_order(read_csv_header(spark, p, multi_line)) for p in paths)))
 
 
-def read_csv_prefix(spark: SparkSession, paths: str | Sequence[str], count: int) -> DataFrame:
+def read_csv_prefix(spark: SparkSession, paths: str | Sequence[str], count: int, multi_line: bool = False) -> DataFrame:
     """Only the first ``count`` fields of each export line (text), bound by position.
 
     Lines with more fields are cut; the header line is skipped.
     """
     ddl = ", ".join(f"{n} string" for n in EXPORT_COLUMNS[:count])
-    return spark.read.schema(ddl).options(**CSV_READ_OPTIONS).csv(paths)
+    return spark.read.schema(ddl).options(**CSV_READ_OPTIONS, multiLine=multi_line).csv(paths)
 
 
 def type_export_text(text: DataFrame) -> DataFrame:

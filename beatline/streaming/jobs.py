@@ -30,7 +30,16 @@ def _file_stream(spark: SparkSession, schema, folder: str, max_files_per_trigger
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(as_pattern(folder))
+
+
+def as_pattern(path: str) -> str:
+    """A pattern that matches ``path`` alone.
+
+    Spark takes a plain path for a folder that tables are partitioned under, which a single file can't be.
+    """
+    path = path.rstrip("/")
+    return path if any(c in path for c in "*?[{") else f"{path[:-1]}[{path[-1]}]"
 
 
 def export_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

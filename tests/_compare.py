@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-TABLES = ("incidents_2010s", "incidents_2020s", "incident_lines", "geocodes", "incomes", "stations")
+TABLES = ("incidents_2010s", "incidents_2020s", "incident_lines", "geocodes", "incomes", "stations", "arrests")
 
 
 def duckdb_rows(base_dir: str, sql: str):

@@ -158,37 +158,43 @@ def _auc(pos, neg):
     return sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
 
 
-def test_arrest_model_is_calibrated_on_held_out_rows(spark, data_root):
-    inc = all_incidents(spark, os.path.join(data_root, "sf0.01"))
-    train, test = inc.randomSplit([0.8, 0.2], seed=11)
-    scored = models.score_arrests(models.fit_arrest_model(train), test).toPandas()
-    base_rate = models.arrest_features(train).agg({"arrested": "avg"}).first()[0]
-    y, p = scored.arrested, scored.arrest_probability.clip(1e-9, 1 - 1e-9)
-    model_loss = -(y * p.map(math.log) + (1 - y) * (1 - p).map(math.log)).mean()
-    base_loss = -(y * math.log(base_rate) + (1 - y) * math.log(1 - base_rate)).mean()
-    assert model_loss <= base_loss * 1.02
-    assert abs(p.mean() - y.mean()) < 0.03
-
-
-def test_arrest_model_recovers_a_planted_signal(spark):
-    # Made-up incidents for the test: arrests depend strongly on the crime code.
-    import random
-    from beatline.sources.layouts import EXPORT_SCHEMA
-    rnd = random.Random(5)
-    rows = []
-    for i in range(4000):
-        code = rnd.choice(["110", "210", "310", "410"])
-        arrested = rnd.random() < (0.6 if code in ("110", "210") else 0.05)
-        r = dict.fromkeys(EXPORT_SCHEMA.names)
-        r.update(dr_no=str(i), crm_cd=code, premis_desc="STREET", area=1 + i % 21, time_occ="1200",
-                 status="AA" if arrested else "IC")
-        rows.append(tuple(r[n] for n in EXPORT_SCHEMA.names))
-    df = spark.createDataFrame(rows, EXPORT_SCHEMA)
-    train, test = df.randomSplit([0.75, 0.25], seed=2)
-    scored = models.score_arrests(models.fit_arrest_model(train), test).toPandas()
-    pos = list(scored.loc[scored.arrested == 1.0, "arrest_probability"])
-    neg = list(scored.loc[scored.arrested == 0.0, "arrest_probability"])
-    assert _auc(pos, neg) > 0.8
+def test_arrest_model_ranks_and_is_calibrated(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    inc, arrests = all_incidents(spark, base), table(spark, base, "arrests")
+    register = {r.dr_no for r in arrests.collect()}
+    scored = models.arrest_outcome_model(inc, arrests).collect()
+    assert len(scored) == inc.count()
+    assert all(r.arrested == (r.incident_id in register) and 0 < r.arrest_probability < 1 for r in scored)
+    assert abs(sum(r.arrest_probability - r.arrested for r in scored)) < 0.01 * len(scored)
+    assert _auc([r.arrest_probability for r in scored if r.arrested][::5],
+                [r.arrest_probability for r in scored if not r.arrested][::5]) > 0.75
+
+
+def test_arrest_model_holds_on_later_years(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    inc, arrests = all_incidents(spark, base), table(spark, base, "arrests")
+    found = models.arrest_outcome_model_evaluation(inc, arrests).collect()
+    rows = models.arrest_features(inc, arrests)
+    model = models.fit_arrest_model(rows.where("year < 2022"))
+    later = models.score_arrests(model, rows.where("year >= 2022")).collect()
+    share = rows.where("year < 2022").agg({"arrested": "count"}).first()[0]
+    share = rows.where("year < 2022 and arrested").count() / share
+    assert {r.area for r in found} == {r.area for r in later}
+    for r in found:
+        own = [(x.arrested, x.arrest_probability) for x in later if x.area == r.area]
+        true, false = [p for y, p in own if y], [p for y, p in own if not y]
+        assert (r.incident_count, r.arrest_count) == (len(own), len(true))
+        assert r.auc == pytest.approx(_auc(true, false), abs=1e-3) if true and false else r.auc is None
+        assert r.log_loss == pytest.approx(-sum(math.log(p if y else 1 - p) for y, p in own) / len(own), abs=1e-3)
+        assert r.base_log_loss == pytest.approx(-sum(math.log(share if y else 1 - share) for y, _ in own) / len(own))
+    assert sum(r.log_loss * r.incident_count for r in found) < 0.9 * sum(r.base_log_loss * r.incident_count for r in found)
+
+
+def test_arrest_model_without_arrests(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    inc, arrests = all_incidents(spark, base), table(spark, base, "arrests")
+    scored = models.arrest_outcome_model(inc, arrests.limit(0)).collect()
+    assert len(scored) == inc.count() and all(not r.arrested and 0 < r.arrest_probability < 0.1 for r in scored)
 
 
 def test_forecast_continues_each_area(spark, base):

@@ -49,3 +49,10 @@ def test_firearm_counts_cover_all_parts(spark, folders):
     found = streams.stream_firearm_counts_by_area_year_job(spark, folders)
     dated = ingest.ingest_incidents(spark.read.parquet(*(f"{folders}/{t}.parquet" for t in TABLES[:2])))
     assert found.agg(F.sum("incident_count")).first()[0] == dated.where("area_id is not null and occurred_on is not null").count()
+
+
+def test_a_table_may_be_a_single_file(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    assert os.path.isfile(f"{base}/incident_lines.parquet")
+    expected = dayparts.day_parts_from_lines(spark.read.parquet(f"{base}/incident_lines.parquet"))
+    assert rows(streams.stream_day_parts_from_lines_job(spark, base)) == rows(expected)
