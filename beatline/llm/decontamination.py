@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatline.llm.tables import once, own_name, row_key, written
 
-#: Benchmark shingles up to this number (16 bytes each) are sent to all tasks; more are joined by a shuffle.
+#: Benchmark shingles up to this number (24 bytes each) are sent to all tasks; more are joined by a shuffle.
 SENT_SHINGLES = 1_000_000
 #: Fingerprints may differ in this many of their 64 bits. Texts of similarity 0.8 differ in about 10.
 RADIUS = 20
+#: Keeps rounding errors from excluding a window that is just similar enough.
+SLACK = 1e-9
 
 
 def shingles(text: Column | str, width: int) -> Column:
@@ -20,7 +22,7 @@ def shingles(text: Column | str, width: int) -> Column:
             F.sequence(F.lit(0), F.size(words) - width),
             lambda k: F.xxhash64(*(F.get(words, k + n) for n in range(width)))))
 
-    return once(hashes, F.split(F.trim(F.lower(text)), r"\s+"))
+    return once(hashes, F.split(F.btrim(F.lower(text), F.lit(" \t\n\x0b\f\r")), r"\s+"))
 
 
 def fingerprints(shingles: DataFrame, keys: list[str]) -> DataFrame:
@@ -42,52 +44,90 @@ def _blocks(fp: str = "fp") -> Column:
             zip(edges, edges[1:])))))
 
 
+def rare_shingles(parts: DataFrame, similarity: float) -> DataFrame:
+    """(item, shingle): so many of each item's rarest shingles that every similar window has one of them.
+
+    ``parts`` counts the shingles of each item: (item, length, shingle, n). A
+    window of the given similarity lacks at most a share of 1 - similarity of them.
+    """
+    number = parts.groupBy("shingle").agg(F.count(F.lit(1)).alias("items"))
+    before = F.sum("n").over(Window.partitionBy("item").orderBy("items", "shingle")) - F.col("n")
+    return (parts.join(number, "shingle").withColumn("before", before)
+            .where(F.col("before") <= F.col("length") * (1 - similarity) + SLACK).select("item", "shingle"))
+
+
+def best_windows(texts: DataFrame, pairs: DataFrame, parts: DataFrame, similarity: float) -> DataFrame:
+    """(row, item, length, start) of the window of each item's length that has most in common with it, if that is enough.
+
+    ``texts`` has a row per shingle (row, size, pos, shingle), ``pairs`` the
+    (row, item) to look at. A shingle counts for all windows that reach it, but in each
+    no more often than the item has it. So it starts to count with one window and
+    ends with another, and a running total over these changes gives what each
+    window has in common with the item. No start is left out, and the work is
+    that of the shingles in common.
+    """
+    places = (texts.join(pairs, "row").join(parts, ["item", "shingle"]).groupBy("row", "size", "item", "length", "shingle", "n")
+              .agg(F.array_sort(F.collect_list("pos")).alias("at")))
+    # the n-th occurrence before this one has to lie outside the window
+    first = lambda pos, k: F.greatest(pos - F.col("length") + 1, F.coalesce(F.get("at", k - F.col("n").cast("int")) + 1, F.lit(0)), F.lit(0))
+    changes = F.flatten(F.transform("at", lambda pos, k: F.array(
+        F.struct(first(pos, k).alias("start"), F.lit(1).alias("step")), F.struct((pos + 1).alias("start"), F.lit(-1).alias("step")))))
+    steps = (places.select("row", "size", "item", "length", F.explode(changes).alias("change"))
+             .groupBy("row", "size", "item", "length", "change.start").agg(F.sum("change.step").alias("step")))
+    common = F.sum("step").over(Window.partitionBy("row", "item").orderBy("start"))
+    window = F.least("length", F.col("size") - F.col("start"))
+    found = steps.withColumn("common", common).withColumn("share", F.col("common") / (window + F.col("length") - F.col("common")))
+    best = F.max(F.struct("share", (-F.col("start")).alias("before"))).alias("best")
+    return (found.where(F.col("start") < F.col("size")).groupBy("row", "item", "length").agg(best)
+            .where(F.col("best.share") >= similarity - SLACK).select("row", "item", "length", (-F.col("best.before")).alias("start")))
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, shingle_words: int = 5,
                   id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                   item_text_col: str = "text") -> DataFrame:
     """One row (id, row, item, start_word, similarity) per benchmark item found in a document.
 
-    A window has as many words as an item. Windows are laid where they share at
-    least one shingle with an item of their length, which leaves out no window
-    of any similarity. Their SimHash fingerprints meet those of all items of that
-    length in equal blocks, are compared by Hamming distance and then exactly:
-    shingle counts in common over the larger counts. The best window is
-    returned. Items shorter than a shingle, and null texts, match nothing.
-    ``row`` is a key of the document's id and text (see ``row_key``).
+    Documents that have one of an item's rarest shingles are looked at more
+    closely. A window as long as the item is laid where the two have most in
+    common. Its SimHash fingerprint meets the item's in equal blocks, is compared
+    by Hamming distance and then exactly: shingle counts in common over the
+    larger counts. Items shorter than a shingle, and null texts, match nothing.
+    ``row`` is a key of the document's id and text (see ``row_key``); rows that
+    repeat share it and are one row here. Ids may be null.
     """
-    items = written(benchmark.select(F.col(item_col).alias("item"), shingles(item_text_col, shingle_words).alias("shingles"))
-                    .where("shingles is not null").withColumn("length", F.size("shingles")), "items")
-    grams = items.select("length", F.posexplode("shingles").alias("at", "shingle")).distinct()
-    if (items.agg(F.sum("length")).first()[0] or 0) <= SENT_SHINGLES:
-        grams = F.broadcast(grams)
+    known = written(benchmark.select(F.col(item_col).alias("name"), shingles(item_text_col, shingle_words).alias("shingles"))
+                    .where("shingles is not null").withColumn("length", F.size("shingles"))
+                    .withColumn("item", F.monotonically_increasing_id()), "items")
+    parts = written(known.select("item", "length", F.explode("shingles").alias("shingle"))
+                    .groupBy("item", "length", "shingle").agg(F.count("shingle").alias("n")), "item-shingles")
+    rare = written(rare_shingles(parts, similarity), "rare-shingles")
+    if rare.count() <= SENT_SHINGLES:
+        rare = F.broadcast(rare)
     rows = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
     # the outer form, as a plain one makes Spark compute the shingles twice, for a filter on their number
-    hits = (rows.select("row", F.posexplode_outer(shingles("text", shingle_words)).alias("pos", "shingle"))
-            .join(grams, "shingle").select("row", "length", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start")))
-    laid = written(hits.groupBy("row").agg(F.collect_set(F.struct("length", "start")).alias("windows")), "windows")
-
-    window = ["row", "length", "start"]  # ids may be null, so they are carried along and never joined on
-    texts = rows.join(laid, "row").dropDuplicates(["row"]).select("id", "row", "windows", shingles("text", shingle_words).alias("shingles"))
-    inside = texts.select("id", "row", "shingles", F.explode("windows").alias("w")).select(
-        "id", "row", "w.length", "w.start", F.explode(F.slice("shingles", F.col("w.start") + 1, F.col("w.length"))).alias("shingle"))
-    inside = written(inside.groupBy("id", *window, "shingle").agg(F.count("shingle").alias("n")), "window-shingles")
-    parts = written(items.select("item", "length", F.explode("shingles").alias("shingle"))
-                    .groupBy("item", "length", "shingle").agg(F.count("shingle").alias("n")), "item-shingles")
-
-    prints = written(fingerprints(inside, ["id", *window]), "window-prints")
-    known = written(fingerprints(parts, ["item", "length"]).withColumnRenamed("fp", "item_fp"), "item-prints")
-    near = (prints.withColumn("block", _blocks()).join(known.withColumn("block", _blocks("item_fp")), ["length", "block"])
-            .where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= RADIUS).select("id", *window, "item").distinct())
-    common = (near.join(inside.drop("id"), window).withColumnRenamed("n", "n1")
-              .join(parts.withColumnRenamed("n", "n2"), ["item", "length", "shingle"])
-              .groupBy("id", *window, "item").agg(F.sum(F.least("n1", "n2")).alias("common")))
-    sizes = inside.groupBy(*window).agg(F.sum("n").alias("size"))
-    found = (common.join(sizes, window)
-             .withColumn("similarity", F.col("common") / (F.col("size") + F.col("length") - F.col("common")))
-             .where(F.col("similarity") >= similarity))
+    pairs = written(rows.select("row", F.explode_outer(shingles("text", shingle_words)).alias("shingle"))
+                    .join(rare, "shingle").select("row", "item").distinct(), "passage-candidates")
+    texts = rows.join(pairs.select("row").distinct(), "row").dropDuplicates(["row"]).select(
+        "id", "row", shingles("text", shingle_words).alias("shingles"))
+    texts = written(texts.select("id", "row", F.size("shingles").alias("size"), F.posexplode("shingles").alias("pos", "shingle")),
+                    "candidate-texts")
+
+    window = ["row", "item", "length", "start"]  # ids may be null, so they are carried along and never joined on
+    laid = written(best_windows(texts.drop("id"), pairs, parts, similarity), "windows")
+    inside = (laid.withColumn("pos", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)))
+              .join(texts, ["row", "pos"]).groupBy("id", *window, "shingle").agg(F.count("shingle").alias("n")))
+    inside = written(inside, "window-shingles")
+    prints = fingerprints(inside, ["id", *window])
+    item_prints = fingerprints(parts, ["item"]).withColumnRenamed("fp", "item_fp")
+    near = (prints.withColumn("block", _blocks()).join(item_prints.withColumn("block", _blocks("item_fp")), ["item", "block"])
+            .where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= RADIUS).select(*window).distinct())
+    common = (near.join(inside, window).join(parts.withColumnRenamed("n", "n2").drop("length"), ["item", "shingle"], "left")
+              .groupBy("id", *window).agg(F.sum(F.least("n", F.coalesce("n2", F.lit(0)))).alias("common"), F.sum("n").alias("size")))
+    found = (common.withColumn("similarity", F.col("common") / (F.col("size") + F.col("length") - F.col("common")))
+             .where(F.col("similarity") >= similarity).join(known.select("item", "name"), "item"))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"))).alias("best")
-    return found.groupBy("id", "row", "item").agg(best).select(
-        F.col("id").alias(id_col), "row", F.col("item").alias(item_col), (-F.col("best.before")).alias("start_word"),
+    return found.groupBy("id", "row", "name").agg(best).select(
+        F.col("id").alias(id_col), "row", F.col("name").alias(item_col), (-F.col("best.before")).alias("start_word"),
         F.col("best.similarity").alias("similarity"))
 
 
