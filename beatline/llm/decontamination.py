@@ -121,7 +121,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8
     item_prints = fingerprints(parts, ["item"]).withColumnRenamed("fp", "item_fp")
     near = (prints.withColumn("block", _blocks()).join(item_prints.withColumn("block", _blocks("item_fp")), ["item", "block"])
             .where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= RADIUS).select(*window).distinct())
-    common = (near.join(inside, window).join(parts.withColumnRenamed("n", "n2").drop("length"), ["item", "shingle"], "left")
+    # repeated passages compress so well that Spark takes their shingles for a small table, which it would send to all tasks
+    common = (near.join(inside.hint("merge"), window).join(parts.withColumnRenamed("n", "n2").drop("length"), ["item", "shingle"], "left")
               .groupBy("id", *window).agg(F.sum(F.least("n", F.coalesce("n2", F.lit(0)))).alias("common"), F.sum("n").alias("size")))
     found = (common.withColumn("similarity", F.col("common") / (F.col("size") + F.col("length") - F.col("common")))
              .where(F.col("similarity") >= similarity).join(known.select("item", "name"), "item"))

@@ -7,7 +7,7 @@ import re
 from collections import Counter
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatline.llm.tables import once, row_key, written
@@ -35,8 +35,6 @@ RELATIVES = (
 )
 #: Every licence text and header has one of these; other files are only compared line by line.
 LEGAL = r"(?i)licen[cs]e|permission|redistribut|warrant|copyright"
-#: Paragraphs that a header may have.
-PARAGRAPHS = 10
 #: Lines that only name the holder of the rights.
 HOLDER = r"(?im)^(?!.*(?:licen|permi|redistr)).*(?:copyright\s*(?:\(c\)|©|[0-9<])|©|all rights reserved).*$"
 #: Comment marks at the start of a line.
@@ -115,59 +113,78 @@ def license_texts() -> list[tuple[str, str]]:
     return [(f.stem.removesuffix(".header"), f.read_text("utf-8")) for f in sorted(TEXTS.glob("*.txt"))]
 
 
-def _passages(text: Column) -> Column:
-    """The whole text and its runs of paragraphs, without comment marks and holders, as far as they have a legal word."""
-    def runs(parts: Column) -> Column:
-        legal = F.transform(parts, lambda p: p.rlike(LEGAL))
-        starts = F.filter(F.sequence(F.lit(0), F.size(parts) - 1),
-                          lambda k: F.exists(F.slice(legal, k + 1, F.lit(PARAGRAPHS)), lambda has: has))
-        each = F.transform(starts, lambda k: F.transform(
-            F.sequence(F.lit(1), F.least(F.lit(PARAGRAPHS), F.size(parts) - k)),
-            lambda n: F.array_join(F.slice(parts, k + 1, n), "\n")))
-        whole = F.array(F.array_join(parts, "\n"))
-        return F.filter(F.array_distinct(F.concat(whole, F.flatten(each))), lambda p: p.rlike(LEGAL))
-
-    # a comment ends where code begins, also without an empty line between them
-    for pattern, new in ((r"\r", ""), (HOLDER, ""), (r"/\*+|\*+/|<!--|-->|\"{3}|'{3}", "\n\n"),
-                         (rf"(?m)^({MARK}.*)\n(?!{MARK})", "$1\n\n"), (rf"(?m)^(?!{MARK})(.+)\n(?={MARK})", "$1\n\n"),
-                         (rf"(?m)^{MARK}[ \t]*", "")):
+def _lines(text: Column) -> Column:
+    """The lines of a text without comment marks and holders."""
+    for pattern, new in ((r"\r", ""), (HOLDER, ""), (r"/\*+|\*+/|<!--|-->|\"{3}|'{3}", "\n"), (rf"(?m)^{MARK}[ \t]*", "")):
         text = F.regexp_replace(text, pattern, new)
-    return once(runs, F.split(text, r"\n\s*\n"))
+    return F.split(text, "\n")
+
+
+def _score(common: Column | str, own: Column | str, norm: Column | str) -> Column:
+    """Cosine, given the squared weights of the terms in common, of the template's and of the passage's terms."""
+    return F.round(F.col(common) / F.sqrt(F.col(own) * F.col(norm)), 9)
 
 
 def match_texts(files: DataFrame, texts: list[tuple[str, str]], least: float) -> DataFrame:
     """(row, whole: struct of rank, score, license) for each of ``files`` (row, text) with a passage like one of ``texts``.
 
-    A match of the whole file has rank 2 and goes before those of passages.
+    A match of the whole file has rank 2 and goes before those of passages. The
+    measure is that of ``NoticeMatcher``.
 
-    The measure is that of ``NoticeMatcher``, over joined terms, as whole texts have too many for an expression.
+    First, the terms of whole files tell which templates a file could hold.
+    Then a template's passage is found: terms of the template count for a line,
+    others against it, and the consecutive lines with the greatest sum are the
+    passage, wherever they start and however many they are. Last, the passage
+    is compared with the template.
     """
     templates = [(name, terms(re.sub(HOLDER, "", text))) for name, text in texts]
     seen = Counter(t for _, own in templates for t in own)
     power = {t: (math.log((1 + len(templates)) / (1 + n)) + 1) ** 2 for t, n in seen.items()}
     unknown = (math.log(1 + len(templates)) + 1) ** 2
-    rows = [(t, -1, None, 1.0, p) for t, p in power.items()] + [
-        (t, k, name, sum(power[t] for t in sorted(own)), power[t]) for k, (name, own) in enumerate(templates) for t in own]
-    known = files.sparkSession.createDataFrame(rows, "term string, template int, license string, own double, power double")
-
-    relatives = F.array_compact(F.array(*(F.when(F.col("passage").rlike(f"(?i){title}"), F.struct(
-        F.lit(of).alias("of"), F.lit(name).alias("license"))) for of, title, name in RELATIVES)))
-    found = (files.where(F.col("text").rlike(LEGAL)).dropDuplicates(["row"])
-             .select("row", F.posexplode(_passages(F.col("text"))).alias("no", "passage"))
-             .select("row", "no", relatives.alias("relatives"), _terms(F.col("passage")).alias("terms"))
-             .select("row", "no", "relatives", F.size("terms").alias("size"), F.explode("terms").alias("term"))
-             .join(F.broadcast(known), "term").groupBy("row", "no", "relatives", "size", "template", "license", "own")
-             .agg(F.sum("power").alias("power"), F.count("power").alias("n")))
-    every = F.col("template") == -1
-    best = found.groupBy("row", "no", "relatives", "size").agg(
-        F.max(F.when(every, F.col("power") + (F.col("size") - F.col("n")) * unknown)).alias("norm"),
-        F.max(F.when(~every, F.struct((F.col("power") / F.sqrt("own")).alias("share"), "license"))).alias("best"))
-    name = F.coalesce(F.get(F.filter("relatives", lambda r: r["of"] == F.col("best.license")), F.lit(0))["license"],
-                      F.col("best.license"))
-    return (best.select("row", F.when(F.col("no") == 0, 2).otherwise(1).alias("rank"),
-                        F.round(F.col("best.share") / F.sqrt("norm"), 9).alias("score"), name.alias("license"))
-            .where(F.col("score") >= least).groupBy("row")
-            .agg(F.max(F.struct("rank", "score", "license")).alias("whole")))
+    spark = files.sparkSession
+    weights = F.broadcast(spark.createDataFrame(list(power.items()), "term string, power double"))
+    members = F.broadcast(spark.createDataFrame([(k, t) for k, (_, own) in enumerate(templates) for t in own],
+                                                "template int, term string"))
+    names = F.broadcast(spark.createDataFrame([(k, name, sum(power[t] for t in sorted(own))) for k, (name, own) in enumerate(templates)],
+                                              "template int, license string, own double"))
+    legal = files.where(F.col("text").rlike(LEGAL)).dropDuplicates(["row"]).select("row", _lines(F.col("text")).alias("lines"))
+
+    whole = (legal.select("row", _terms(F.array_join("lines", "\n")).alias("terms"))
+             .select("row", F.size("terms").alias("size"), F.explode("terms").alias("term")).join(weights, "term"))
+    norms = whole.groupBy("row", "size").agg((F.sum("power") + (F.col("size") - F.count("power")) * unknown).alias("norm"))
+    held = whole.join(members, "term").groupBy("row", "template").agg(F.sum("power").alias("common")).join(names, "template")
+    # no passage can match without this share of the template
+    held = written(held.where(F.col("common") >= F.col("own") * (least ** 2 - 1e-9)).join(norms.drop("size"), "row"), "held-licenses")
+
+    words = (legal.join(held.select("row").distinct(), "row")
+             .select("row", F.posexplode("lines").alias("line", "text"))
+             .select("row", "line", F.explode(_terms(F.col("text"))).alias("term")).join(weights, "term", "left")
+             .withColumn("power", F.coalesce("power", F.lit(unknown))))
+    words = written(words, "license-lines")
+    ours = members.withColumn("ours", F.lit(True))
+    each = words.join(held.select("row", "template"), "row").join(ours, ["template", "term"], "left")
+    gains = each.groupBy("row", "template", "line").agg(F.sum(F.when(F.col("ours"), F.col("power")).otherwise(-F.col("power"))).alias("gain"))
+    upto = Window.partitionBy("row", "template").orderBy("line")
+    sums = gains.withColumn("sum", F.sum("gain").over(upto)).withColumn(
+        "low", F.min(F.struct((F.col("sum") - F.col("gain")).alias("sum"), (-F.col("line")).alias("before"))).over(upto))
+    spans = sums.groupBy("row", "template").agg(F.max(F.struct(
+        (F.col("sum") - F.col("low.sum")).alias("gain"), (-F.col("low.before")).alias("first"), F.col("line").alias("last"))).alias("span"))
+
+    inside = each.join(spans, ["row", "template"]).where(F.col("line").between(F.col("span.first"), F.col("span.last")))
+    inside = inside.groupBy("row", "template", "span", "term", "power").agg(F.max("ours").alias("ours"))
+    passages = inside.groupBy("row", "template", "span").agg(
+        F.sum(F.when(F.col("ours"), F.col("power")).otherwise(0.0)).alias("common"), F.sum("power").alias("norm")).join(names, "template")
+    found = (held.select("row", "template", "license", F.lit(2).alias("rank"), _score("common", "own", "norm").alias("score"),
+                         F.lit(0).alias("first"), F.lit(None).cast("int").alias("last"))
+             .union(passages.select("row", "template", "license", F.lit(1), _score("common", "own", "norm"), "span.first", "span.last"))
+             .where(F.col("score") >= least))
+
+    passage = F.array_join(F.slice("lines", F.col("first") + 1, F.coalesce(F.col("last") - F.col("first") + 1, F.size("lines"))), "\n")
+    name = F.col("license")
+    for of, title, other in RELATIVES:
+        name = F.when((F.col("license") == of) & F.col("passage").rlike(f"(?i){title}"), other).otherwise(name)
+    return (found.join(legal, "row").withColumn("passage", passage).groupBy("row")
+            .agg(F.max(F.struct("rank", "score", name.alias("license"))).alias("whole")))
 
 
 def scan_licenses(files: DataFrame, notices: dict[str, str] | None = None, least: float = 0.75, path_col: str = "path",
@@ -176,14 +193,16 @@ def scan_licenses(files: DataFrame, notices: dict[str, str] | None = None, least
     """One row (path, *carry, license, score, inherited_from) per file.
 
     Every line of a file is compared with the notices. The whole file and its
-    runs of paragraphs, such as a header in comments, are compared with the
-    notices and with ``texts``, (licence, text) pairs of whole licences and
-    headers. The most similar one of at least ``least`` is the file's own, first
-    of all one like the whole file; 'All rights reserved' counts only where there is no other.
-    A file without one takes that of the licence file in the nearest folder
-    above, whose path ``inherited_from`` names. Without either, ``license`` is
-    null. Null paths inherit nothing; null and empty texts have no notice.
-    Repeated paths are looked at one by one.
+    passages, such as a header in comments or a licence among notes, are
+    compared with the notices and with ``texts``, (licence, text) pairs of whole
+    licences and headers. The most similar one of at least ``least`` is the
+    file's own, first of all one like the whole file; 'All rights reserved'
+    counts only where there is no other. A file without one takes that of the
+    licence file in the nearest folder above, whose path ``inherited_from``
+    names. Without either, ``license`` is null. Null paths inherit nothing; null
+    and empty texts have no notice. Repeated paths are looked at one by one.
+    ``carry`` names further columns to return; those named like a column of the
+    result are left out.
     """
     notices = notices or NOTICES
     matcher = NoticeMatcher(notices, least)
@@ -192,7 +211,9 @@ def scan_licenses(files: DataFrame, notices: dict[str, str] | None = None, least
     lines = F.when(matcher.may_match(text), F.filter(F.split(text, "\n"), matcher.may_match))
     whole = match_texts(files.select(row.alias("row"), text.alias("text")), [
         *((k, v) for k, v in notices.items() if k != RESERVED), *(license_texts() if texts is None else texts)], least)
-    own = files.select(path.alias("path"), *(F.col(c) for c in carry), folder.alias("folder"), row.alias("row"),
+    carry = tuple(c for c in carry if c not in (path_col, "license", "score", "inherited_from"))
+    carried = F.struct(F.lit(None).cast("int"), *(F.col(f"`{c}`") for c in carry)).alias("carried")
+    own = files.select(path.alias("path"), carried, folder.alias("folder"), row.alias("row"),
                        F.coalesce(name.rlike(LICENSE_FILE), F.lit(False)).alias("states"),
                        F.array_max(F.transform(lines, matcher.best)).alias("line"))
     own = written(own.join(whole, "row", "left").withColumn("best", F.greatest("line", "whole"))
@@ -207,6 +228,6 @@ def scan_licenses(files: DataFrame, notices: dict[str, str] | None = None, least
     nearest = written(above.distinct().join(stated, "folder").groupBy("under").agg(
         F.max_by("stated", F.struct(F.length("folder"), "folder")).alias("stated")), "folder-licenses")
     found = own.join(nearest, own["folder"] == nearest["under"], "left")
-    return found.select(F.col("path").alias(path_col), *carry,
+    return found.select(F.col("path").alias(path_col), *(F.col(f"carried.`{c}`") for c in carry),
                         F.coalesce("best.license", "stated.license").alias("license"), F.col("best.score").alias("score"),
                         F.when(F.col("best").isNull(), F.col("stated.path")).alias("inherited_from"))

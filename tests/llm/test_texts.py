@@ -174,6 +174,49 @@ def test_whole_licences_and_wrapped_headers_are_found(spark):
     assert {r.path: r.license for r in licenses.scan_licenses(files).collect()} == {p: name for p, (_, name) in rows.items()}
 
 
+def test_licences_among_long_notes_are_found(spark):
+    text = {f.stem: f.read_text("utf-8") for f in licenses.TEXTS.glob("*.txt")}
+    # the notes are made up for the test
+    notes = "\n\n".join(f"Note {k}: the parser of release {k} has been changed, see ticket {k * 37} for the details\nand the plans of "
+                        f"module m{k} with all of its users." for k in range(60))
+    rows = {f"{name}/LICENSE": (f"{notes}\n{own}\n\n{notes}", name) for name, own in text.items() if ".header" not in name}
+    rows["cut/LICENSE"] = (text["Apache-2.0"].split("APPENDIX")[0] + notes, "Apache-2.0")
+    rows["two/LICENSE"] = (text["Zlib"] + "\n" + text["GPL-2.0"] + notes, ("Zlib", "GPL-2.0"))
+    rows["cut/src/x.py"] = (notes, "Apache-2.0")
+    files = spark.createDataFrame([(p, t, 1, 2, 3) for p, (t, _) in rows.items()], "path string, text string, folder int, row int, score int")
+    found = licenses.scan_licenses(files, carry=("folder", "row", "score"))
+    assert found.columns == ["path", "folder", "row", "license", "score", "inherited_from"]
+    found = {r.path: r.license for r in found.collect()}
+    assert found.pop("two/LICENSE") in rows.pop("two/LICENSE")[1]
+    assert found == {p: name for p, (_, name) in rows.items()}
+
+
+def plain_score(passage, own, texts):
+    """Cosine of two sets of terms, each weighted by how few of the texts have it."""
+    known = [licenses.terms(t) for t in texts]
+    weight = lambda t: np.log((1 + len(known)) / (1 + sum(t in k for k in known))) + 1
+    power = lambda ts: sum(weight(t) ** 2 for t in ts)
+    return power(passage & own) / np.sqrt(power(passage) * power(own))
+
+
+def test_passages_of_licences_match_brute_force(spark):
+    rng = random.Random(21)
+    word = lambda: f"t{rng.randrange(60)}"
+    texts = [(f"L{k}", "\n".join(" ".join(["license", *(word() for _ in range(6))]) for _ in range(rng.randrange(2, 6)))) for k in range(4)]
+    files = ["\n".join([*(f"x{rng.randrange(999)} y{rng.randrange(999)}" for _ in range(rng.randrange(5))), rng.choice(texts)[1],
+                        *(f"z{rng.randrange(999)} {word()}" for _ in range(rng.randrange(5)))]) for _ in range(40)]
+    found = {r["row"]: r.whole for r in licenses.match_texts(
+        spark.createDataFrame(list(enumerate(files)), "row long, text string"), texts, 0.75).collect()}
+    for k, text in enumerate(files):
+        lines = text.split("\n")
+        spans = [licenses.terms("\n".join(lines[a:b])) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1)]
+        score = lambda span, own: plain_score(span, licenses.terms(own), [t for _, t in texts])
+        whole = max((round(score(licenses.terms(text), own), 9), name) for name, own in texts)
+        best = max((round(score(span, own), 9), name) for span in spans for name, own in texts)
+        assert found[k].license == (whole if whole[0] >= 0.75 else best)[1]
+        assert found[k].score == pytest.approx((whole if whole[0] >= 0.75 else best)[0], abs=0.02)
+
+
 def test_repeated_rows_with_a_passage_are_found(spark):
     item = " ".join(f"word{k}" for k in range(30))
     docs = spark.createDataFrame([(1, item), (1, item), (1, item), (2, "other")], "doc_id long, text string")
