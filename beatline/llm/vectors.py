@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from beatline.llm.components import connected_components
 from beatline.llm.tables import row_key, written
 
-#: Members of one group that meet in one step; fuller groups are cut into blocks that meet two by two.
-BLOCK = 4096
+#: A group of this many members is compared in one piece. One of n times as many is cut into sqrt(n) blocks that meet
+#: two by two, so that neither the pieces nor the number of copies of a member grow with the group.
+PIECE = 64
+#: Vectors that are multiplied with as many others at a time.
+STEP = 2048
 #: Bytes of a signature that belong to one table: 16 hyperplanes.
 TABLE_BYTES = 2
 
@@ -59,16 +62,15 @@ def _alike(batch: pa.RecordBatch, least: float) -> Callable:
     return lambda a, b: np.bitwise_count(signs[a] ^ signs[b]).sum(1, dtype=np.int64) <= most
 
 
-def _close(batch: pa.RecordBatch, least: float) -> Callable:
-    """Tells which rows have vectors with a cosine of at least ``least``."""
+def _directions(batch: pa.RecordBatch) -> np.ndarray:
+    """The vectors at length one; all rows of a group have vectors of one size, and shorter ones end in zeros."""
     column = batch.column("vector")
     sizes = pc.list_value_length(column).to_numpy()
-    vectors = np.zeros((len(sizes), sizes.max()))  # shorter vectors belong to other groups
+    vectors = np.zeros((len(sizes), sizes.max()))
     for size in np.unique(sizes):
         at = np.flatnonzero(sizes == size)
         vectors[at, :size] = _matrix(column.take(pa.array(at)), size)
-    norms = np.sqrt((vectors * vectors).sum(1))
-    return lambda a, b: np.einsum("ij,ij->i", vectors[a], vectors[b]) / (norms[a] * norms[b]) >= least
+    return vectors / np.sqrt((vectors * vectors).sum(1))[:, None]
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -102,31 +104,53 @@ def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             root[:] = root[root]
 
 
-def _linked(test: Callable, least: float, count: bool) -> Callable:
-    """Compares all members of each group, a step of the sorted rows at a time.
+def _candidates(least: float) -> Callable:
+    """Keeps the members of each group that have a partner there with a near enough signature.
 
-    Gives (node, links, root) for members with links. Without ``count``, pairs
-    that are connected already are passed over.
+    Compares members a step of the sorted rows at a time, and only as long as one of both has no partner yet.
     """
 
-    def link(batches):
+    def find(batches):
         for batch, group in _whole_groups(batches):
-            node, copies, block, one, two = (batch.column(c).to_numpy() for c in ("node", "copies", "block", "one", "two"))
-            passes, links, root = test(batch, least), np.zeros(len(node), np.int64), np.arange(len(node))
-            a = np.arange(len(node))
-            for step in range(1, len(node)):
-                a = a[:np.searchsorted(a, len(node) - step)]
+            alike, has, a = _alike(batch, least), np.zeros(len(batch), bool), np.arange(len(batch))
+            for step in range(1, len(batch)):
+                a = a[:np.searchsorted(a, len(batch) - step)]
                 a = a[group[a] == group[a + step]]
                 if not len(a):
                     break
-                new = (one[a] == two[a]) | (block[a] != block[a + step])
-                if not count:
-                    new &= root[a] != root[a + step]
-                left = a[new]
-                left = left[passes(left, left + step)]
-                links[left] += copies[left + step]
-                links[left + step] += copies[left]
-                _join(root, left, left + step)
+                left = a[~(has[a] & has[a + step])]
+                left = left[alike(left, left + step)]
+                has[left] = has[left + step] = True
+            yield batch.select(["node", "table", "group"]).take(pa.array(np.flatnonzero(has)))
+
+    return find
+
+
+def _links(least: float) -> Callable:
+    """(node, links, root) for members with links, of all pairs within each group.
+
+    A pair that shares several groups counts in that of its first common table alone.
+    """
+
+    def link(batches):
+        for batch, group in _whole_groups(batches):
+            node, copies, block, one, two, table = (batch.column(c).to_numpy() for c in (
+                "node", "copies", "block", "one", "two", "table"))
+            signs = np.frombuffer(b"".join(batch.column("signs").to_pylist()), np.uint16).reshape(len(batch), -1)
+            vectors, links, root = _directions(batch), np.zeros(len(node), np.int64), np.arange(len(node))
+            edges = np.flatnonzero(np.diff(group, prepend=-1, append=group[-1] + 1))
+            for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+                middle = start if one[start] == two[start] else start + int(np.searchsorted(block[start:end], two[start]))
+                for a in range(start, end if middle == start else middle, STEP):
+                    for b in range(a if middle == start else middle, end, STEP):
+                        stop = min(a + STEP, end if middle == start else middle)
+                        x, y = np.nonzero(vectors[a:stop] @ vectors[b:min(b + STEP, end)].T >= least)
+                        x, y = x + a, y + b
+                        new = (x < y) & ((signs[x] == signs[y]).argmax(1) == table[x])
+                        x, y = x[new], y[new]
+                        np.add.at(links, x, copies[y])
+                        np.add.at(links, y, copies[x])
+                        _join(root, x, y)
             has = np.flatnonzero(links)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (node[has], links[has], node[root[has]])],
                                              ["node", "links", "root"])
@@ -135,14 +159,14 @@ def _linked(test: Callable, least: float, count: bool) -> Callable:
 
 
 def _meetings(members: DataFrame, name: str) -> DataFrame:
-    """Brings the rows of each ``group`` together; those of a group beyond BLOCK rows in blocks, two by two."""
-    full = written(members.groupBy("group").count().where(F.col("count") > BLOCK)
-                   .select("group", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")), name)
+    """Brings the rows of each ``group`` together; those of a large group in blocks, two by two."""
+    full = written(members.groupBy("group").count().where(F.col("count") > PIECE)
+                   .select("group", F.ceil(F.sqrt(F.col("count") / PIECE)).cast("int").alias("blocks")), name)
     blocked = (members.join(full, "group", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
                .withColumn("block", F.pmod(F.hash("node"), "blocks"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     return (blocked.withColumn("one", F.least("block", "other")).withColumn("two", F.greatest("block", "other"))
-            .drop("other", "blocks").repartition("group", "one", "two").sortWithinPartitions("group", "one", "two"))
+            .drop("other", "blocks").repartition("group", "one", "two").sortWithinPartitions("group", "one", "two", "block"))
 
 
 def similar_vectors(rows: DataFrame, least: float = 0.98, tables: int = 16, id_col: str = "vec_id",
@@ -151,10 +175,10 @@ def similar_vectors(rows: DataFrame, least: float = 0.98, tables: int = 16, id_c
 
     Vectors with equal labels and a cosine of at least ``least`` are linked.
     Equal vectors are one class, compared once and counted with all copies.
-    Classes meet where all 16 signs of one of ``tables`` tables are equal. Only
-    signatures travel there; those that are near enough make groups of
-    candidates. Each vector then goes to its group, where all pairs are
-    compared in double precision, so no link is wrong. At a cosine of 0.98 a
+    Classes meet where all 16 signs of one of ``tables`` tables are equal. At
+    first only signatures travel there. Vectors follow where a class has a
+    partner with a near enough signature; there, pairs are compared in double
+    precision, so no link is wrong. At a cosine of 0.98 a
     sign differs with a chance of 0.064, so two vectors miss each other in all
     16 tables with a chance of one in a thousand, and less the more alike they
     are or the more vectors lie near both.
@@ -177,16 +201,14 @@ def similar_vectors(rows: DataFrame, least: float = 0.98, tables: int = 16, id_c
         F.first("signs").alias("signs")), "vector-classes")
     places = F.array(*(F.xxhash64("space", F.lit(k), F.substring("signs", k * TABLE_BYTES + 1, TABLE_BYTES))
                        for k in range(tables)))
-    found = "node long, links long, root long"
-    near = _meetings(classes.select("node", "copies", "signs", F.explode(places).alias("group")), "full-buckets").mapInArrow(
-        _linked(_alike, least, count=False), found)
-    groups = connected_components(near.select("node", "root"))
-
-    candidates = written(classes.join(groups, "node").select("class", "node", "copies", F.col("component").alias("group")),
-                         "vector-candidates")
-    members = (source.withColumnRenamed("id", "node").join(candidates, ["class", "node"])
-               .dropDuplicates(["class", "node"]).select("group", "node", "copies", "vector"))
-    links = written(_meetings(members, "full-groups").mapInArrow(_linked(_close, least, count=True), found), "vector-links")
+    buckets = classes.select("node", "signs", F.posexplode(places).alias("table", "group"))
+    near = _meetings(buckets, "full-buckets").mapInArrow(_candidates(least), "node long, table int, group long").distinct()
+    near = written(near.join(classes.select("node", "class", "copies", "signs"), "node"), "vector-candidates")
+
+    vectors = (source.withColumnRenamed("id", "node").join(near.select("class", "node").distinct(), ["class", "node"])
+               .dropDuplicates(["class", "node"]).select("node", "vector"))
+    members = near.drop("class").join(vectors, "node")
+    links = written(_meetings(members, "full-groups").mapInArrow(_links(least), "node long, links long, root long"), "vector-links")
     joined = connected_components(links.select("node", "root"))
     known = (classes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
              .join(joined, "node", "left")

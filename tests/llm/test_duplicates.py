@@ -92,9 +92,10 @@ def test_empty_table_and_unknown_distance(spark):
     assert fingerprint(None) == 0
 
 
-@pytest.mark.parametrize("block", [vector_groups.BLOCK, 40])  # with 40, groups and buckets are cut into blocks
-def test_vectors_match_brute_force(spark, monkeypatch, block):
-    monkeypatch.setattr(vector_groups, "BLOCK", block)
+@pytest.mark.parametrize("piece", [vector_groups.PIECE, 1000, 5])  # groups and buckets are cut into some, no or many blocks
+def test_vectors_match_brute_force(spark, monkeypatch, piece):
+    monkeypatch.setattr(vector_groups, "PIECE", piece)
+    monkeypatch.setattr(vector_groups, "STEP", 30)
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((6, 24))
     vectors = [(centres[k % 6] + rng.standard_normal(24) * 0.08).tolist() for k in range(700)]
@@ -117,5 +118,13 @@ def test_vectors_match_brute_force(spark, monkeypatch, block):
     assert all(found[i].kept == (i == c) for i, c in expected.items())
 
 
+def test_vectors_of_one_topic_without_links(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal(64) + rng.standard_normal((1500, 64)) * 0.27
+    assert 0.92 < np.corrcoef(vectors).mean() < 0.94
+    rows = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    assert similar_vectors(rows).where("n_links > 0 or not kept").count() == 0
+
+
 def test_no_vectors(spark):
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
