@@ -54,58 +54,39 @@ def _terms(text: Column) -> Column:
 
 
 class NoticeMatcher:
-    """Sparse TF-IDF cosine between a passage and each notice.
+    """Sparse TF-IDF cosine between a line and one of several notices.
 
-    Every term counts once in a passage. Its weight is its inverse frequency
-    over the notices; terms that no notice has weigh most.
+    Every term counts once in a line. Its weight is its inverse frequency over
+    the notices; terms that no notice has weigh most.
     """
 
-    def __init__(self, notices: dict[str, str], least: float):
-        self.notices, self.least = {k: terms(v) for k, v in notices.items()}, least
-        seen = Counter(t for own in self.notices.values() for t in own)
-        self.weight = {t: math.log((1 + len(notices)) / (1 + n)) + 1 for t, n in sorted(seen.items())}
-        self.unknown = math.log(1 + len(notices)) + 1
-        self.anchors = sorted({t for own in self.notices.values() for t in self._needed(own)})
+    def __init__(self, notices: dict[str, str], name: str, least: float):
+        known = {k: terms(v) for k, v in notices.items()}
+        seen = Counter(t for own in known.values() for t in own)
+        self.power = {t: (math.log((1 + len(notices)) / (1 + n)) + 1) ** 2 for t, n in sorted(seen.items())}
+        self.unknown = (math.log(1 + len(notices)) + 1) ** 2
+        self.name, self.own, self.least = name, sorted(known[name]), least
+        self.total = sum(self.power[t] for t in self.own)
 
-    def _needed(self, own: set[str]) -> list[str]:
-        """Terms of which a passage must have one: those left out can't reach the least cosine by themselves."""
-        ordered, needed = sorted(own, key=lambda t: (-self.weight[t], t)), []
-        total = self._power(own)
-        while ordered and self._power(ordered) >= total * self.least ** 2 * (1 - 1e-9):
-            needed.append(ordered.pop(0))
-        return needed
+    def may_match(self, text: Column) -> Column:
+        """Cheap test that every text with a matching line passes: it has enough of the notice's terms."""
+        return once(lambda lowered: self._sum(lambda t: F.contains(lowered, F.lit(t)), self.own)
+                    >= self.total * (self.least ** 2 - 1e-9), F.lower(text))
 
-    def _power(self, own) -> float:
-        return sum(self.weight[t] ** 2 for t in own)
+    def _sum(self, has, some) -> Column:
+        parts = [F.when(has(t), self.power[t]).otherwise(0.0) for t in some]
+        return sum(parts[1:], parts[0])
 
-    def may_match(self, text: Column) -> Column:
-        """Cheap test that every matching passage passes."""
-        lowered = F.lower(text)
-        found = F.lit(False)
-        for anchor in self.anchors:
-            found = found | F.contains(lowered, F.lit(anchor))
-        return found
-
-    def best(self, passage: Column) -> Column:
-        """The best notice as a struct (rank, score, license); null below the least cosine."""
-        known = lambda own, all_terms: F.array_intersect(all_terms, F.array(*map(F.lit, sorted(own))))
-
-        def power(found: Column, own) -> Column:
-            parts = [F.when(F.array_contains(found, t), self.weight[t] ** 2).otherwise(0.0) for t in sorted(own)]
-            return sum(parts[1:], parts[0])
-
-        def score(found: Column, size: Column) -> Column:
-            norm = power(found, self.weight) + (size - F.size(found)) * self.unknown ** 2
-            return F.array_max(F.filter(F.array(*(F.struct(
-                F.lit(int(name != RESERVED)).alias("rank"),
-                F.round(power(found, own) / F.sqrt(norm * self._power(own)), 9).alias("score"), F.lit(name).alias("license"))
-                for name, own in self.notices.items())), lambda s: s["score"] >= self.least))
-
-        # with more unknown terms than this, the notices' terms have too small a share in the passage
-        room = 1 / self.least ** 2 - 1
-        return once(lambda all_terms: once(lambda found: F.when(
-            F.size(all_terms) - F.size(found) <= F.size(found) * room, score(found, F.size(all_terms))),
-            known(self.weight, all_terms)), _terms(passage))
+    def score(self, line: Column) -> Column:
+        """A struct (rank, score, license); null below the least cosine."""
+        def compared(found: Column) -> Column:
+            has = lambda t: F.array_contains(found, t)
+            known = F.size(F.array_intersect(found, F.array(*map(F.lit, self.power))))
+            norm = self._sum(has, self.power) + (F.size(found) - known) * self.unknown
+            score = F.round(self._sum(has, self.own) / F.sqrt(norm * self.total), 9)
+            return F.when(score >= self.least, F.struct(F.lit(0).alias("rank"), score.alias("score"), F.lit(self.name).alias("license")))
+
+        return once(compared, _terms(line))
 
 
 def license_texts() -> list[tuple[str, str]]:
@@ -179,12 +160,16 @@ def match_texts(files: DataFrame, texts: list[tuple[str, str]], least: float) ->
              .union(passages.select("row", "template", "license", F.lit(1), _score("common", "own", "norm"), "span.first", "span.last"))
              .where(F.col("score") >= least))
 
-    passage = F.array_join(F.slice("lines", F.col("first") + 1, F.coalesce(F.col("last") - F.col("first") + 1, F.size("lines"))), "\n")
-    name = F.col("license")
-    for of, title, other in RELATIVES:
-        name = F.when((F.col("license") == of) & F.col("passage").rlike(f"(?i){title}"), other).otherwise(name)
-    return (found.join(legal, "row").withColumn("passage", passage).groupBy("row")
-            .agg(F.max(F.struct("rank", "score", name.alias("license"))).alias("whole")))
+    def renamed(passage: Column) -> Column:
+        name = F.col("license")
+        for of, title, other in RELATIVES:
+            name = F.when((F.col("license") == of) & passage.rlike(f"(?i){title}"), other).otherwise(name)
+        return name
+
+    last = F.coalesce(F.col("last") + 1, F.lit(1 << 30))
+    passage = F.array_join(F.slice("lines", F.col("first") + 1, last - F.col("first")), "\n")
+    return (found.join(legal, "row").groupBy("row")
+            .agg(F.max(F.struct("rank", "score", once(renamed, passage).alias("license"))).alias("whole")))
 
 
 def scan_licenses(files: DataFrame, notices: dict[str, str] | None = None, least: float = 0.75, path_col: str = "path",
@@ -192,30 +177,33 @@ def scan_licenses(files: DataFrame, notices: dict[str, str] | None = None, least
                   texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """One row (path, *carry, license, score, inherited_from) per file.
 
-    Every line of a file is compared with the notices. The whole file and its
-    passages, such as a header in comments or a licence among notes, are
-    compared with the notices and with ``texts``, (licence, text) pairs of whole
-    licences and headers. The most similar one of at least ``least`` is the
-    file's own, first of all one like the whole file; 'All rights reserved'
-    counts only where there is no other. A file without one takes that of the
-    licence file in the nearest folder above, whose path ``inherited_from``
-    names. Without either, ``license`` is null. Null paths inherit nothing; null
-    and empty texts have no notice. Repeated paths are looked at one by one.
+    The whole file and its passages, such as a header in comments or a licence
+    among notes, are compared with the notices and with ``texts``, (licence,
+    text) pairs of whole licences and headers. The most similar one of at least
+    ``least`` is the file's own, first of all one like the whole file; 'All
+    rights reserved' on a line counts only where there is no other. A file
+    without one takes that of the licence file in the nearest folder above,
+    whose path ``inherited_from`` names. Without either, ``license`` is null.
+    Null paths inherit nothing; null and empty texts have no notice. Repeated
+    paths are looked at one by one.
     ``carry`` names further columns to return; those named like a column of the
     result are left out.
     """
     notices = notices or NOTICES
-    matcher = NoticeMatcher(notices, least)
     text, path, row = F.col(text_col), F.col(path_col), row_key(path_col, text_col)
     name, folder = F.element_at(F.split(path, "/"), -1), F.regexp_replace(path, "/?[^/]*$", "")
-    lines = F.when(matcher.may_match(text), F.filter(F.split(text, "\n"), matcher.may_match))
+    line = F.lit(None).cast("struct<rank: int, score: double, license: string>")
+    if RESERVED in notices:
+        reserved = NoticeMatcher(notices, RESERVED, least)
+        line = F.when(reserved.may_match(text), F.array_max(F.transform(
+            F.filter(F.split(text, "\n"), reserved.may_match), reserved.score)))
     whole = match_texts(files.select(row.alias("row"), text.alias("text")), [
         *((k, v) for k, v in notices.items() if k != RESERVED), *(license_texts() if texts is None else texts)], least)
     carry = tuple(c for c in carry if c not in (path_col, "license", "score", "inherited_from"))
     carried = F.struct(F.lit(None).cast("int"), *(F.col(f"`{c}`") for c in carry)).alias("carried")
     own = files.select(path.alias("path"), carried, folder.alias("folder"), row.alias("row"),
                        F.coalesce(name.rlike(LICENSE_FILE), F.lit(False)).alias("states"),
-                       F.array_max(F.transform(lines, matcher.best)).alias("line"))
+                       line.alias("line"))
     own = written(own.join(whole, "row", "left").withColumn("best", F.greatest("line", "whole"))
                   .drop("row", "line", "whole"), "own-licenses")
 
