@@ -128,7 +128,9 @@ def match_texts(files: DataFrame, texts: list[tuple[str, str]], least: float) ->
                                                 "template int, term string"))
     names = F.broadcast(spark.createDataFrame([(k, name, sum(power[t] for t in sorted(own))) for k, (name, own) in enumerate(templates)],
                                               "template int, license string, own double"))
-    legal = files.where(F.col("text").rlike(LEGAL)).dropDuplicates(["row"]).select("row", _lines(F.col("text")).alias("lines"))
+    # few files, looked at several times
+    legal = written(files.where(F.col("text").rlike(LEGAL)).dropDuplicates(["row"]), "legal-files").select(
+        "row", _lines(F.col("text")).alias("lines"))
 
     whole = (legal.select("row", _terms(F.array_join("lines", "\n")).alias("terms"))
              .select("row", F.size("terms").alias("size"), F.explode("terms").alias("term")).join(weights, "term"))
