@@ -1,5 +1,6 @@
 """Joins by similarity and by distance, against brute force on rows made up here."""
 
+import datetime
 import math
 import random
 
@@ -7,7 +8,7 @@ import pytest
 
 from beatline.operators.nearest_points import nearest_value
 from beatline.operators.similarity import join_similar_sets
-from beatline.plans import patrol
+from beatline.plans import patrol, series
 from beatline.sources.layouts import EXPORT_SCHEMA
 from beatline.sources.readers import read_csv_header, read_export_csv, read_exports_by_header
 
@@ -88,3 +89,29 @@ def test_large_csv_files_are_split(spark, tmp_path):
         assert split.rdd.getNumPartitions() > 1 == whole.rdd.getNumPartitions()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_series_follow_long_chains(spark):
+    rng, rows = random.Random(14), []
+    empty = dict.fromkeys(EXPORT_SCHEMA.names)
+    # made-up incidents: a walk of many short steps, a busy square, and scattered ones
+    places = [(34 + k * 0.0015, -118.3, k * 10) for k in range(60)]
+    places += [(round(34.5 + rng.random() * 0.004, 4), round(-118.3 + rng.random() * 0.004, 4), rng.randrange(60)) for _ in range(300)]
+    places += [(round(35 + rng.random(), 4), -118.0, rng.randrange(900)) for _ in range(100)]
+    for k, (lat, lon, day) in enumerate(places):
+        date = (datetime.date(2019, 1, 1) + datetime.timedelta(days=day)).strftime("%m/%d/%Y 12:00:00 AM")
+        rows.append(empty | {"dr_no": f"{k:04}", "crm_cd": str(k % 2) if k >= 360 else "1", "lat": lat, "lon": lon, "date_occ": date})
+    least = list(range(len(rows)))
+    links = [(a, b) for a in range(len(rows)) for b in range(a) if rows[a]["crm_cd"] == rows[b]["crm_cd"]
+             and abs(places[a][2] - places[b][2]) <= 14 and km(places[a][:2], places[b][:2]) <= 0.2]
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            low = min(least[a], least[b])
+            changed |= least[a] != low or least[b] != low
+            least[a] = least[b] = low
+    expected = {f"{k:04}": (f"{c:04}", least.count(c)) for k, c in enumerate(least) if least.count(c) >= 3}
+    found = series.crime_series(spark.createDataFrame([tuple(r.values()) for r in rows], EXPORT_SCHEMA)).collect()
+    assert len(found) == len(expected) > 300
+    assert {r.incident_id: (r.series_id, r.report_count) for r in found} == expected
