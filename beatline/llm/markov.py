@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,14 @@ from beatline.llm.tables import own_name, written
 END = b""
 #: Distinct words a task counts before it passes its partial counts on.
 COUNTED = 300_000
-#: Training runs on stretches of this many tokens side by side, which bounds the memory for a long text.
-STRETCH = 256
-#: Tokens that one call of the training step takes in.
-TOKENS = 1 << 17
+#: Training takes texts of up to this many tokens whole; longer ones are cut, with the state carried across the cuts.
+WHOLE = 4096
+#: Tokens between two cuts of a long text.
+STRETCH = 64
+#: Tokens that training works on side by side, which bounds its memory.
+TOKENS = 1 << 18
+#: Steps between two scalings of the state probabilities.
+SCALED = 8
 
 
 @dataclass
@@ -71,45 +76,127 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return parts.mapInArrow(_word_counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+class Stretch(NamedTuple):
+    """Symbols of a text, or of a part of it, with what the text around them says about its states."""
+
+    symbols: np.ndarray
+    before: np.ndarray | None  # state probabilities at the symbol before; None where a text starts
+    after: np.ndarray  # how likely what follows is from each state at the last symbol, up to a factor
+
+
+def stretches(model: HiddenMarkovModel, text: np.ndarray) -> Iterator[Stretch]:
+    """A text as stretches that can be worked on apart, with the same expected counts as the uncut text.
+
+    One matrix per stretch says how likely its symbols are from each state before it to each state at its end. The
+    matrices of all stretches are computed side by side; chained, they give the states at every cut.
+    """
+    states = len(model.start)
+    if len(text) <= WHOLE:
+        yield Stretch(text, None, np.ones(states))
+        return
+    parts = [text[k:k + STRETCH] for k in range(0, len(text), STRETCH)]
+    across = np.tile(np.eye(states), (len(parts), 1, 1))
+    for t in range(STRETCH):
+        symbols = text[t::STRETCH]  # the last stretch can be shorter
+        now = across[:len(symbols)]
+        if t:
+            now = (now.reshape(-1, states) @ model.moves).reshape(now.shape)
+        now = now * model.emits[symbols][:, None]
+        across[:len(symbols)] = now if t % SCALED else now / now.sum((1, 2), keepdims=True)
+    before, after, expected = [None], [np.ones(states)], model.start
+    for part in across[:-1]:
+        before.append(_shares(expected @ part))
+        expected = before[-1] @ model.moves
+    for part in across[:0:-1]:
+        after.append(_shares(model.moves @ (part @ after[-1])))
+    yield from map(Stretch, parts, before, reversed(after))
+
+
 def expected_counts(model: HiddenMarkovModel, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One Baum-Welch expectation step: (starts, moves, emissions) expected in the given symbol sequences."""
-    parts = sorted((t[k:k + STRETCH] for t in texts for k in range(0, len(t), STRETCH)), key=len, reverse=True)
-    sizes, flat = np.array([len(p) for p in parts]), np.concatenate(parts)
-    offsets = np.cumsum(sizes) - sizes
-    active = [int(np.searchsorted(-sizes, -t)) for t in range(sizes[0])]  # how many parts are longer than t
-    at = [flat[offsets[:n] + t] for t, n in enumerate(active)]
-    forward, scales = [], []
-    for t, symbols in enumerate(at):
-        prior = model.start if t == 0 else forward[-1][:len(symbols)] @ model.moves
-        state = prior * model.emits[symbols]
-        scale = state.sum(1, keepdims=True)
-        forward.append(state / scale)
-        scales.append(scale)
-    moves, shares = np.zeros_like(model.moves), [None] * len(at)
-    backward = np.ones((active[-1], len(model.start)))
-    for t in range(len(at) - 1, -1, -1):
-        shares[t] = forward[t] * backward
+    totals = tuple(np.zeros_like(x) for x in (model.start, model.moves, model.emits))
+    waiting, size = [], 0
+
+    def add() -> None:
+        for total, found in zip(totals, _expected_side_by_side(model, waiting), strict=True):
+            total += found
+
+    for text in texts:
+        for part in stretches(model, text):
+            waiting.append(part)
+            size += len(part.symbols)
+            if size >= TOKENS:
+                add()
+                waiting, size = [], 0
+    if waiting:
+        add()
+    return totals
+
+
+def _expected_side_by_side(model: HiddenMarkovModel, parts: list[Stretch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected counts of stretches that all advance by one symbol a step; each array has a row per step and stretch."""
+    parts = sorted(parts, key=lambda part: -len(part.symbols))
+    states, sizes = len(model.start), np.array([len(part.symbols) for part in parts])
+    active = np.searchsorted(-sizes, -np.arange(sizes[0]))  # how many stretches are longer than t
+    ends = np.cumsum(active)
+    steps = [slice(end - n, end) for end, n in zip(ends.tolist(), active.tolist(), strict=True)]
+    step = np.repeat(np.arange(len(active)), active)
+    place = np.arange(len(step)) - (ends - active)[step]
+    symbols = np.concatenate([part.symbols for part in parts])[(np.cumsum(sizes) - sizes)[place] + step]
+
+    opens = np.array([part.before is None for part in parts])
+    before = np.array([np.zeros(states) if part.before is None else part.before for part in parts])
+    after = np.array([part.after for part in parts])
+    likely = model.emits[symbols]
+    forward = np.empty_like(likely)
+    expected = np.where(opens[:, None], model.start, before @ model.moves)
+    for t, rows in enumerate(steps):
+        now = forward[rows]
         if t:
-            ahead = backward * model.emits[at[t]] / scales[t]
-            moves += forward[t - 1][:len(ahead)].T @ ahead
-            backward = np.ones((active[t - 1], len(model.start)))
-            backward[:len(ahead)] = ahead @ model.moves.T
-    share, symbols = np.concatenate(shares), np.concatenate(at)
-    emits = np.stack([np.bincount(symbols, share[:, k], len(model.emits)) for k in range(share.shape[1])], 1)
-    return shares[0].sum(0), moves * model.moves, emits
+            np.matmul(forward[steps[t - 1]][:len(now)], model.moves, out=now)
+        else:
+            now[:] = expected
+        now *= likely[rows]
+        if t % SCALED == 0:
+            scale = now.sum(1, keepdims=True)
+            now /= scale
+            likely[rows] /= scale
+
+    last = forward[(ends - active)[sizes - 1] + np.arange(len(parts))]
+    backward = after / (last * after).sum(1, keepdims=True)
+    shares, back = np.empty_like(forward), np.ascontiguousarray(model.moves.T)
+    for rows in reversed(steps):
+        behind, ahead = backward[:rows.stop - rows.start], likely[rows]
+        np.multiply(forward[rows], behind, out=shares[rows])
+        ahead *= behind
+        np.matmul(ahead, back, out=behind)
+    earlier = np.concatenate([before, forward[((ends - active)[step - 1] + place)[len(parts):]]])
+    emits = np.stack([np.bincount(symbols, shares[:, k], len(model.emits)) for k in range(states)], 1)
+    return shares[:len(parts)][opens].sum(0), earlier.T @ likely * model.moves, emits
 
 
 def coded(model: HiddenMarkovModel, texts: DataFrame) -> DataFrame:
-    """The symbols of each text as 32-bit integers, so that a pass need not split the texts again."""
-    sent = texts.sparkSession.sparkContext.broadcast(model)
+    """``texts`` with 32-bit ``symbols`` and the ``others``, words without a symbol of their own, in place of ``text``.
+
+    No later step needs to split the texts again.
+    """
+    sent, kept = texts.sparkSession.sparkContext.broadcast(model), texts.drop("text")
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now = sent.value
         for batch in batches:
-            found = [now.symbols(text.as_py())[0].tobytes() for text in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["symbols"])
+            found, others = [], []
+            for text in batch.column("text"):
+                symbols, words = now.symbols(text.as_py())
+                found.append(symbols.tobytes())
+                others.append([words[k] for k in np.flatnonzero(symbols == now.rare).tolist()])
+            rest = batch.drop_columns("text")
+            yield pa.RecordBatch.from_arrays(
+                [*rest.columns, pa.array(found, pa.binary()), pa.array(others, pa.list_(pa.binary()))],
+                [*rest.schema.names, "symbols", "others"])
 
-    return texts.mapInArrow(code, "symbols binary")
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in kept.schema]
+    return texts.mapInArrow(code, ", ".join([*fields, "symbols binary", "others array<binary>"]))
 
 
 def _expectation(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -191,26 +278,21 @@ def log_likelihoods(model: HiddenMarkovModel, texts: list[np.ndarray]) -> np.nda
 
 
 def _scores(model, all_tokens: int, distinct: int):
-    """Scores of texts as far as the model's own words go; the other words come back as a list."""
+    """Scores of coded texts as far as the model's own words go."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now = model.value
         base = np.log10((now.counts + 1) / (all_tokens + distinct + 1))
         base[-1] = 0
         for batch in batches:
-            texts, others = [], []
-            for text in batch.column("text"):
-                symbols, words = now.symbols(text.as_py())
-                texts.append(symbols)
-                others.append([words[k] for k in np.flatnonzero(symbols == now.rare).tolist()])
+            texts = [np.frombuffer(text.as_py(), np.int32) for text in batch.column("symbols")]
             if texts:
-                sizes = [len(t) for t in texts]
+                rest = batch.drop_columns("symbols")
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.drop_columns("text").columns, pa.array(sizes, pa.int64()),
-                     pa.array([n - len(o) for n, o in zip(sizes, others, strict=True)], pa.int64()),
-                     pa.array([base[t].sum() for t in texts]), pa.array(log_likelihoods(now, texts)),
-                     pa.array(others, pa.list_(pa.binary()))],
-                    [*batch.drop_columns("text").schema.names, "n", "known", "base", "score", "others"])
+                    [*rest.columns, pa.array([len(t) for t in texts], pa.int64()),
+                     pa.array([np.count_nonzero(t != len(base) - 1) for t in texts], pa.int64()),
+                     pa.array([base[t].sum() for t in texts]), pa.array(log_likelihoods(now, texts))],
+                    [*rest.schema.names, "n", "known", "base", "score"])
 
     return score
 
@@ -239,25 +321,27 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     tokens, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("n")).first())
     head = [(bytes(w), n) for w, n in counts.orderBy(F.desc("n"), "word").limit(own_words).collect()]
     rare_tokens, rare_distinct = tokens - sum(n for _, n in head), distinct - len(head)
-    model = first_guess(head, rare_tokens, states)
+    model, row = first_guess(head, rare_tokens, states), own_name("row")
+    known = written(coded(model, rows).withColumn(row, F.monotonically_increasing_id()), "coded-texts")
     if head:
-        first = rows.where("learned").orderBy(F.xxhash64("id"), "id").limit(warm_texts).select("text").repartition(8)
-        warm, every = written(coded(model, first), "first-texts"), written(coded(model, training), "coded-texts")
+        every = known.where("learned")
+        chosen = every.select("id", row).orderBy(F.xxhash64("id"), "id", row).limit(warm_texts).select(row)
+        warm = written(every.join(F.broadcast(chosen), row, "left_semi").select("symbols"), "first-texts")
         for _ in range(warm_passes):
             model = baum_welch(model, warm)
         for _ in range(passes):
-            model = baum_welch(model, every)
-    sent, row = spark.sparkContext.broadcast(model), own_name("row")
-    known = written(rows.mapInArrow(_scores(sent, tokens, distinct), f"id {docs.schema[id_col].dataType.simpleString()}, "
-                    "learned boolean, n long, known long, base double, score double, others array<binary>")
-                    .withColumn(row, F.monotonically_increasing_id()), "scored-texts")
+            model = baum_welch(model, every.select("symbols"))
+    sent = spark.sparkContext.broadcast(replace(model, words={}))
+    scored = known.select("id", "learned", row, "symbols").mapInArrow(
+        _scores(sent, tokens, distinct), f"id {docs.schema[id_col].dataType.simpleString()}, learned boolean, {row} long, "
+        "n long, known long, base double, score double")
     seen = F.coalesce("n", F.lit(0))
     rare = (known.select(row, F.explode("others").alias("word")).join(counts, "word", "left").groupBy(row)
             .agg(F.count("n").alias("rare_known"),
                  F.sum(F.log10((seen + 1) / F.lit(float(tokens + distinct + 1)))).alias("rare_base"),
                  F.sum(F.log10((seen + 1) / F.lit(float(rare_tokens + rare_distinct + 1)))).alias("rare_score")))
     zero = F.lit(0.0)
-    return known.drop("others").join(rare, row, "left").select(
+    return scored.join(rare, row, "left").select(
         F.col("id").alias(id_col), "learned", F.col("n").alias("n_tokens"),
         (F.when(F.lit(bool(head)), F.col("known")).otherwise(0) + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),

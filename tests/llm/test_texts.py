@@ -1,7 +1,9 @@
 """Encoding, scoring and filtering of texts, on rows made up here."""
 
+import itertools
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -67,6 +69,43 @@ def test_training_never_lowers_the_likelihood():
         model = markov.HiddenMarkovModel(model.words, model.counts, shares(starts), shares(moves + 1e-9), shares(emits.T).T)
 
 
+@pytest.mark.parametrize(("whole", "stretch"), [(100, 4), (2, 1), (2, 3), (5, 4)])
+def test_expected_counts_equal_those_over_all_paths(monkeypatch, whole, stretch):
+    monkeypatch.setattr(markov, "WHOLE", whole)
+    monkeypatch.setattr(markov, "STRETCH", stretch)
+    monkeypatch.setattr(markov, "TOKENS", 6)
+    model = markov.first_guess([(b"", 3), (b"a", 5), (b"b", 2)], 4, 2, seed=5)
+    texts = [[1, 2, 3, 1, 1, 2, 3, 2, 0], [0], [3, 1, 0], [2, 2, 2, 1, 3, 0]]
+    starts, moves, emits = np.zeros(2), np.zeros((2, 2)), np.zeros((4, 2))
+    for text in texts:
+        paths = list(itertools.product(range(2), repeat=len(text)))
+        likely = np.array([model.start[path[0]] * np.prod([model.emits[s, k] for s, k in zip(text, path, strict=True)])
+                           * np.prod([model.moves[pair] for pair in itertools.pairwise(path)]) for path in paths])
+        for path, share in zip(paths, likely / likely.sum(), strict=True):
+            starts[path[0]] += share
+            np.add.at(emits, (text, path), share)
+            for pair in itertools.pairwise(path):
+                moves[pair] += share
+    found = markov.expected_counts(model, [np.array(text, np.int32) for text in texts])
+    for ours, brute in zip(found, (starts, moves, emits), strict=True):
+        np.testing.assert_allclose(ours, brute)
+
+
+def test_one_very_long_text_needs_no_more_memory_than_many_short_ones():
+    model = markov.first_guess([(b"%d" % k, 9) for k in range(50)], 1, 8)
+    text = np.random.default_rng(1).integers(0, 50, 1_500_000).astype(np.int32)
+
+    def peak(texts):
+        tracemalloc.start()
+        counts = markov.expected_counts(model, texts)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert counts[2].sum() == pytest.approx(len(text))
+        return most
+
+    assert peak([text]) < 1.5 * peak(np.split(text, 1_000))
+
+
 def test_scores_of_all_rows(spark):
     rng = random.Random(2)
     kinds = (["the", "of", "and", "to", "sea"], ["der", "und", "die", "zu", "meer"])
