@@ -20,11 +20,13 @@ END = b""
 #: Distinct words a task counts before it passes its partial counts on.
 COUNTED = 300_000
 #: Training takes texts of up to this many tokens whole; longer ones are cut, with the state carried across the cuts.
-WHOLE = 4096
+WHOLE = 1 << 14
 #: Tokens between two cuts of a long text.
 STRETCH = 64
 #: Tokens that training works on side by side, which bounds its memory.
 TOKENS = 1 << 18
+#: Tokens that wait, as symbols, for a call of the training step, so that texts of like length can go side by side.
+WAITING = 1 << 20
 #: Steps between two scalings of the state probabilities.
 SCALED = 8
 
@@ -121,7 +123,7 @@ def expected_counts(model: HiddenMarkovModel, texts: list[np.ndarray]) -> tuple[
         for total, found in zip(totals, _expected_side_by_side(model, waiting), strict=True):
             total += found
 
-    for text in texts:
+    for text in sorted(texts, key=len):
         for part in stretches(model, text):
             waiting.append(part)
             size += len(part.symbols)
@@ -211,7 +213,7 @@ def _expectation(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
             for text in batch.column(0):
                 waiting.append(np.frombuffer(text.as_py(), np.int32))
                 size += len(waiting[-1])
-                if size >= TOKENS:
+                if size >= WAITING:
                     totals, waiting, size = add(), [], 0
         if waiting:
             totals = add()
