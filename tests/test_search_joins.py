@@ -5,10 +5,12 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from beatline.operators.nearest_points import nearest_value
 from beatline.operators.similarity import join_similar_sets
 from beatline.plans import patrol, series
+from beatline.plans.strategies import physical_plan
 from beatline.sources.layouts import EXPORT_SCHEMA
 from beatline.sources.readers import read_csv_header, read_export_csv, read_exports_by_header
 
@@ -115,3 +117,16 @@ def test_series_follow_long_chains(spark):
     found = series.crime_series(spark.createDataFrame([tuple(r.values()) for r in rows], EXPORT_SCHEMA)).collect()
     assert len(found) == len(expected) > 300
     assert {r.incident_id: (r.series_id, r.report_count) for r in found} == expected
+
+
+def test_series_places_are_not_sent_around_whole(spark, monkeypatch):
+    found = []
+    monkeypatch.setattr(series, "least_reachable", lambda links: found.append(links) or links.select(
+        F.col("a").alias("node"), F.col("b").alias("least")))
+    empty = dict.fromkeys(EXPORT_SCHEMA.names)
+    # made-up incidents of one place, on every second day of a period
+    rows = [empty | {"dr_no": str(k), "crm_cd": "1", "lat": 34.0, "lon": -118.3, "date_occ": f"01/{k:02}/2019 12:00:00 AM"}
+            for k in range(1, 31, 2)]
+    series.crime_series(spark.createDataFrame([tuple(r.values()) for r in rows], EXPORT_SCHEMA))
+    assert found[0].collect()  # the plan is final after that
+    assert "BroadcastHashJoin" not in physical_plan(found[0])
