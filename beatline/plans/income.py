@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatline.functions import descent_label, in_year, is_firearm, is_known_descent, parse_money, zip5
-from beatline.operators import hinted, top_k
+from beatline.operators import hinted, hinted_join, top_k
 from beatline.plans._duckdb import ALL_INCIDENTS, DESCENT_SQL, date_sql, money_sql
 from beatline.plans._inputs import all_incidents, occurred_on, older_incidents, table
 
@@ -83,7 +83,7 @@ def descent_by_income_tiers(incidents: DataFrame, geocodes: DataFrame, incomes:
              .unionByName(income_extremes(incomes, k, False).select("zip", F.lit("lowest").alias("tier"))))
     lookup = geocode_zips(geocodes).join(hinted(tiers, strategy), "zip")
     victims = _victims(incidents).where(in_year(occurred_on(), year))
-    joined = _place_counts(victims, "vict_descent").join(hinted(lookup, strategy), ["lat", "lon"])
+    joined = hinted_join(_place_counts(victims, "vict_descent"), lookup, ["lat", "lon"], strategy)
     return (joined.groupBy("tier", descent_label("vict_descent").alias("descent"))
                   .agg(F.sum("n").cast("long").alias("incident_count")))
 

@@ -138,3 +138,16 @@ def test_strategy_profiles_record_plan_rows_and_time(spark, data_root):
         assert len({r.result_rows for r in rows.values()}) == 1
         for strategy, r in rows.items():
             assert r.wall_seconds > 0 and expected_node[strategy] in r.plan
+
+
+def test_nested_loops_over_keys_compare_blocks(spark):
+    from beatline.operators import hinted_join
+    from beatline.plans.strategies import physical_plan
+    left = spark.createDataFrame([(k % 40 / 10 if k % 7 else None, -1.0 * (k % 3), k) for k in range(300)], "lat double, lon double, n int")
+    right = spark.createDataFrame([(k % 50 / 10, -1.0 * (k % 2), str(k)) for k in range(90)], "lat double, lon double, tier string")
+    looped = hinted_join(left, right, ["lat", "lon"], "shuffle_replicate_nl")
+    plain = hinted_join(left, right, ["lat", "lon"])
+    assert looped.columns == plain.columns
+    assert sorted(map(tuple, looped.collect())) == sorted(map(tuple, plain.collect())) != []
+    plan = physical_plan(looped)
+    assert "CartesianProduct" in plan and plan.index("CartesianProduct") < plan.index("collect_list")
