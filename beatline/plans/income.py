@@ -70,7 +70,7 @@ def descent_by_income(incidents: DataFrame, geocodes: DataFrame, incomes: DataFr
     lookup = geocode_zips(geocodes).join(hinted(zips, strategy), "zip")
     victims = _victims(incidents).where(in_year(occurred_on(), year))
     places = _place_counts(victims, "vict_descent")
-    joined = places.join(hinted(lookup, strategy), ["lat", "lon"])
+    joined = hinted_join(places, lookup, ["lat", "lon"], strategy)
     return (joined.groupBy(descent_label("vict_descent").alias("descent"))
                   .agg(F.sum("n").cast("long").alias("incident_count"))
                   .orderBy(F.col("incident_count").desc(), F.col("descent").asc_nulls_last()))

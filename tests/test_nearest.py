@@ -151,3 +151,16 @@ def test_nested_loops_over_keys_compare_blocks(spark):
     assert sorted(map(tuple, looped.collect())) == sorted(map(tuple, plain.collect())) != []
     plan = physical_plan(looped)
     assert "CartesianProduct" in plan and plan.index("CartesianProduct") < plan.index("collect_list")
+
+
+def test_income_tier_loops_over_blocks(spark):
+    from beatline.plans.income import descent_high_income
+    from beatline.plans.strategies import physical_plan
+    # made-up victims, lookup and incomes
+    victims = spark.createDataFrame([(34.0, -118.0, "W", "05/01/2015 12:00:00 AM"), (34.1, -118.0, "B", "05/01/2015 12:00:00 AM")],
+                                    "lat double, lon double, vict_descent string, date_occ string")
+    lookup = spark.createDataFrame([(34.0, -118.0, "90001"), (34.0, -118.0, "90001-12")], "lat double, lon double, zip_raw string")
+    incomes = spark.createDataFrame([("90001", "Los Angeles", "$10")], "zip string, community string, income_raw string")
+    report = descent_high_income(victims, lookup, incomes, strategy="shuffle_replicate_nl")
+    assert [r.incident_count for r in report.collect()] == [2]
+    assert "collect_list" in physical_plan(report)
