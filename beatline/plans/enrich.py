@@ -49,16 +49,17 @@ def recover_missing_coordinates(incidents: DataFrame) -> DataFrame:
     """All incidents; those without coordinates get the most frequent ones of their address.
 
     Addresses are counted by their coordinates before they meet the incidents, so a busy address is one row there.
+    Only incidents without coordinates are joined; the others stay where they were read.
     """
     columns = [c for c in incidents.columns if c not in ("lat", "lon")]
-    rows = incidents.withColumn("__address", address_key("location"))
-    counts = rows.where(is_located() & F.col("__address").isNotNull()).groupBy("__address", "lat", "lon").agg(
-        F.count(F.lit(1)).alias("n"))
-    usual = counts.groupBy("__address").agg(F.min(F.struct((-F.col("n")).alias("n"), "lat", "lon")).alias("__usual"))
     own = F.coalesce(is_located(), F.lit(False))
-    pick = lambda c: F.when(own, F.col(c)).otherwise(F.col(f"__usual.{c}")).alias(c)
-    origin = F.when(own, "record").when(F.col("__usual").isNotNull(), "address")
-    return rows.join(usual, "__address", "left").select(*columns, pick("lat"), pick("lon"), origin.alias("coordinates_from"))
+    located, missing = incidents.where(own), incidents.where(~own).withColumn("__address", address_key("location"))
+    counts = (located.groupBy(address_key("location").alias("__address"), "lat", "lon").agg(F.count(F.lit(1)).alias("n"))
+              .where(F.col("__address").isNotNull()))
+    usual = counts.groupBy("__address").agg(F.min(F.struct((-F.col("n")).alias("n"), "lat", "lon")).alias("__usual"))
+    recovered = missing.join(usual, "__address", "left").select(
+        *columns, "__usual.lat", "__usual.lon", F.when(F.col("__usual").isNotNull(), "address").alias("coordinates_from"))
+    return located.select(*columns, "lat", "lon", F.lit("record").alias("coordinates_from")).unionByName(recovered)
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:

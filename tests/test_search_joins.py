@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from beatline.operators.nearest_points import nearest_value
 from beatline.operators.similarity import join_similar_sets
 from beatline.plans import patrol, series
+from beatline.plans.enrich import recover_missing_coordinates
 from beatline.plans.strategies import physical_plan
 from beatline.sources.layouts import EXPORT_SCHEMA
 from beatline.sources.readers import read_csv_header, read_export_csv, read_exports_by_header
@@ -130,3 +131,17 @@ def test_series_places_are_not_sent_around_whole(spark, monkeypatch):
     series.crime_series(spark.createDataFrame([tuple(r.values()) for r in rows], EXPORT_SCHEMA))
     assert found[0].collect()  # the plan is final after that
     assert "BroadcastHashJoin" not in physical_plan(found[0])
+
+
+def test_only_incidents_without_coordinates_are_joined(spark):
+    empty = dict.fromkeys(EXPORT_SCHEMA.names)
+    # made-up incidents
+    rows = [("1", " 1 A  ST", 34.0, -118.0), ("2", "1 a st", 34.0, -118.0), ("3", "1 A ST", 33.0, -118.0), ("4", "1 A ST ", 0.0, 0.0),
+            ("5", "1 A ST", None, None), ("6", "2 B ST", 0.0, -118.0), ("7", "  ", 35.0, -118.0), ("8", " ", 0.0, 0.0)]
+    rows = [empty | dict(zip(("dr_no", "location", "lat", "lon"), r, strict=True)) for r in rows]
+    found = recover_missing_coordinates(spark.createDataFrame([tuple(r.values()) for r in rows], EXPORT_SCHEMA))
+    assert {r.dr_no: (r.lat, r.lon, r.coordinates_from) for r in found.collect()} == {
+        "1": (34.0, -118.0, "record"), "2": (34.0, -118.0, "record"), "3": (33.0, -118.0, "record"), "4": (34.0, -118.0, "address"),
+        "5": (34.0, -118.0, "address"), "6": (None, None, None), "7": (35.0, -118.0, "record"), "8": (None, None, None)}
+    plan = physical_plan(found)
+    assert plan.index("Union") < plan.index("Join")
