@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatline.functions import parse_date
-from beatline.operators.similarity import join_similar_sets
+from beatline.operators.similarity import most_similar_sets
 from beatline.plans._duckdb import ALL_INCIDENTS, date_sql
 from beatline.plans._inputs import all_incidents, reported_on, table
 from beatline.plans.codes import ARREST_STATUSES
+from beatline.workspace import fresh_dir
 
 OPEN_STATUS = "IC"
 
@@ -46,21 +47,22 @@ def link_open_cases_by_mo(incidents: DataFrame, min_similarity: float = 0.6) ->
 
     A case is a distinct (report number, crime code) with the codes of all its
     rows; an arrest on any row solves it. Similarity is the share of codes in
-    common. Cases with equal codes are compared once, as one set of codes.
+    common. Cases with equal codes are looked up once, as one set of codes.
+    The cases are written once under the shared checkpoint folder.
     """
-    codes = F.filter(F.split("mocodes", " +"), lambda c: c != "")
+    codes = F.split(F.array_join(F.collect_set("mocodes"), " "), " +")
     cases = incidents.groupBy("dr_no", "crm_cd").agg(
-        F.array_distinct(F.flatten(F.collect_set(codes))).alias("codes"),
+        F.array_sort(F.array_distinct(F.filter(codes, lambda c: c != ""))).alias("codes"),
         F.max(F.when(F.col("status").isin(*ARREST_STATUSES), 2).when(F.col("status") == OPEN_STATUS, 1)).alias("state"))
-    cases = cases.where((F.size("codes") > 0) & F.col("state").isNotNull()).withColumn("codes", F.array_sort("codes"))
+    cases = cases.where((F.size("codes") > 0) & F.col("state").isNotNull())
+    path = fresh_dir(incidents.sparkSession, "cases")  # several steps read them
+    cases.write.parquet(path)
+    cases = incidents.sparkSession.read.schema(cases.schema).parquet(path)
     unsolved, solved = cases.where("state = 1"), cases.where("state = 2")
-    pairs = join_similar_sets(unsolved, solved, "crm_cd", "codes", min_similarity)
-    first = solved.groupBy("crm_cd", F.col("codes").alias("right_items")).agg(F.min("dr_no").alias("match_id"))
-    best = (pairs.join(first, ["crm_cd", "right_items"]).groupBy("crm_cd", F.col("left_items").alias("codes"))
-            .agg(F.min(F.struct((-F.col("similarity")).alias("apart"), "match_id")).alias("best")))
+    best = most_similar_sets(unsolved, solved.withColumnRenamed("dr_no", "match_id"), "crm_cd", "codes", "match_id",
+                             min_similarity)
     return unsolved.join(best, ["crm_cd", "codes"]).select(
-        F.col("dr_no").alias("incident_id"), F.col("crm_cd").alias("crime_code"), F.col("best.match_id").alias("match_id"),
-        (-F.col("best.apart")).alias("similarity"))
+        F.col("dr_no").alias("incident_id"), F.col("crm_cd").alias("crime_code"), "match_id", "similarity")
 
 
 def reconcile_arrests(incidents: DataFrame, arrests: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatline.operators.nearest_points import nearest_value
-from beatline.operators.similarity import join_similar_sets
-from beatline.plans import patrol, series
+from beatline.operators.similarity import join_similar_sets, most_similar_sets
+from beatline.plans import cases, patrol, series
 from beatline.plans.enrich import recover_missing_coordinates
 from beatline.plans.strategies import physical_plan
 from beatline.sources.layouts import EXPORT_SCHEMA
@@ -32,6 +32,32 @@ def test_similar_sets_match_brute_force(spark, least):
     assert {(r.grp, tuple(r.left_items), tuple(r.right_items)): r.similarity for r in found} == expected
 
 
+def test_most_similar_sets_match_brute_force(spark):
+    rng = random.Random(10)
+    # sizes lie on both sides of the limit for short sets
+    rows = [(rng.choice(["a", "b", None]), sorted(rng.sample(["x", "y", *map(str, range(10))], rng.randrange(0, 11))), f"{k:03}")
+            for k in range(900)]
+    left, right = rows[:450], rows[400:]
+    kind = "grp string, items array<string>, name string"
+    found = most_similar_sets(spark.createDataFrame(left, kind), spark.createDataFrame(right, kind), "grp", "items", "name", 0.6)
+    expected = {}
+    for g, a, _ in left:
+        near = [(-len({*a} & {*b}) / len({*a} | {*b}), name) for h, b, name in right if g is not None and g == h and a and b]
+        if near and min(near)[0] <= -0.6:
+            expected[g, tuple(a)] = min(near)
+    found = found.collect()
+    assert len(found) == len(expected) > 100 and {len(r["items"]) for r in found} >= {1, 6, 7, 10}
+    assert {(r.grp, tuple(r["items"])): (-r.similarity, r.name) for r in found} == expected
+
+
+def test_cases_with_common_codes_are_not_compared_pair_by_pair(spark):
+    n = 30_000  # all open cases are similar to all solved ones: 900 million pairs
+    cases_of = lambda status, first: spark.range(first, first + n).selectExpr(
+        "cast(id as string) as dr_no", "'510' as crm_cd", "concat('0344 0416 1822 x', id) as mocodes", f"'{status}' as status")
+    found = cases.link_open_cases_by_mo(cases_of("IC", 100_000).union(cases_of("AA", 200_000)))
+    assert [tuple(r) for r in found.groupBy("match_id", "similarity").count().collect()] == [("200000", 0.6, n)]
+
+
 def km(a, b):
     (p, x), (q, y) = (tuple(map(math.radians, c)) for c in (a, b))
     h = math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin((y - x) / 2) ** 2
