@@ -111,6 +111,7 @@ def stretches(model: HiddenMarkovModel, text: np.ndarray) -> Iterator[Stretch]:
         expected = before[-1] @ model.moves
     for part in across[:0:-1]:
         after.append(_shares(model.moves @ (part @ after[-1])))
+    across = now = part = None  # not needed while the stretches are worked on
     yield from map(Stretch, parts, before, reversed(after))
 
 
@@ -149,7 +150,7 @@ def _expected_side_by_side(model: HiddenMarkovModel, parts: list[Stretch]) -> tu
     opens = np.array([part.before is None for part in parts])
     before = np.array([np.zeros(states) if part.before is None else part.before for part in parts])
     after = np.array([part.after for part in parts])
-    likely = model.emits[symbols]
+    likely = np.take(model.emits, symbols, 0)
     forward = np.empty_like(likely)
     expected = np.where(opens[:, None], model.start, before @ model.moves)
     for t, rows in enumerate(steps):
@@ -166,15 +167,17 @@ def _expected_side_by_side(model: HiddenMarkovModel, parts: list[Stretch]) -> tu
 
     last = forward[(ends - active)[sizes - 1] + np.arange(len(parts))]
     backward = after / (last * after).sum(1, keepdims=True)
-    shares, back = np.empty_like(forward), np.ascontiguousarray(model.moves.T)
-    for rows in reversed(steps):
-        behind, ahead = backward[:rows.stop - rows.start], likely[rows]
-        np.multiply(forward[rows], behind, out=shares[rows])
+    moves, back = np.zeros_like(model.moves), np.ascontiguousarray(model.moves.T)
+    for t in range(len(steps) - 1, -1, -1):
+        now, ahead = forward[steps[t]], likely[steps[t]]
+        behind = backward[:len(now)]
+        now *= behind  # from here on, the shares of the states
         ahead *= behind
+        moves += (forward[steps[t - 1]][:len(now)] if t else before).T @ ahead
         np.matmul(ahead, back, out=behind)
-    earlier = np.concatenate([before, forward[((ends - active)[step - 1] + place)[len(parts):]]])
-    emits = np.stack([np.bincount(symbols, shares[:, k], len(model.emits)) for k in range(states)], 1)
-    return shares[:len(parts)][opens].sum(0), earlier.T @ likely * model.moves, emits
+    cells = symbols[:, None] * states + np.arange(states)
+    emits = np.bincount(cells.ravel(), forward.ravel(), model.emits.size).reshape(model.emits.shape)
+    return forward[:len(parts)][opens].sum(0), moves * model.moves, emits
 
 
 def coded(model: HiddenMarkovModel, texts: DataFrame) -> DataFrame:
